@@ -1,0 +1,94 @@
+"""Exact Shapley values of a tree ensemble against an all-zero background, for one batch of rows.
+
+A coalition's row takes the real value in its own slots and 0 elsewhere. Walking
+down a tree, it only matters whether a slot is in the coalition where the real
+value and 0 part ways. A leaf reached with ``p`` slots required present and ``a``
+required absent credits each present slot with (p-1)! a! / (p+a)! of its value
+and debits each absent slot p! (a-1)! / (p+a)! of it (Lundberg et al. 2020,
+"From local explanations to global understanding with explainable AI for trees").
+"""
+
+from __future__ import annotations
+
+from math import comb
+
+import numpy as np
+
+WALKS_AT_ONCE = 8192
+
+
+class TreeExplainer:
+    """The nodes of all trees in flat arrays. A leaf has the feature -1, and ``values`` a column per output."""
+
+    def __init__(
+        self,
+        roots: np.ndarray,
+        features: np.ndarray,
+        thresholds: np.ndarray,
+        children: np.ndarray,
+        values: np.ndarray,
+    ) -> None:
+        self.roots, self.features, self.thresholds, self.children = roots, features, thresholds, children
+        self.values = values / len(roots)
+        self.zero_child = np.where(thresholds >= 0, children[:, 0], children[:, 1])
+        levels, nodes = [], roots
+        while (inner := nodes[features[nodes] >= 0]).size:
+            levels.append(inner)
+            nodes = children[inner].ravel()
+        # Each slot on a path gets the bit of the level where it is first tested.
+        self.tested = np.full((len(features), len(levels)), -1, dtype=np.int32)
+        self.bits = np.zeros(len(features), dtype=np.int32)
+        for level, inner in enumerate(levels):
+            self.tested[inner, level] = features[inner]
+            self.bits[inner] = 1 << (self.tested[inner] == features[inner, np.newaxis]).argmax(axis=1)
+            self.tested[children[inner]] = self.tested[inner, np.newaxis]
+        sizes = range(len(levels) + 1)
+        self.shares = np.array([[1 / (own * comb(own + rest, own)) if own else 0.0 for rest in sizes] for own in sizes])
+
+    def explain(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """The Shapley value of every slot of every dense row, for the row's own output."""
+        step = max(1, WALKS_AT_ONCE // len(self.roots))
+        impacts = np.zeros(rows.shape)
+        for start in range(0, len(rows), step):
+            part = slice(start, start + step)
+            impacts[part] = self._credit(rows[part].shape, outputs[part], *self._walk(rows[part]))
+        return impacts
+
+    def _walk(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each leaf that some coalition of a row reaches, with the bits of the present and the absent slots."""
+        row = np.repeat(np.arange(len(rows), dtype=np.int32), len(self.roots))
+        node = np.tile(self.roots, len(rows))
+        present = absent = np.zeros(len(row), dtype=np.int32)
+        arrived = []
+        while node.size:
+            at_leaf = self.features[node] < 0
+            arrived.append([part[at_leaf] for part in (row, node, present, absent)])
+            row, node, present, absent = (part[~at_leaf] for part in (row, node, present, absent))
+            own = self.children[node, (rows[row, self.features[node]] > self.thresholds[node]).view(np.int8)]
+            zero, bit = self.zero_child[node], self.bits[node]
+            forks = (own != zero) & ((present | absent) & bit == 0)
+            row = np.concatenate([row, row[forks]])
+            node = np.concatenate([np.where(absent & bit, zero, own), zero[forks]])
+            present = np.concatenate([present | bit * forks, present[forks]])
+            absent = np.concatenate([absent, (absent | bit)[forks]])
+        return tuple(np.concatenate(part) for part in zip(*arrived))
+
+    def _credit(
+        self,
+        shape: tuple[int, int],
+        outputs: np.ndarray,
+        row: np.ndarray,
+        leaf: np.ndarray,
+        present: np.ndarray,
+        absent: np.ndarray,
+    ) -> np.ndarray:
+        value = self.values[leaf, outputs[row]]
+        n_present, n_absent = np.bitwise_count(present), np.bitwise_count(absent)
+        gain, loss = value * self.shares[n_present, n_absent], -value * self.shares[n_absent, n_present]
+        impacts = np.zeros(shape[0] * shape[1])
+        for level in range(self.tested.shape[1]):
+            for members, amount in ((present, gain), (absent, loss)):
+                chosen = np.flatnonzero(members & (1 << level))
+                cells = row[chosen] * shape[1] + self.tested[leaf[chosen], level]
+                impacts += np.bincount(cells, amount[chosen], len(impacts))
+        return impacts.reshape(shape)
