@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import double_sql, text_sql
 
-def bucket_label(value: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """The label of the interval between ascending edges that holds the value.
+
+def bucket_label(value: str, edges: Sequence[float], labels: Sequence[str]) -> Column:
+    """The label of the interval between ascending edges that holds a SQL value.
 
     An interval runs from above one edge through the next, and the first also
     holds its lower edge. Null and values outside all edges get null.
     """
     if len(labels) < len(edges) - 1:
         raise ValueError(f"{len(edges)} edges need {len(edges) - 1} labels, but there are only {list(labels)}")
-    label = F.when(value < edges[0], F.lit(None).cast("string"))
-    for upper, name in zip(edges[1:], labels):
-        label = label.when(value <= upper, name)
-    return label
+    cases = (f"WHEN {value} <= {double_sql(upper)} THEN {text_sql(name)}" for upper, name in zip(edges[1:], labels))
+    return F.expr(f"CASE WHEN {value} < {double_sql(edges[0])} THEN string(null) {' '.join(cases)} END")

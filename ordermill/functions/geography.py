@@ -57,4 +57,4 @@ def haversine_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
 
 def distance_bucket(distance_km: str) -> Column:
     """The shipping distance class; 'd_unknown' for null."""
-    return F.coalesce(bucket_label(F.col(distance_km), DISTANCE_EDGES, DISTANCE_LABELS), F.lit(UNKNOWN_DISTANCE))
+    return F.coalesce(bucket_label(distance_km, DISTANCE_EDGES, DISTANCE_LABELS), F.lit(UNKNOWN_DISTANCE))

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from math import isfinite
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
-    """The exact quotient of integers or decimals, rounded with halves away from zero, as a double.
+def rounded_quotient(dividend: str, divisor: str, places: int) -> Column:
+    """The exact quotient of SQL integers or decimals, rounded with halves away from zero, as a double.
 
     Dividing as integers to one more place decides the rounding exactly, where a
     floating-point or decimal division would already have rounded once.
     """
     scale = 10 ** (places + 1)
-    return F.round(F.call_function("div", dividend * scale, divisor), -1) / float(scale)
+    return F.expr(f"round(({dividend}) * {scale} div ({divisor}), -1) / {scale}D")
 
 
 def rounded_product(left: str, right: str) -> Column:
@@ -36,23 +33,11 @@ def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))
 
 
-def zero_filled(name: str) -> Column:
-    """A column as double with 0 for null, under its own name."""
-    return F.expr(f"coalesce(cast({name} AS double), 0D) AS {name}")
+def zero_filled(name: str) -> str:
+    """SQL for a column as double with 0 for null, under its own name."""
+    return f"coalesce(cast({name} AS double), 0D) AS {name}"
 
 
 def percent_where(condition: str) -> Column:
     """Aggregate: the percentage, 0 to 100, of rows meeting a SQL condition among those where it is known."""
     return F.expr(f"try_divide(100D * count_if({condition}), count({condition}))")
-
-
-def double_sql(value: float | None) -> str:
-    """SQL for a constant double that keeps every bit of it."""
-    if value is None:
-        return "double(null)"
-    return f"{float(value)!r}D" if isfinite(value) else f"double('{float(value)}')"
-
-
-def doubles_sql(values: Iterable[float]) -> str:
-    """SQL for a constant array of doubles."""
-    return f"array({', '.join(map(double_sql, values))})"

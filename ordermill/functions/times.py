@@ -9,9 +9,9 @@ from ordermill.functions.numbers import rounded_quotient
 
 HOUR = 3600
 DAY = 86400
+EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
 
 def parse_time(text: str) -> Column:
@@ -19,15 +19,19 @@ def parse_time(text: str) -> Column:
     return F.expr(f"if({text} RLIKE r'{_TIME_TEXT}', try_cast({text} AS timestamp_ntz), null)")
 
 
-def epoch_second(time: str) -> Column:
-    """The first whole second at or after a time, counted from 1970."""
-    toward_zero = f"cast({time} - {_EPOCH} AS bigint)"
-    return F.expr(f"{toward_zero} + cast({time} - {_EPOCH} > cast({toward_zero} AS interval second) AS int)")
+def seconds_sql(start: str, end: str) -> str:
+    """SQL for the whole seconds from one time to another."""
+    return f"cast({end} - {start} AS bigint)"
+
+
+def epoch_second_sql(time: str) -> str:
+    """SQL for the first whole second at or after a time, counted from 1970."""
+    return f"bigint(ceil(cast({time} - {EPOCH} AS decimal(18,6))))"
 
 
 def elapsed(start: str, end: str, unit: int, places: int) -> Column:
     """The span between two whole-second times in units of ``unit`` seconds, rounded exactly."""
-    return rounded_quotient(F.expr(f"cast({end} - {start} AS bigint)"), F.lit(unit), places)
+    return rounded_quotient(seconds_sql(start, end), str(unit), places)
 
 
 def year_month(time: str) -> Column:

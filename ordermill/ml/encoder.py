@@ -7,11 +7,12 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import double_sql, zero_filled
+from ordermill.functions.literals import double_sql, texts_sql
+from ordermill.functions.numbers import zero_filled
 from ordermill.operators.ranking import with_position
 from ordermill.operators.reshape import as_segments
 from ordermill.operators.validation import MISSING
@@ -119,8 +120,12 @@ class Encoder:
         coded = rows
         for name, codes in self.codes.items():
             coded = coded.join(codes.table.selectExpr(name, f"code AS _{name}_code"), name, "left")
-        slots, values = zip(*self._entries())
-        return coded.select(*rows.columns, F.array(*slots).alias(SLOTS), F.array(*values).alias(VALUES))
+        places = (
+            f"int(array_position({texts_sql(levels)}, {_level(name)})) AS _{name}_place"
+            for name, levels in self.levels.items()
+        )
+        slots, values = (f"array({', '.join(entries)})" for entries in zip(*self._entries()))
+        return coded.selectExpr("*", *places).selectExpr(*rows.columns, f"{slots} AS {SLOTS}", f"{values} AS {VALUES}")
 
     def scaled_numbers(self) -> Column:
         """The numeric slots of an encoded row."""
@@ -135,13 +140,27 @@ class Encoder:
         """The encoded value of one source column."""
         return F.col(VALUES)[self.columns.index(column)]
 
-    def vector(self) -> Column:
-        """An encoded row as a Spark ML vector."""
-        pieces, previous = [], "-1"
-        for index in range(len(self.columns)):
-            pieces += [f"array_repeat(0D, {SLOTS}[{index}] - {previous} - 1)", f"array({VALUES}[{index}])"]
-            previous = f"{SLOTS}[{index}]"
-        return array_to_vector(F.expr(f"concat({', '.join(pieces)}, array_repeat(0D, {self.width} - {previous} - 1))"))
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
+        """Add ``features``: the encoded row as a sparse Spark ML vector."""
+        parts, slot = [], 0
+        for entry, name in enumerate(self.columns):
+            size = len(self.levels.get(name, [name]))
+            value, metadata = f"{VALUES}[{entry}]", {}
+            if name in self.levels:
+                # One more category stands for "no slot", and the one-hot encoder drops that last category.
+                value = f"if({value} = 0, {size}, {SLOTS}[{entry}] - {slot})"
+                metadata = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            parts.append(F.expr(value).alias(f"_{name}", metadata=metadata))
+            slot += size
+        rows = encoded.select("*", *parts)
+        spread_out = {f"_{name}": f"_{name}_slots" for name in self.levels}
+        if spread_out:
+            rows = OneHotEncoder(inputCols=[*spread_out], outputCols=[*spread_out.values()]).fit(rows).transform(rows)
+        inputs = [spread_out.get(f"_{name}", f"_{name}") for name in self.columns]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(rows)
+        # Without attribute types, trees treat every slot alike and split it at a threshold.
+        untyped = {"ml_attr": {"num_attrs": self.width}}
+        return assembled.selectExpr(*encoded.columns, "features").withMetadata("features", untyped)
 
     def save(self, folder: Folder) -> None:
         """Write the encoder to a new folder."""
@@ -159,18 +178,17 @@ class Encoder:
         }
         return cls(document["scales"], document["levels"], codes)
 
-    def _entries(self) -> Iterator[tuple[Column, Column]]:
-        """Each source column's slot and value. Slots rise from one column to the next."""
+    def _entries(self) -> Iterator[tuple[str, str]]:
+        """SQL for each source column's slot and value. Slots rise from one column to the next."""
         slot = 0
         for name, (centre, spread) in self.scales.items():
-            yield F.lit(slot), F.expr(f"(coalesce({name}, 0) - {double_sql(centre)}) / {double_sql(spread)}")
+            yield str(slot), f"(coalesce({name}, 0) - {double_sql(centre)}) / {double_sql(spread)}"
             slot += 1
         for name, levels in self.levels.items():
-            place = F.array_position(F.lit(list(levels)), _level(name)).cast("int")
-            yield F.greatest(place, F.lit(1)) + (slot - 1), F.signum(place)
+            yield f"{slot} + greatest(_{name}_place - 1, 0)", f"signum(_{name}_place)"
             slot += len(levels)
         for name, codes in self.codes.items():
-            yield F.lit(slot), F.expr(f"cast(coalesce(_{name}_code, {codes.size}) AS double)")
+            yield str(slot), f"double(coalesce(_{name}_code, {codes.size}))"
             slot += 1
 
 
@@ -179,15 +197,15 @@ def _require_columns(rows: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"the rows cannot supply these features of the model: {', '.join(absent)}")
 
 
-def _level(name: str) -> Column:
-    return F.expr(f"coalesce(cast({name} AS string), '{MISSING}')")
+def _level(name: str) -> str:
+    return f"coalesce(cast({name} AS string), '{MISSING}')"
 
 
 def _fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float, float]]:
     if not columns:
         return {}
     figures = (f"array(avg({name}), stddev_pop({name}), min({name}), max({name}))" for name in columns)
-    found = train.select(*map(zero_filled, columns)).selectExpr(*figures).first()
+    found = train.selectExpr(*map(zero_filled, columns)).selectExpr(*figures).first()
     return {
         name: (low or 0.0, 1.0) if low == high else (mean, deviation)
         for name, (mean, deviation, low, high) in zip(columns, found)
@@ -197,7 +215,7 @@ def _fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple[flo
 def _fit_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     if not columns:
         return {}
-    distinct = as_segments(train.select(*(_level(name).alias(name) for name in columns)), columns).distinct()
+    distinct = as_segments(train.selectExpr(*(f"{_level(name)} AS {name}" for name in columns)), columns).distinct()
     found = sorted(collect_bounded(distinct, MAX_LEVELS, "one-hot levels; encode id-like columns as ordinal"))
     levels = {name: [level for column, level in found if column == name] for name in columns}
     return {name: seen for name, seen in levels.items() if seen}

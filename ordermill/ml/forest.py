@@ -21,7 +21,7 @@ from ordermill.ml import shapley
 from ordermill.ml.encoder import SLOTS, VALUES, Encoder
 from ordermill.ml.model import IMPACTS, MODEL_DOCUMENT, OUTPUTS, Examples
 from ordermill.operators.reshape import union_all
-from ordermill.session import concurrently
+from ordermill.session import concurrently, shuffle_width
 from ordermill.sources.folder import Folder
 from ordermill.sources.scratch import scratch_folder
 
@@ -29,6 +29,8 @@ FOREST = "forest"
 SEED = 42
 # Reviews and delivery times are noisy; smaller leaves only memorise single orders.
 MIN_ROWS_PER_LEAF = 20
+# Several small forests side by side keep the cores busier than one large one.
+TREES_PER_INSTALMENT = 50
 
 # The explainer's code travels with the tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(shapley)
@@ -64,11 +66,11 @@ class Forest:
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``outputs``: the class probabilities, or the single output of a regression."""
         zeros = F.array_repeat(F.lit(0.0), max(len(self.classes), 1))
-        rows = encoded.withColumns({"features": self.encoder.vector(), OUTPUTS: zeros})
+        rows = self.encoder.with_vector(encoded).withColumn(OUTPUTS, zeros)
         for part in self.instalments:
             own = vector_to_array("probability") if self.classes else F.array("prediction")
             added = F.expr(f"transform({OUTPUTS}, (sum, i) -> sum + _own[i] * {part.getNumTrees} / {self.n_trees})")
-            rows = part.transform(rows).withColumn("_own", own).withColumn(OUTPUTS, added).select(*rows.columns)
+            rows = part.transform(rows).withColumn("_own", own).withColumn(OUTPUTS, added).selectExpr(*rows.columns)
         return rows.drop("features")
 
     def explain(self, encoded: DataFrame, output_index: str = "0") -> DataFrame:
@@ -145,27 +147,27 @@ class Forest:
 
 
 def grow_forests(examples: Examples, tree_counts: Sequence[int], max_depth: int) -> list[Forest]:
-    """One forest per ascending tree count. Trees are independent, so each forest extends the one before."""
+    """One forest per tree count. Trees are independent, so a larger forest extends the smaller ones."""
 
-    def grow(index: int, trees: int) -> Instalment:
+    def grow(start: int, end: int) -> Instalment:
         if examples.classes:
             estimator = RandomForestClassifier(weightCol="weight", featureSubsetStrategy="sqrt")
         else:
             estimator = RandomForestRegressor(featureSubsetStrategy="onethird")
-        estimator.setParams(numTrees=trees, maxDepth=max_depth, minInstancesPerNode=MIN_ROWS_PER_LEAF)
+        estimator.setParams(numTrees=end - start, maxDepth=max_depth, minInstancesPerNode=MIN_ROWS_PER_LEAF)
+        # Rows remember their node from level to level; that lineage is as short as the trees are deep.
+        estimator.setParams(cacheNodeIds=True, checkpointInterval=-1)
         # Spark seeds each partition with the seed plus its number, so instalments keep far apart.
-        return estimator.setSeed(SEED + (index << 32)).fit(examples.rows)
+        return estimator.setSeed(SEED + (start << 32)).fit(examples.rows)
 
-    additions = [more - fewer for fewer, more in pairwise([0, *tree_counts])]
-    grown = concurrently(examples.rows.sparkSession, *(partial(grow, *addition) for addition in enumerate(additions)))
-    return [Forest(examples.encoder, tuple(grown[: index + 1]), examples.classes) for index in range(len(grown))]
+    ends = sorted({*range(TREES_PER_INSTALMENT, max(tree_counts), TREES_PER_INSTALMENT), *tree_counts})
+    grown = concurrently(examples.rows.sparkSession, *(partial(grow, *span) for span in pairwise([0, *ends])))
+    return [Forest(examples.encoder, tuple(grown[: ends.index(count) + 1]), examples.classes) for count in tree_counts]
 
 
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows that are small but costly to score; Spark would size their partitions by bytes alone."""
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return rows.repartition(shuffle_width(rows.sparkSession))
 
 
 def _part(folder: Folder, index: int) -> Folder:

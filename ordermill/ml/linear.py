@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import double_sql, doubles_sql
+from ordermill.functions.literals import double_sql, doubles_sql
 from ordermill.ml.encoder import SLOTS, VALUES, Encoder
 from ordermill.ml.model import IMPACTS, MODEL_DOCUMENT, OUTPUTS, Examples
 from ordermill.sources.folder import Folder
@@ -19,8 +19,11 @@ from ordermill.sources.folder import Folder
 PENALTY = 1.0
 MAX_ITERATIONS = 2000
 # Probabilities settle long before the coefficients of correlated features do.
-TOLERANCE_FOR_PREDICTIONS = 1e-6
+TOLERANCE_FOR_PREDICTIONS = 1e-5
 TOLERANCE_FOR_COEFFICIENTS = 1e-9
+# An iteration does little per row. Up to this many tasks, Spark sums its gradients without a second stage.
+SINGLE_STAGE_TASKS = 5
+MIN_ROWS_PER_FURTHER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -82,20 +85,19 @@ def fit_logistic(examples: Examples, tolerance: float = TOLERANCE_FOR_PREDICTION
     """Minimise the summed weighted log loss plus half the squared coefficients, with a vector per class."""
     if len(examples.classes) == 1:
         return LinearModel(examples.encoder, np.zeros((1, examples.encoder.width)), np.zeros(1), examples.classes)
-    fitted = _logistic_regression(examples, "multinomial", tolerance).fit(examples.rows)
+    fitted = _fit(examples, "multinomial", tolerance)
     coefficients, intercepts = fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray()
     return LinearModel(examples.encoder, coefficients, intercepts, examples.classes)
 
 
 def binary_logistic_coefficients(examples: Examples) -> np.ndarray:
     """The single coefficient vector that separates two classes, under the same penalty."""
-    estimator = _logistic_regression(examples, "binomial", TOLERANCE_FOR_COEFFICIENTS)
-    return estimator.fit(examples.rows).coefficients.toArray()
+    return _fit(examples, "binomial", TOLERANCE_FOR_COEFFICIENTS).coefficients.toArray()
 
 
-def _logistic_regression(examples: Examples, family: str, tolerance: float) -> LogisticRegression:
+def _fit(examples: Examples, family: str, tolerance: float) -> LogisticRegressionModel:
     # Spark minimises the mean loss. The weights sum to the row count, so the penalty is divided by it.
-    return LogisticRegression(
+    estimator = LogisticRegression(
         family=family,
         weightCol="weight",
         regParam=PENALTY / examples.size,
@@ -103,3 +105,4 @@ def _logistic_regression(examples: Examples, family: str, tolerance: float) -> L
         maxIter=MAX_ITERATIONS,
         tol=tolerance,
     )
+    return estimator.fit(examples.rows.coalesce(max(SINGLE_STAGE_TASKS, examples.size // MIN_ROWS_PER_FURTHER_TASK)))

@@ -9,8 +9,8 @@ from typing import Any, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import doubles_sql
-from ordermill.ml.encoder import SLOTS, VALUES, Encoder
+from ordermill.functions.literals import doubles_sql, integers_sql
+from ordermill.ml.encoder import Encoder
 from ordermill.sources.folder import Folder
 from ordermill.sources.scratch import checkpoint
 from ordermill.sources.small_tables import collect_bounded
@@ -81,8 +81,8 @@ class Examples:
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(ceil(size / MIN_ROWS_PER_TASK), cores), ceil(size / MAX_ROWS_PER_TASK))
         ordered = labelled.repartition(tasks, key).sortWithinPartitions(key)
-        stored = checkpoint(ordered.selectExpr(SLOTS, VALUES, "cast(label AS double) AS label", "weight"))
-        return cls(stored.select(encoder.vector().alias("features"), "label", "weight"), encoder, size, classes)
+        vectors = encoder.with_vector(ordered).selectExpr("features", "double(label) AS label", "weight")
+        return cls(checkpoint(vectors), encoder, size, classes)
 
 
 def class_sizes(rows: DataFrame, label: str) -> dict[int, int]:
@@ -93,8 +93,8 @@ def class_sizes(rows: DataFrame, label: str) -> dict[int, int]:
 def balanced_weight(label: str, sizes: dict[int, int]) -> Column:
     """rows / (classes * rows of this class), so that weights sum to the number of rows; null for other classes."""
     weights = doubles_sql(sum(sizes.values()) / (len(sizes) * size) for size in sizes.values())
-    return F.get(F.expr(weights), _class_index(label, sizes)).cast("double")
+    return F.get(F.expr(weights), _class_index(label, sizes))
 
 
 def _class_index(label: str, sizes: dict[int, int]) -> Column:
-    return F.array_position(F.lit(list(sizes)).cast("array<int>"), F.col(label)).cast("int") - 1
+    return F.expr(f"int(array_position({integers_sql(sizes)}, {label})) - 1")

@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import integers_sql
 from ordermill.ml.encoder import SLOTS, VALUES, Encoder
 from ordermill.ml.linear import PENALTY, LinearModel
 from ordermill.sources.small_tables import collect_bounded
@@ -76,7 +77,7 @@ def cross_products(
     extra = range(encoder.width, encoder.width + 1 + len(targets))
     extended = encoded.select(
         period.alias("period"),
-        F.concat(SLOTS, F.lit(list(extra))).alias("slots"),
+        F.expr(f"concat({SLOTS}, {integers_sql(extra)}) AS slots"),
         F.concat(VALUES, F.array(F.lit(1.0), *targets.values())).alias("values"),
     )
     entries = combinations_with_replacement(range(len(encoder.columns) + len(extra)), 2)

@@ -2,29 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ordermill.functions.times import epoch_second
-from ordermill.operators.running import SECOND, running_by_second
+from ordermill.functions.times import epoch_second_sql
+from ordermill.operators.running import BEFORE_ALL_TICKS, TICK, Running, with_time_blocks
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, key: str, time: str, tie_break: str, totals: Mapping[str, str] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    identity: str,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Give each left row the last right row of its key at or before its whole-second time.
+    """Give each left row the last right row with its keys at or before its whole-second time.
 
-    That row arrives as the struct ``match``, null if there is none; among right
-    rows of one second the greatest ``tie_break`` is the last. ``totals`` names
-    SQL expressions to sum over the key's right rows up to and including the match.
+    That row arrives as the struct ``match``, null if there is none; null keys and
+    times match nothing. Both sides have an ``identity`` column, and among right
+    rows of one second the greatest is the last. ``totals`` names SQL expressions
+    to sum over the right rows up to and including the match. Both sides are read
+    several times and should be materialised.
     """
     totals = totals or {}
-    payload = [name for name in right.columns if name not in (key, time, tie_break)]
-    second = epoch_second(time).alias(SECOND)
-    amounts = [F.expr(amount).alias(name) for name, amount in totals.items()]
-    offered = right.select(key, second, F.struct(time, tie_break, *payload).alias("match"), *amounts)
-    timeline = offered.unionByName(left.select(key, second), allowMissingColumns=True)
-    matches = running_by_second(timeline, key, sums=list(totals), maxima=["match"], inclusive=True)
-    return left.select("*", second).join(matches, [key, SECOND], "left").select(*left.columns, "match", *totals)
+    payload = ", ".join([time, identity, *(name for name in right.columns if name not in (*keys, time, identity))])
+    second = epoch_second_sql(time)
+    # Each second has two ticks, so that a left row comes strictly after the right rows of its own second.
+    offered = right.dropna(subset=[*keys, time]).selectExpr(
+        *keys,
+        identity,
+        f"2 * {second} AS {TICK}",
+        f"struct({payload}) AS _offer",
+        *(f"{amount} AS _own_{name}" for name, amount in totals.items()),
+    )
+    asking = left.selectExpr("*", f"coalesce(2 * {second} + 1, {BEFORE_ALL_TICKS}) AS {TICK}")
+    timeline = with_time_blocks(asking.unionByName(offered, allowMissingColumns=True), [identity])
+    running = Running(keys, sums={name: f"_own_{name}" for name in totals}, maxima={"match": "_offer"})
+    return running.over_earlier_ticks(timeline).filter("_offer IS NULL").selectExpr(*left.columns, "match", *totals)

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import double_sql, hundredths_sql
-from ordermill.functions.times import epoch_second
-from ordermill.operators.running import SECOND, running_by_second
+from ordermill.functions.literals import double_sql
+from ordermill.functions.numbers import hundredths_sql
+from ordermill.functions.times import epoch_second_sql
+from ordermill.operators.running import BEFORE_ALL_TICKS, BLOCK, SALT, TICK, Running, with_time_blocks
 from ordermill.operators.time_split import IS_TRAIN, IS_VAL
+from ordermill.session import concurrently
 
 PoolMeans = dict[str, float | None]
 
@@ -48,7 +50,7 @@ def pool_means(rows: DataFrame, histories: Sequence[History], pools: Sequence[Po
 
     def means(pool: Pool) -> str:
         size = f"100 * count_if({pool.members})"
-        fields = (f"try_divide(sum({_share(pool, sql)}), {size}) AS {name}" for name, sql in outcomes.items())
+        fields = (f"try_divide(sum({_share(pool.members, sql)}), {size}) AS {name}" for name, sql in outcomes.items())
         return f"struct({', '.join(fields)})"
 
     return [found.asDict() for found in rows.filter(usable).selectExpr(*map(means, pools)).first()]
@@ -57,6 +59,7 @@ def pool_means(rows: DataFrame, histories: Sequence[History], pools: Sequence[Po
 def with_history(
     rows: DataFrame,
     time: str,
+    identity: Sequence[str],
     histories: Sequence[History],
     pools: Sequence[Pool],
     usable: str = "true",
@@ -67,22 +70,25 @@ def with_history(
     The past is the members of the row's pool with the same key and a strictly
     earlier time; members' times are whole seconds. Rows that are not ``usable``
     have no past and are in nobody's. With an empty past the means are those of
-    the whole pool if ``fill`` is set, else null. ``rows`` should be materialised.
+    the whole pool if ``fill`` is set, else null. The ``identity`` columns tell
+    rows apart. ``rows`` is read several times and should be materialised.
     """
-    fallbacks = pool_means(rows, histories, pools, usable) if fill else [{} for _ in pools]
-    timed = rows.withColumn(SECOND, F.when(F.expr(usable), epoch_second(time)))
-    result = timed
+    tick = f"coalesce(if({usable}, {epoch_second_sql(time)}, null), {BEFORE_ALL_TICKS}) AS {TICK}"
+    blocks, fallbacks = concurrently(
+        rows.sparkSession,
+        lambda: with_time_blocks(rows.selectExpr("*", tick), identity),
+        lambda: pool_means(rows, histories, pools, usable) if fill else [{} for _ in pools],
+    )
+    result = blocks
     for history in histories:
         amounts = {}
         for index, pool in enumerate(pools):
-            amounts[_total(index, history.count)] = f"if({pool.members}, 1L, 0L)"
-            amounts.update({_total(index, name): _share(pool, sql) for name, sql in history.means.items()})
-        contributions = timed.selectExpr(history.key, SECOND, *(f"{sql} AS {name}" for name, sql in amounts.items()))
-        past = running_by_second(contributions, history.key, list(amounts))
-        joined = result.join(past, [history.key, SECOND], "left")
-        result = joined.withColumns(_figures(history, pools, fallbacks)).drop(*amounts)
-    added = [name for history in histories for name in (history.count, *history.means)]
-    return result.selectExpr(*rows.columns, *added)
+            counts = f"({pool.members}) AND {TICK} > {BEFORE_ALL_TICKS} AND {history.key} IS NOT NULL"
+            amounts[_total(index, history.count)] = f"if({counts}, 1L, 0L)"
+            amounts.update({_total(index, name): _share(counts, sql) for name, sql in history.means.items()})
+        totals = Running([history.key], amounts).over_earlier_ticks(result, source=blocks)
+        result = totals.withColumns(_figures(history, pools, fallbacks)).drop(*amounts)
+    return result.drop(TICK, BLOCK, SALT)
 
 
 def _figures(history: History, pools: Sequence[Pool], fallbacks: Sequence[PoolMeans]) -> dict[str, Column]:
@@ -101,8 +107,8 @@ def _figures(history: History, pools: Sequence[Pool], fallbacks: Sequence[PoolMe
     return {name: F.expr(sql) for name, sql in figures.items()}
 
 
-def _share(pool: Pool, outcome: str) -> str:
-    return f"if({pool.members}, {hundredths_sql(outcome)}, 0L)"
+def _share(counts: str, outcome: str) -> str:
+    return f"if({counts}, {hundredths_sql(outcome)}, 0L)"
 
 
 def _total(pool_index: int, name: str) -> str:

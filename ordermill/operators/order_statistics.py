@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import double_sql, text_sql
 from ordermill.sources.small_tables import collect_bounded
 
 CELLS_PER_PASS = 2**18
@@ -59,7 +60,7 @@ def order_statistics(
     """
     values = values.filter("value IS NOT NULL AND NOT isnan(value)")
     found = {}
-    for series, cells in _count_cells(values, F.col("series"), F.expr(coarse_cell)).items():
+    for series, cells in _count_cells(values, "series", coarse_cell).items():
         size = cells[-1].below + cells[-1].count
         found[series] = Ranked(size, {rank: _holding(cells, rank) for rank in ranks(series, size) if rank < size})
     while mixed := {(s, cell) for s, ranked in found.items() for cell in ranked.cells.values() if cell.low < cell.high}:
@@ -114,22 +115,23 @@ def _holding(cells: Sequence[Cell], rank: int) -> Cell:
 def _divide(values: DataFrame, mixed: Sequence[tuple[str, Cell]]) -> dict[tuple[str, Cell], list[Cell]]:
     """Cut each of the given cells into parts of equal width, all in one pass."""
     parts_each = max(2, CELLS_PER_PASS // len(mixed))
-    value = F.col("value")
-    inside = [(F.col("series") == series) & value.between(cell.low, cell.high) for series, cell in mixed]
-    parent = F.coalesce(*(F.when(condition, index) for index, condition in enumerate(inside)))
-    low = F.get(F.lit([cell.low for _, cell in mixed]), "parent")
-    width = F.get(F.lit([cell.high - cell.low for _, cell in mixed]), "parent")
-    selected = values.withColumn("parent", parent).filter("parent IS NOT NULL")
-    counted = _count_cells(selected, F.col("parent"), F.floor((value - low) / width * parts_each))
+    parents = ", ".join(
+        f"struct({index} AS parent, {text_sql(series)} AS of_series,"
+        f" {double_sql(cell.low)} AS low, {double_sql(cell.high)} AS high)"
+        for index, (series, cell) in enumerate(mixed)
+    )
+    tested = values.selectExpr("series", "value", f"inline(array({parents}))")
+    inside = tested.filter("value >= low AND value <= high AND series = of_series")
+    counted = _count_cells(inside, "parent", f"floor((value - low) / (high - low) * {parts_each})")
     return {
         (series, cell): [replace(part, below=cell.below + part.below) for part in counted[index]]
         for index, (series, cell) in enumerate(mixed)
     }
 
 
-def _count_cells(values: DataFrame, owner: Column, cell: Column) -> dict[Any, list[Cell]]:
+def _count_cells(values: DataFrame, owner: str, cell: str) -> dict[Any, list[Cell]]:
     """The non-empty cells of each owner, ascending."""
-    counts = values.groupBy(owner.alias("owner"), cell.alias("cell")).agg(F.min("value"), F.max("value"), F.count("*"))
+    counts = values.groupBy(owner, F.expr(cell)).agg(*map(F.expr, ("min(value)", "max(value)", "count(*)")))
     cells: dict[Any, list[Cell]] = defaultdict(list)
     passed: dict[Any, int] = defaultdict(int)
     for name, _, low, high, count in sorted(collect_bounded(counts, MAX_COARSE_CELLS, "histogram cells")):

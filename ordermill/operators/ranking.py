@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.running import BLOCK, running_over_blocks
+from ordermill.operators.running import BLOCK, Running
 from ordermill.sources.scratch import checkpoint
 
 # Positions up to this one are found with a top-k scan, later ones by numbering all rows.
@@ -48,8 +48,7 @@ def with_counts_below(counts: DataFrame, group: Sequence[str], value: str, weigh
     already collapsed and the ranges come out even.
     """
     ranges = checkpoint(counts.repartitionByRange(*group, value).withColumn(BLOCK, F.spark_partition_id()))
-    below = {f"{weight}_below": F.col(weight) for weight in weights}
-    return running_over_blocks(ranges.withColumns(below), group, value, list(below))
+    return Running(group, {f"{weight}_below": weight for weight in weights}).over_smaller_values(ranges, value)
 
 
 def mean_ranks(values: Sequence[float]) -> list[float]:

@@ -84,7 +84,8 @@ def residual_histogram(rows: DataFrame, group: str, bins: int) -> DataFrame:
         "low": constant_per_group(group, {name: low for name, (low, _) in ranges.items()}),
         "width": constant_per_group(group, {name: high - low for name, (low, high) in ranges.items()}),
     }
-    binned = scaled.withColumns(bounds).selectExpr(group, f"least(floor((value - low) * {bins} / width), {bins - 1}) bin")
+    own_bin = f"least(floor((value - low) * {bins} / width), {bins - 1}) AS bin"
+    binned = scaled.withColumns(bounds).selectExpr(group, own_bin)
     tallies = ", ".join(f"count_if(bin = {index})" for index in range(bins))
     counts = binned.groupBy(group).agg(F.expr(f"array({tallies}) AS counts")).withColumns(bounds)
     return counts.selectExpr("*", "posexplode(counts) AS (bin_index, n)").selectExpr(

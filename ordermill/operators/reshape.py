@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import doubles_sql, texts_sql
+
 
 def as_series(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row (``series``, ``value``) per non-null number in the columns; the series is the column's name."""
@@ -26,8 +28,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def constant_per_group(group: str, values: Mapping[str, float | None]) -> Column:
     """The number that belongs to each row's group, out of a handful of groups; null for any other."""
-    cases = [F.when(F.col(group) == name, value) for name, value in values.items()]
-    return F.coalesce(*cases, F.lit(None)).cast("double")
+    return F.expr(f"try_element_at(map_from_arrays({texts_sql(values)}, {doubles_sql(values.values())}), {group})")
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], limit: int, rank: str) -> DataFrame:
@@ -37,5 +38,5 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 
 
 def _stack(rows: DataFrame, columns: Sequence[str], keep: Sequence[str], name: str, value: str, kind: str) -> DataFrame:
-    entries = ", ".join(f"named_struct('{name}', '{column}', '{value}', cast({column} AS {kind}))" for column in columns)
+    entries = ", ".join(f"struct('{column}' AS {name}, cast({column} AS {kind}) AS {value})" for column in columns)
     return rows.selectExpr(*keep, f"inline(array({entries}))").filter(f"{value} IS NOT NULL")

@@ -1,67 +1,91 @@
 """Running aggregates per key that never put a whole key into one task.
 
 A key's rows are cut into blocks that follow the order. One window runs inside
-each block, a second over the key's block totals, and the two are combined.
+each block, a second over the key's block totals, and the two are combined. The
+rows themselves are shuffled once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import doubles_sql, integers_sql
+from ordermill.session import shuffle_width
+
 BLOCK = "_block"
-SECOND = "_second"
+SALT = "_salt"
+TICK = "_tick"
 
-# About six days. A block holds at most this many distinct seconds, and ten
-# thousand years hold about as many blocks, which bounds both windows.
-SECONDS_PER_BLOCK = 2**19
+# The tick for rows without a time: before all others, so that they have no past.
+BEFORE_ALL_TICKS = -(10**15)
 
+MAX_BLOCKS = 4096
+_SKETCH_ACCURACY_PER_BLOCK = 8
 
-def running_by_second(
-    rows: DataFrame, key: str, sums: Sequence[str], maxima: Sequence[str] = (), inclusive: bool = False
-) -> DataFrame:
-    """One row per non-null ``key`` and ``_second``, with the sums and maxima over the key's earlier rows.
 
-    With ``inclusive`` the rows of that second count too. Rows are aggregated per
-    second before any window, so a burst within one second becomes a single row.
-    """
-    timed = rows.filter(f"{key} IS NOT NULL AND {SECOND} IS NOT NULL")
-    per_second = timed.groupBy(key, SECOND).agg(*map(F.expr, _aggregates(sums, maxima)))
-    blocks = per_second.withColumn(BLOCK, F.expr(f"floor({SECOND} / {SECONDS_PER_BLOCK})"))
-    return running_over_blocks(blocks, [key], SECOND, sums, maxima, inclusive)
-
-
-def running_over_blocks(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: str,
-    sums: Sequence[str],
-    maxima: Sequence[str] = (),
-    inclusive: bool = False,
-) -> DataFrame:
-    """Replace ``sums`` and ``maxima`` by their running values along ``order`` within each non-null group.
-
-    ``order`` is unique within a group, and ``_block`` never falls as it rises.
+def with_time_blocks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add ``_block`` and ``_salt`` to rows with a whole-number ``_tick``, so that no pair of them holds many rows.
+
+    Blocks are cut at estimated quantiles of the ticks, and each tick that is a cut
+    forms a block by itself. A tick with a large share of the rows is a cut several
+    times over. Its rows never see each other, so they are salted that many ways by
+    their ``identity``. The estimates decide only the balance, never a result.
     """
-    others = [name for name in rows.columns if name not in (*sums, *maxima, BLOCK)]
-    block_totals = rows.groupBy(*group, BLOCK).agg(*map(F.expr, _aggregates(sums, maxima)))
-    earlier_blocks = _over(group, BLOCK, inclusive=False)
-    carried = block_totals.selectExpr(*group, BLOCK, *_aggregates(sums, maxima, earlier_blocks, prefix="_carried"))
-    inside = rows.selectExpr(*others, BLOCK, *_aggregates(sums, maxima, _over([*group, BLOCK], order, inclusive)))
-    return inside.join(carried, [*group, BLOCK], "left").selectExpr(
-        *others,
-        *(f"coalesce(_carried{name}, 0) + coalesce({name}, 0) AS {name}" for name in sums),
-        *(f"greatest(_carried{name}, {name}) AS {name}" for name in maxima),
-    )
-
-
-def _aggregates(sums: Sequence[str], maxima: Sequence[str], over: str = "", prefix: str = "") -> list[str]:
-    functions = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
-    return [f"{function}({name}) {over} AS {prefix}{name}" for name, function in functions.items()]
-
-
-def _over(partition: Sequence[str], order: str, inclusive: bool) -> str:
-    end = "CURRENT ROW" if inclusive else "1 PRECEDING"
-    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND {end})"
+    blocks = min(2 * shuffle_width(rows.sparkSession), MAX_BLOCKS)
+    shares = doubles_sql(index / blocks for index in range(1, blocks))
+    (ticks,) = rows.selectExpr(f"percentile_approx({TICK}, {shares}, {_SKETCH_ACCURACY_PER_BLOCK * blocks})").first()
+    cuts = Counter(ticks or [0])
+    starts = sorted({-inf, *cuts, *(tick + 1 for tick in cuts)})
+    salts = integers_sql(max(cuts[start], 1) for start in starts)
+    placed = Bucketizer(splits=[*starts, inf], inputCol=TICK, outputCol=BLOCK).transform(rows)
+    salt = f"int(pmod(xxhash64({', '.join(identity)}), {salts}[int({BLOCK})]))"
+    return placed.withColumns({BLOCK: F.expr(f"int({BLOCK})"), SALT: F.expr(salt)})
+
+
+@dataclass(frozen=True)
+class Running:
+    """Named SQL expressions to sum, and to take the maximum of, over the earlier rows of a non-null group."""
+
+    group: Sequence[str]
+    sums: Mapping[str, str]
+    maxima: Mapping[str, str] = field(default_factory=dict)
+
+    def over_earlier_ticks(self, rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+        """Add the aggregates over strictly smaller ticks to rows from ``with_time_blocks``.
+
+        ``source`` may give the same rows at a point where they are cheaper to read again.
+        """
+        return self._add(rows, rows if source is None else source, [BLOCK, SALT], f"{TICK} RANGE")
+
+    def over_smaller_values(self, rows: DataFrame, value: str) -> DataFrame:
+        """Add the aggregates along a column that is unique per group, to rows whose ``_block`` rises with it."""
+        return self._add(rows, rows, [BLOCK], f"{value} ROWS")
+
+    def _add(self, rows: DataFrame, source: DataFrame, block: Sequence[str], order: str) -> DataFrame:
+        cell = [*self.group, *block]
+        totals = source.groupBy(*cell).agg(*map(F.expr, self._aggregates()))
+        of_totals = Running(self.group, *({f"_{name}": name for name in names} for names in (self.sums, self.maxima)))
+        carried = totals.selectExpr(*cell, *of_totals._aggregates(_before(self.group, f"{BLOCK} RANGE")))
+        inside = rows.selectExpr("*", *self._aggregates(_before(cell, order)))
+        return inside.join(carried, cell, "left").selectExpr(
+            *rows.columns,
+            *(f"coalesce(_{name}, 0) + coalesce({name}, 0) AS {name}" for name in self.sums),
+            *(f"greatest(_{name}, {name}) AS {name}" for name in self.maxima),
+        )
+
+    def _aggregates(self, over: str = "") -> list[str]:
+        return [
+            *(f"sum({amount}) {over} AS {name}" for name, amount in self.sums.items()),
+            *(f"max({value}) {over} AS {name}" for name, value in self.maxima.items()),
+        ]
+
+
+def _before(partition: Sequence[str], order: str) -> str:
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

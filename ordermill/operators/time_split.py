@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import DAY, epoch_second
+from ordermill.functions.literals import double_sql, text_sql
+from ordermill.functions.times import DAY, EPOCH, seconds_sql
 from ordermill.operators.order_statistics import Cell, order_statistics
 from ordermill.operators.ranking import value_at_position
 
@@ -35,22 +37,23 @@ DEFAULT_FRACTIONS = SplitFractions()
 
 
 def with_time_split(rows: DataFrame, time: str, key: str, fractions: SplitFractions = DEFAULT_FRACTIONS) -> DataFrame:
-    """Add ``split`` by each row's position in the order of whole-second ``time``, nulls last, then unique ``key``.
+    """Add ``split`` by each row's position in the order of whole-second ``time``, nulls last, then unique text ``key``.
 
     Only the two rows at the borders are searched for. Every other row is
     labelled by comparing it with them, so the rows are never moved. They are
     read several times and should be materialised.
     """
-    second = F.coalesce(epoch_second(time).cast("double"), F.lit(float("inf")))
-    seconds = rows.select(F.lit(time).alias("series"), second.alias("value"))
-    ranked = order_statistics(seconds, lambda _, size: fractions.borders(size), f"floor(value / {DAY})").get(time)
+    second = f"coalesce(double({seconds_sql(EPOCH, time)}), {double_sql(inf)})"
+    seconds = rows.selectExpr("'time' AS series", f"{second} AS value")
+    ranked = order_statistics(seconds, lambda _, size: fractions.borders(size), f"floor(value / {DAY})").get("time")
     if ranked is None:
         return rows.withColumn("split", F.lit(TEST))
     in_train, in_val = (
-        _comes_before(rows, second, key, position, ranked.cells.get(position))
+        _comes_before(rows, time, key, position, ranked.cells.get(position))
         for position in fractions.borders(ranked.size)
     )
-    return rows.withColumn("split", F.when(in_train, TRAIN).when(in_val, VAL).otherwise(TEST))
+    split = f"CASE WHEN {in_train} THEN '{TRAIN}' WHEN {in_val} THEN '{VAL}' ELSE '{TEST}' END"
+    return rows.withColumn("split", F.expr(split))
 
 
 def split_sizes(rows: DataFrame) -> dict[str, int]:
@@ -59,12 +62,16 @@ def split_sizes(rows: DataFrame) -> dict[str, int]:
     return rows.selectExpr(*counts).first().asDict()
 
 
-def _comes_before(rows: DataFrame, second: Column, key: str, position: int, border: Cell | None) -> Column:
-    """True for the rows ahead of ``position``, which falls among the equal seconds of ``border``."""
+def _comes_before(rows: DataFrame, time: str, key: str, position: int, border: Cell | None) -> str:
+    """SQL that is true for the rows ahead of ``position``, which falls among the equal seconds of ``border``."""
     if border is None:
-        return F.lit(True)
+        return "true"
+    if border.low == inf:
+        earlier, tied = f"{time} IS NOT NULL", f"{time} IS NULL"
+    else:
+        moment = f"({EPOCH} + cast({int(border.low)}L AS interval second))"
+        earlier, tied = f"{time} < {moment}", f"{time} = {moment}"
     if position == border.below:
-        return second < border.low
-    tied = second == border.low
+        return earlier
     first_beyond = value_at_position(rows.filter(tied), key, position - border.below)
-    return (second < border.low) | (tied & (F.col(key) < first_beyond))
+    return f"{earlier} OR {tied} AND {key} < {text_sql(first_beyond)}"

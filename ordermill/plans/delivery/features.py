@@ -94,7 +94,8 @@ def with_bulk(rows: DataFrame, volume_threshold: float | None) -> DataFrame:
 
 def with_seller_history(rows: DataFrame, pools: Sequence[Pool] = POOLS_BY_SPLIT) -> DataFrame:
     """Add the seller's volume, mean duration and slow share over strictly earlier orders."""
-    return with_history(rows, "purchase_ts", [SELLER_HISTORY], pools, usable="primary_seller_id IS NOT NULL")
+    has_seller = f"{SELLER_HISTORY.key} IS NOT NULL"
+    return with_history(rows, "purchase_ts", ["order_id"], [SELLER_HISTORY], pools, usable=has_seller)
 
 
 def feature_rows(market: Marketplace, config: DeliveryConfig, volume_threshold: float | None) -> DataFrame:
@@ -122,7 +123,7 @@ def lagged_seller_snapshots(rows: DataFrame) -> DataFrame:
             "primary_seller_id", "purchase_ts", "order_id", f"{hundredths_sql(TARGET)} AS hundredths"
         )
         totals = {"orders_through": "1", "hundredths_through": "hundredths"}
-        return asof_join(orders, pool, "primary_seller_id", "purchase_ts", "order_id", totals)
+        return asof_join(orders, pool, ["primary_seller_id"], "purchase_ts", "order_id", totals)
 
     matched = union_all([look_up(f"NOT {IS_TEST}", members=IS_TRAIN), look_up(IS_TEST, members=f"NOT {IS_TEST}")])
     return matched.selectExpr(

@@ -18,8 +18,8 @@ from ordermill.plans.delivery.config import STANDARD_FEATURES, TARGET, DeliveryC
 from ordermill.plans.delivery.diagnostics import DeliveryDiagnostics
 from ordermill.plans.delivery.preparation import prepare
 from ordermill.plans.delivery.requests import REQUEST_FIELDS, request_features
-from ordermill.plans.delivery.training import RIDGE_LOG, TREE_COUNTS, DeliveryMatrix, Treatment
-from ordermill.plans.request_log import checked_once, validate_log
+from ordermill.plans.delivery.training import RIDGE_LOG, TREE_COUNTS, TREE_DEPTH, DeliveryMatrix, Treatment
+from ordermill.plans.request_log import checked_once, publish_outcomes, validate_log
 from ordermill.session import concurrently
 from ordermill.sources.marketplace import Marketplace
 from ordermill.sources.scratch import scratch_folder
@@ -133,12 +133,10 @@ def delivery_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = split_sizes(matrix.rows)
     trials = training.try_forests(matrix, _LOGGED)
     best = training.best_of(trials)
+    shared = (TREE_DEPTH, sizes[TRAIN], sizes[VAL])
     return small_table(
         spark,
-        [
-            (FOREST, t.forest.n_trees, t.forest.max_depth, sizes[TRAIN], sizes[VAL], t.target_mae, t.mae_days, t is best)
-            for t in trials
-        ],
+        [(FOREST, trial.forest.n_trees, *shared, trial.target_mae, trial.mae_days, trial is best) for trial in trials],
         "family string, n_trees int, max_depth int, train_rows bigint, val_rows bigint,"
         " val_log_mae double, val_mae_days double, best boolean",
     )
@@ -231,7 +229,7 @@ def delivery_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a baseline run and answer every logged delivery request with it."""
     market, workspace = Marketplace(spark, data_dir), scratch_folder(spark, "workspace")
     run = training.latest_or_baseline_run(market, workspace)
-    outcomes = scoring.score_log(market.table("delivery_requests"), run, workspace / "answers")
+    outcomes = publish_outcomes(scoring.answer_requests(market.table("delivery_requests"), run), workspace / "answers")
     return outcomes.select("request_id", "valid", *scoring.ANSWER_COLUMNS)
 
 

@@ -77,8 +77,8 @@ def _with_items(orders: DataFrame, market: Marketplace, with_products: bool) ->
     if not with_products:
         return _join_totals(orders, summaries.summarise_lines(lines), ["item_count", "total_freight_value"])
     items = summaries.summarise_items(lines, market.table("products"))
-    exact_weight = F.expr("try_cast(total_weight_g AS decimal(24,9))")
-    per_item = F.coalesce(rounded_quotient(exact_weight, F.col("item_count"), 2), F.expr("total_weight_g / item_count"))
+    exact = rounded_quotient("try_cast(total_weight_g AS decimal(24,9))", "item_count", 2)
+    per_item = F.coalesce(exact, F.expr("total_weight_g / item_count"))
     totals = ["item_count", "total_freight_value", "total_weight_g", "total_volume_cm3"]
     return _join_totals(orders, items.withColumn("average_weight_per_item", per_item), totals)
 
@@ -90,12 +90,12 @@ def _join_totals(orders: DataFrame, summary: DataFrame, totals: Sequence[str]) -
 
 def _with_value(orders: DataFrame, market: Marketplace) -> DataFrame:
     """An order is worth what was paid for it, or the price of its items if no payment is on record."""
-    value = F.coalesce("payment_total", "total_items_price")
+    value = "coalesce(payment_total, total_items_price)"
     return orders.join(summaries.summarise_payments(market.table("order_payments")), "order_id", "left").withColumns(
         {
-            "total_order_value": value,
-            "freight_ratio": F.when(value > 0, rounded_quotient(F.col("total_freight_value"), value, 4)),
-            "avg_item_price": rounded_quotient(value, F.nullifzero("item_count"), 2),
+            "total_order_value": F.expr(value),
+            "freight_ratio": rounded_quotient("total_freight_value", f"if({value} > 0, {value}, null)", 4),
+            "avg_item_price": rounded_quotient(value, "nullif(item_count, 0)", 2),
         }
     )
 

@@ -81,7 +81,7 @@ def summarise_reviews(reviews: DataFrame) -> DataFrame:
     return per_order.select(
         "order_id",
         "review_count",
-        rounded_quotient(F.col("score_total"), F.nullifzero("scored"), 1).alias("mean_score"),
+        rounded_quotient("score_total", "nullif(scored, 0)", 1).alias("mean_score"),
         F.expr("latest.review_id AS latest_review_id"),
         F.expr("latest.review_score AS latest_score"),
         F.expr("latest.created AS latest_created_ts"),

@@ -125,7 +125,7 @@ def with_buckets(rows: DataFrame, edges: Edges) -> DataFrame:
     """Add the value, freight-ratio and delay buckets; a number outside all edges gets none."""
     buckets = {}
     for name, bucketing in BUCKETINGS.items():
-        value = F.zeroifnull(bucketing.source) if bucketing.null_as_zero else F.col(bucketing.source)
+        value = f"coalesce({bucketing.source}, 0)" if bucketing.null_as_zero else bucketing.source
         buckets[bucketing.bucket] = bucket_label(value, edges[name], bucketing.names(len(edges[name]) - 1))
     return rows.withColumns(buckets)
 
@@ -144,7 +144,7 @@ def with_interactions(rows: DataFrame) -> DataFrame:
 
 def with_review_history(rows: DataFrame, histories: Sequence[History] = HISTORIES) -> DataFrame:
     """Add the record of strictly earlier orders: of train for train and val rows, of both for all others."""
-    return with_history(rows, "purchase_ts", histories, POOLS_BY_SPLIT, usable=IS_COMPLETE)
+    return with_history(rows, "purchase_ts", ["order_id"], histories, POOLS_BY_SPLIT, usable=IS_COMPLETE)
 
 
 def history_defaults(rows: DataFrame) -> PoolMeans:

@@ -16,7 +16,7 @@ from ordermill.ml.model import balanced_weight, class_sizes
 from ordermill.ml.store import CONFIG
 from ordermill.operators.history import History
 from ordermill.operators.time_split import IS_TRAIN, TEST, TRAIN, VAL, split_sizes
-from ordermill.plans.request_log import checked_once, validate_log
+from ordermill.plans.request_log import checked_once, publish_outcomes, validate_log
 from ordermill.plans.review import features, scoring, training
 from ordermill.plans.review.config import BUCKET_FEATURES, NUMERIC_CANDIDATES, STANDARD_FEATURES, TARGET, ReviewConfig
 from ordermill.plans.review.diagnostics import ReviewDiagnostics
@@ -148,12 +148,10 @@ def review_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = split_sizes(matrix.rows)
     trials = training.try_forests(matrix)
     best = training.best_of(trials)
+    shared = (training.TREE_DEPTH, sizes[TRAIN], sizes[VAL])
     return small_table(
         spark,
-        [
-            (FOREST, t.model.n_trees, t.model.max_depth, sizes[TRAIN], sizes[VAL], t.val["macro_f1"], t is best)
-            for t in trials
-        ],
+        [(FOREST, trial.model.n_trees, *shared, trial.val["macro_f1"], trial is best) for trial in trials],
         "family string, n_trees int, max_depth int, train_rows bigint, val_rows bigint,"
         " val_macro_f1 double, best boolean",
     )
@@ -200,7 +198,7 @@ def request_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller and category history as of each valid request's arrival, so that callers need not send it."""
     market = Marketplace(spark, data_dir)
     asked = request_features(_valid_requests(market), {}).select("request_id", "received_at", *features.HISTORY_KEYS)
-    orders = features.reviewed_orders(market, features.HISTORY_KEYS).drop("order_id")
+    orders = features.reviewed_orders(market, features.HISTORY_KEYS)
     return history_at_request_time(*concurrently(spark, lambda: checkpoint(asked), lambda: checkpoint(orders)))
 
 
@@ -208,7 +206,7 @@ def review_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a baseline run and answer every logged review request with it."""
     market, workspace = Marketplace(spark, data_dir), scratch_folder(spark, "workspace")
     run = training.latest_or_baseline_run(market, workspace)
-    outcomes = scoring.score_log(market.table("review_requests"), run, workspace / "answers")
+    outcomes = publish_outcomes(scoring.answer_requests(market.table("review_requests"), run), workspace / "answers")
     return outcomes.select("request_id", "valid", *scoring.ANSWER_COLUMNS)
 
 

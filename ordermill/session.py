@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat the same passes, and the JVM compiles no method above 8000 bytes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -34,6 +37,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks the cluster is set up to run per stage."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -26,8 +26,8 @@ class Inbox:
 
     def read(self, columns: Mapping[str, str]) -> DataFrame:
         """The arriving rows, with a declared schema."""
-        reader = self.folder.spark.readStream.schema(ddl(columns))
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True).parquet(self.folder.path)
+        reader = self.folder.spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder.path, recursiveFileLookup=True)
 
     def start(self, writer: DataStreamWriter, output: Folder) -> StreamingQuery:
         """Start or resume a stream whose offsets and state are kept in ``output``."""

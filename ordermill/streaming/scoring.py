@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ordermill.ml.store import Run
-from ordermill.plans.delivery import config as delivery_config
-from ordermill.plans.delivery import scoring as delivery_scoring
+from ordermill.plans.models import jobs_of
 from ordermill.plans.request_log import OUTCOME, RESULTS
-from ordermill.plans.review import config as review_config
-from ordermill.plans.review import scoring as review_scoring
 from ordermill.sources import versions
 from ordermill.sources.folder import Folder
 from ordermill.sources.schemas import REQUEST_LOG, ddl
 from ordermill.streaming.inbox import Inbox
 
-_ANSWER = {review_config.TARGET: review_scoring.answer_requests, delivery_config.TARGET: delivery_scoring.answer_requests}
 _NOTE = "stream.json"
 
 
@@ -27,7 +23,7 @@ def start_scoring(inbox: Inbox, run: Run, output: Folder) -> StreamingQuery:
     answered again, and the file sink commits each batch once, also after a restart.
     An output belongs to one run: resuming it with another is refused.
     """
-    outcomes = _ANSWER[run.record["target"]](inbox.read(REQUEST_LOG), run)
+    outcomes = jobs_of(run).answer_requests(inbox.read(REQUEST_LOG), run)
     _bind(output, run, outcomes)
     writer = outcomes.writeStream.format("parquet").partitionBy(OUTCOME).option("path", output.table_path(RESULTS))
     return inbox.start(writer, output)
