@@ -20,7 +20,7 @@ PENALTY = 1.0
 MAX_ITERATIONS = 2000
 # Probabilities settle long before the coefficients of correlated features do.
 TOLERANCE_FOR_PREDICTIONS = 1e-5
-TOLERANCE_FOR_COEFFICIENTS = 1e-9
+TOLERANCE_FOR_COEFFICIENTS = 1e-12
 # An iteration does little per row. Up to this many tasks, Spark sums its gradients without a second stage.
 SINGLE_STAGE_TASKS = 5
 MIN_ROWS_PER_FURTHER_TASK = 100_000

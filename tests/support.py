@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from decimal import Decimal
+from functools import cache
+from io import StringIO
 from pathlib import Path
 from typing import Any
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.plans.plain_sql import plain_sql
 from ordermill.sources.marketplace import Marketplace
 from ordermill.sources.schemas import TABLES, ddl
 from ordermill.sources.small_tables import small_table
@@ -50,6 +55,16 @@ def assert_same_rows(actual: Sequence[Record], expected: Sequence[Record], toler
         assert is_close(got, wanted, tolerance), f"{got} instead of {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def money(cents: int | None) -> Decimal | None:
+    return None if cents is None else Decimal(cents).scaleb(-2)
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each table in the folder."""
     connection = duckdb.connect()
@@ -58,6 +73,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@cache
+def stated(data_dir: str, name: str) -> list[Record]:
+    """The rows of one of the library's plain SQL statements."""
+    return duckdb_over(data_dir).sql(plain_sql(name)).to_arrow_table().to_pylist()
+
+
 def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping[str, Any]]) -> DataFrame:
     """A source table from partial rows; columns that are not given are null."""
     return small_table(spark, [[row.get(column) for column in TABLES[name]] for row in rows], ddl(TABLES[name]))
