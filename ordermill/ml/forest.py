@@ -17,6 +17,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import double_sql
 from ordermill.ml import shapley
 from ordermill.ml.encoder import SLOTS, VALUES, Encoder
 from ordermill.ml.model import IMPACTS, MODEL_DOCUMENT, OUTPUTS, Examples
@@ -65,13 +66,17 @@ class Forest:
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``outputs``: the class probabilities, or the single output of a regression."""
-        zeros = F.array_repeat(F.lit(0.0), max(len(self.classes), 1))
-        rows = self.encoder.with_vector(encoded).withColumn(OUTPUTS, zeros)
-        for part in self.instalments:
+        rows = self.encoder.with_vector(encoded)
+        for index, part in enumerate(self.instalments):
             own = vector_to_array("probability") if self.classes else F.array("prediction")
-            added = F.expr(f"transform({OUTPUTS}, (sum, i) -> sum + _own[i] * {part.getNumTrees} / {self.n_trees})")
-            rows = part.transform(rows).withColumn("_own", own).withColumn(OUTPUTS, added).selectExpr(*rows.columns)
-        return rows.drop("features")
+            rows = part.transform(rows).withColumn(f"_part{index}", own)
+            rows = rows.drop("rawPrediction", "probability", "prediction")
+        shares = [double_sql(part.getNumTrees / self.n_trees) for part in self.instalments]
+        means = (
+            " + ".join(f"_part{index}[{output}] * {share}" for index, share in enumerate(shares))
+            for output in range(max(len(self.classes), 1))
+        )
+        return rows.selectExpr(*encoded.drop(OUTPUTS).columns, f"array({', '.join(means)}) AS {OUTPUTS}")
 
     def explain(self, encoded: DataFrame, output_index: str = "0") -> DataFrame:
         """Add ``impacts``: each entry's exact Shapley value for the given output."""
@@ -158,7 +163,9 @@ def grow_forests(examples: Examples, tree_counts: Sequence[int], max_depth: int)
         # Rows remember their node from level to level; that lineage is as short as the trees are deep.
         estimator.setParams(cacheNodeIds=True, checkpointInterval=-1)
         # Spark seeds each partition with the seed plus its number, so instalments keep far apart.
-        return estimator.setSeed(SEED + (start << 32)).fit(examples.rows)
+        fitted = estimator.setSeed(SEED + (start << 32)).fit(examples.rows)
+        # A copy has no training summary, which can hold the session and then cannot be sent to tasks.
+        return fitted.copy()
 
     ends = sorted({*range(TREES_PER_INSTALMENT, max(tree_counts), TREES_PER_INSTALMENT), *tree_counts})
     grown = concurrently(examples.rows.sparkSession, *(partial(grow, *span) for span in pairwise([0, *ends])))

@@ -62,17 +62,17 @@ class Examples:
     classes: tuple[int, ...] = ()
 
     @classmethod
-    def balanced(cls, encoded: DataFrame, encoder: Encoder, label: str, key: str) -> Examples:
+    def balanced(cls, train: DataFrame, encoder: Encoder, label: str, key: str) -> Examples:
         """For classification: labels number the classes seen, and all classes weigh the same in total."""
-        sizes = class_sizes(encoded, label)
-        labelled = encoded.withColumns({"label": _class_index(label, sizes), "weight": balanced_weight(label, sizes)})
+        sizes = class_sizes(train, label)
+        labelled = train.withColumns({"label": _class_index(label, sizes), "weight": balanced_weight(label, sizes)})
         return cls._arrange(labelled, encoder, key, sum(sizes.values()), tuple(sizes))
 
     @classmethod
-    def unweighted(cls, encoded: DataFrame, encoder: Encoder, target: Column, key: str) -> Examples:
+    def unweighted(cls, train: DataFrame, encoder: Encoder, target: Column, key: str) -> Examples:
         """For regression."""
-        labelled = encoded.withColumns({"label": target, "weight": F.lit(1.0)})
-        return cls._arrange(labelled, encoder, key, encoded.count(), ())
+        labelled = train.withColumns({"label": target, "weight": F.lit(1.0)})
+        return cls._arrange(labelled, encoder, key, train.count(), ())
 
     @classmethod
     def _arrange(cls, labelled: DataFrame, encoder: Encoder, key: str, size: int, classes: tuple[int, ...]) -> Examples:
@@ -80,7 +80,7 @@ class Examples:
             raise ValueError("there are no train rows to fit a model on")
         cores = labelled.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(ceil(size / MIN_ROWS_PER_TASK), cores), ceil(size / MAX_ROWS_PER_TASK))
-        ordered = labelled.repartition(tasks, key).sortWithinPartitions(key)
+        ordered = encoder.encode(labelled).repartition(tasks, key).sortWithinPartitions(key)
         vectors = encoder.with_vector(ordered).selectExpr("features", "double(label) AS label", "weight")
         return cls(checkpoint(vectors), encoder, size, classes)
 

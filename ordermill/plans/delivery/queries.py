@@ -55,7 +55,7 @@ def seller_history_lagged_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as the model sees it, with its logged target."""
     matrix = _standard_matrix(Marketplace(spark, data_dir))
-    return matrix.rows.select(
+    return matrix.encoded.select(
         "order_id",
         "split",
         matrix.encoder.scaled_numbers().alias("scaled"),
@@ -121,7 +121,7 @@ def delivery_ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's days as predicted by ridge regressions on the logged and on the raw duration."""
     matrix = _standard_matrix(Marketplace(spark, data_dir))
     forecasters = matrix.ridges({"log_model_days": _LOGGED, "raw_model_days": Treatment(log=False)})
-    rows = matrix.rows
+    rows = matrix.encoded
     for name, forecaster in forecasters.items():
         rows = forecaster.predict(rows, name)
     return rows.select("order_id", "split", TARGET, *forecasters)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -75,7 +76,7 @@ class Trial:
 
 @dataclass(frozen=True)
 class DeliveryMatrix:
-    """The model's rows of all splits, encoded, with the encoder and volume threshold fitted on the train rows."""
+    """The model's rows of all splits, with the encoder and volume threshold fitted on the train rows."""
 
     rows: DataFrame
     encoder: Encoder
@@ -83,9 +84,8 @@ class DeliveryMatrix:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, volume_threshold: float | None) -> DeliveryMatrix:
-        """Fit the encoder on rows that already have their bulky flags, and apply it."""
-        encoder = Encoder.fit(rows.filter(IS_TRAIN), features)
-        return cls(encoder.encode(rows), encoder, volume_threshold)
+        """Fit the encoder on rows that already have their bulky flags."""
+        return cls(rows, Encoder.fit(rows.filter(IS_TRAIN), features), volume_threshold)
 
     @classmethod
     def build(cls, market: Marketplace, config: DeliveryConfig) -> DeliveryMatrix:
@@ -93,10 +93,15 @@ class DeliveryMatrix:
         volume_threshold = fit_volume_threshold(approval_rows(market, config.fractions))
         return cls.fit(feature_rows(market, config, volume_threshold), config.features, volume_threshold)
 
+    @cached_property
+    def encoded(self) -> DataFrame:
+        """The rows with their slots."""
+        return self.encoder.encode(self.rows)
+
     def ridges(self, treatments: Mapping[str, Treatment]) -> dict[str, Forecaster]:
         """One ridge regression per treatment, from a single pass over the train rows."""
         targets = {name: treatment.target() for name, treatment in treatments.items()}
-        models = fit_ridges(self.rows.filter(IS_TRAIN), self.encoder, targets)
+        models = fit_ridges(self.encoded.filter(IS_TRAIN), self.encoder, targets)
         return {name: Forecaster(models[name], treatment) for name, treatment in treatments.items()}
 
     def forests(self, treatment: Treatment, tree_counts: Sequence[int] = TREE_COUNTS) -> list[Forest]:
@@ -106,7 +111,7 @@ class DeliveryMatrix:
 
     def measure(self, forecasters: Mapping[str, Forecaster]) -> Metrics:
         """The error metrics of all forecasters on the val and test rows, in one pass. An empty split is left out."""
-        rows = self.rows.filter(f"NOT {IS_TRAIN}")
+        rows = self.encoded.filter(f"NOT {IS_TRAIN}")
         for name, forecaster in forecasters.items():
             rows = forecaster.predict(rows, name)
         forecasts = as_series(rows, list(forecasters), keep=["split", TARGET]).withColumnRenamed("value", "predicted")
@@ -126,7 +131,7 @@ def with_residual(forecasts: DataFrame) -> DataFrame:
 def try_forests(matrix: DeliveryMatrix, treatment: Treatment) -> list[Trial]:
     """Fit every forest of the grid, and measure them all in one pass over the val rows."""
     forests = matrix.forests(treatment)
-    rows, errors = matrix.rows.filter(IS_VAL), []
+    rows, errors = matrix.encoded.filter(IS_VAL), []
     for index, forest in enumerate(forests):
         rows = forest.predict(rows).withColumn(f"output_{index}", F.col(OUTPUTS)[0])
         output = F.col(f"output_{index}")

@@ -87,7 +87,7 @@ def review_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row as the model sees it, with the balanced class weight of train rows."""
     matrix = _standard_matrix(Marketplace(spark, data_dir))
     weight = balanced_weight(TARGET, class_sizes(matrix.rows.filter(IS_TRAIN), TARGET))
-    return matrix.rows.select(
+    return matrix.encoded.select(
         "order_id",
         "split",
         TARGET,
@@ -138,7 +138,7 @@ def review_logistic_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     matrix = _standard_matrix(Marketplace(spark, data_dir))
     model = fit_logistic(matrix.examples)
     scratch_folder(spark, "logistic").write_json("coefficients.json", model.weights())
-    predictions = training.predict_scores(model, matrix.rows)
+    predictions = training.predict_scores(model, matrix.encoded)
     return predictions.select("order_id", "split", TARGET, "predicted_score", "probabilities")
 
 

@@ -44,16 +44,20 @@ class Trial:
 
 @dataclass(frozen=True)
 class ReviewMatrix:
-    """The model's rows of all splits, encoded by an encoder that was fitted on the train rows."""
+    """The model's rows of all splits, with an encoder that was fitted on the train rows."""
 
     rows: DataFrame
     encoder: Encoder
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet) -> ReviewMatrix:
-        """Fit the encoder and apply it."""
-        encoder = Encoder.fit(rows.filter(IS_TRAIN), features)
-        return cls(encoder.encode(rows), encoder)
+        """Fit the encoder."""
+        return cls(rows, Encoder.fit(rows.filter(IS_TRAIN), features))
+
+    @cached_property
+    def encoded(self) -> DataFrame:
+        """The rows with their slots."""
+        return self.encoder.encode(self.rows)
 
     @cached_property
     def examples(self) -> Examples:
@@ -62,7 +66,7 @@ class ReviewMatrix:
 
     def measure(self, model: Model, split: str) -> dict[str, float]:
         """Accuracy, macro F1 and weighted F1 on one split; 0 if it is empty."""
-        predictions = predict_scores(model, self.rows.filter(F.col("split") == split))
+        predictions = predict_scores(model, self.encoded.filter(F.col("split") == split))
         report = SCORE_METRICS.class_report(predictions, ["split"]).select(*OVERALL_METRICS).first()
         return report.asDict() if report else dict.fromkeys(OVERALL_METRICS, 0.0)
 

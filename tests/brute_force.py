@@ -14,7 +14,7 @@ import numpy as np
 from ordermill.operators.validation import Field, Text
 from tests.support import Record
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 def dense(rows: Sequence[Record], width: int) -> np.ndarray:

@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ordermill.ml import encoder as encoding
@@ -41,12 +42,12 @@ def encoder(rows):
 
 @pytest.fixture(scope="module")
 def regressor(rows, encoder):
-    return grow_forests(Examples.unweighted(encoder.encode(rows), encoder, F.col("amount"), "id"), [3, 5], 7)[1]
+    return grow_forests(Examples.unweighted(rows, encoder, F.col("amount"), "id"), [3, 5], 7)[1]
 
 
 @pytest.fixture(scope="module")
 def classifier(rows, encoder):
-    return grow_forests(Examples.balanced(encoder.encode(rows), encoder, "stars", "id"), [6], 7)[0]
+    return grow_forests(Examples.balanced(rows, encoder, "stars", "id"), [6], 7)[0]
 
 
 def outputs_of_coalitions(spark, model, encoded_rows):
@@ -111,7 +112,7 @@ def test_top_features_go_by_size_then_slot(spark, encoder):
 
 
 def test_a_forest_is_the_same_after_shuffling_its_rows_and_after_reloading(rows, encoder, regressor, folder):
-    shuffled = encoder.encode(rows.repartition(5).sortWithinPartitions("x"))
+    shuffled = rows.repartition(5).sortWithinPartitions("x")
     smaller, again = grow_forests(Examples.unweighted(shuffled, encoder, F.col("amount"), "id"), [3, 5], 7)
     again.save(folder)
     first, second = (
@@ -123,15 +124,21 @@ def test_a_forest_is_the_same_after_shuffling_its_rows_and_after_reloading(rows,
 
 
 def test_models_of_a_single_class(rows, encoder):
-    examples = Examples.balanced(encoder.encode(rows.filter("stars = 3")), encoder, "stars", "id")
+    examples = Examples.balanced(rows.filter("stars = 3"), encoder, "stars", "id")
     for model in (fit_logistic(examples), *grow_forests(examples, [2], 3)):
         row = model.explain(model.predict(encoder.encode(rows))).first()
         assert (model.classes, row[OUTPUTS], row[IMPACTS]) == ((3,), [1.0], [0.0] * ENTRIES)
 
 
+def test_a_two_class_forest_predicts_in_a_session_that_has_observed_metrics(rows, encoder):
+    rows.observe(Observation(), F.count("*")).count()
+    (forest,) = grow_forests(Examples.balanced(rows.filter("stars < 5"), encoder, "stars", "id"), [2], 3)
+    assert sum(forest.predict(encoder.encode(rows)).first()[OUTPUTS]) == pytest.approx(1)
+
+
 def test_fitting_without_rows_fails_clearly(rows, encoder):
     nothing = encoder.encode(rows.limit(0))
     with pytest.raises(ValueError, match="no train rows"):
         fit_ridges(nothing, encoder, {"amount": F.col("amount")})
     with pytest.raises(ValueError, match="no train rows"):
-        Examples.balanced(nothing, encoder, "stars", "id")
+        Examples.balanced(rows.limit(0), encoder, "stars", "id")

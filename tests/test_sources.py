@@ -17,7 +17,7 @@ from tests.support import keyed, money, records, table_of
 
 # Made up for the tests, with flaws on purpose.
 CSV_FILES = {
-    "category_translation.csv": '﻿"product_category_name",product_category_name_english\r\nmóveis,furniture\r\n',
+    "category_translation.csv": '\ufeff"product_category_name",product_category_name_english\r\nmóveis,furniture\r\n',
     "order_reviews.csv": 'order_id,extra,review_id,review_comment_message\no1,x,007," a ""b"" \\\n\U0001f381,"\no1,x,8,\n',
     "payments_2024.csv": "order_id,payment_sequential,payment_value\no1,1,9.90\no2,1,1.00,surplus\no3,one,2.00\no4\n",
     "products.csv": "",

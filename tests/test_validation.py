@@ -35,7 +35,7 @@ VALUES = (
 )
 GOOD = '{"count":1,"state":"SP"}'
 BODIES = (
-    *(None, "", " ", "null", "7", '"text"', "{}", "{", f"[{GOOD}]", f" \r\n{GOOD}\t", f"﻿{GOOD}", GOOD * 2),
+    *(None, "", " ", "null", "7", '"text"', "{}", "{", f"[{GOOD}]", f" \r\n{GOOD}\t", f"\ufeff{GOOD}", GOOD * 2),
     *(GOOD + tail for tail in (",", " x", "]", "}", "]}", "}]", f",{GOOD}", ',"broken":null', "],[{}", "//")),
     *("{'count':1}", "{count:1}", '{"count":NaN}', '{"count":01}', '{"count":1,}', '{"x":"\\q"}', '{"x":"\t"}'),
     *('{"\\u0063ount":1,"state":"SP"}', '{"Count":1,"state":"SP"}', '{"request":' + GOOD + "}"),
