@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.literals import double_sql
-from ordermill.ml import shapley
+from ordermill.ml import tree_explainer
 from ordermill.ml.encoder import SLOTS, VALUES, Encoder
 from ordermill.ml.model import IMPACTS, MODEL_DOCUMENT, OUTPUTS, Examples
 from ordermill.operators.reshape import union_all
@@ -34,7 +34,7 @@ MIN_ROWS_PER_LEAF = 20
 TREES_PER_INSTALMENT = 50
 
 # The explainer's code travels with the tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(shapley)
+cloudpickle.register_pickle_by_value(tree_explainer)
 
 Instalment = RandomForestClassificationModel | RandomForestRegressionModel
 
@@ -80,19 +80,11 @@ class Forest:
 
     def explain(self, encoded: DataFrame, output_index: str = "0") -> DataFrame:
         """Add ``impacts``: each entry's exact Shapley value for the given output."""
-        # The tasks receive at most n_trees * 2 ** (max_depth + 1) nodes, whatever the size of the data.
-        explainer = self._explainer(encoded.sparkSession)
-        width = self.encoder.width
-
-        @F.pandas_udf("array<double>")
-        def shapley_values(slots: pd.Series, values: pd.Series, outputs: pd.Series) -> pd.Series:
-            places = np.stack(slots)
-            rows = np.zeros((len(places), width))
-            np.put_along_axis(rows, places, np.stack(values), axis=1)
-            impacts = explainer.explain(rows, outputs.to_numpy())
-            return pd.Series(list(np.take_along_axis(impacts, places, axis=1)))
+        return self._with_impacts(encoded, output_index, self._explainer(encoded.sparkSession).shapley_values)
 
-        return over_all_cores(encoded).withColumn(IMPACTS, shapley_values(SLOTS, VALUES, F.expr(output_index)))
+    def occlude(self, encoded: DataFrame, output_index: str = "0") -> DataFrame:
+        """Add ``impacts``: by how much the given output falls when each entry alone is set to 0."""
+        return self._with_impacts(encoded, output_index, self._explainer(encoded.sparkSession).occlusion_impacts)
 
     def importances(self) -> np.ndarray:
         """Each slot's share of the mean decrease in impurity; all 0 if no tree splits."""
@@ -117,7 +109,22 @@ class Forest:
         loads = (partial(kind.load, _part(folder, index).path) for index in range(saved["instalments"]))
         return cls(encoder, tuple(concurrently(folder.spark, *loads)), tuple(saved["classes"]), folder)
 
-    def _explainer(self, spark: SparkSession) -> shapley.TreeExplainer:
+    def _with_impacts(self, encoded: DataFrame, output_index: str, measure: Callable[..., np.ndarray]) -> DataFrame:
+        """Tasks receive ``measure`` with at most n_trees * 2 ** (max_depth + 1) nodes, however large the data is."""
+        width = self.encoder.width
+
+        @F.pandas_udf("array<double>")
+        def impacts(slots: pd.Series, values: pd.Series, outputs: pd.Series) -> pd.Series:
+            places = np.stack(slots)
+            rows = np.zeros((len(places), width))
+            np.put_along_axis(rows, places, np.stack(values), axis=1)
+            return pd.Series(list(np.take_along_axis(measure(rows, outputs.to_numpy()), places, axis=1)))
+
+        # These rows are small but costly, and Spark would size their partitions by bytes alone.
+        spread = encoded.repartition(shuffle_width(encoded.sparkSession))
+        return spread.withColumn(IMPACTS, impacts(SLOTS, VALUES, F.expr(output_index)))
+
+    def _explainer(self, spark: SparkSession) -> tree_explainer.TreeExplainer:
         """Read the nodes from the saved model, the only form in which Spark ML shows them to Python."""
         folder = self.saved_in
         if folder is None:
@@ -142,7 +149,7 @@ class Forest:
         def matrix(name: str) -> np.ndarray:
             return ordered[name].combine_chunks().flatten().to_numpy().reshape(len(ordered), -1)
 
-        return shapley.TreeExplainer(
+        return tree_explainer.TreeExplainer(
             roots=np.flatnonzero(ordered["id"].to_numpy() == 0),
             features=ordered["feature"].to_numpy(),
             thresholds=ordered["threshold"].to_numpy(),
@@ -172,10 +179,5 @@ def grow_forests(examples: Examples, tree_counts: Sequence[int], max_depth: int)
     return [Forest(examples.encoder, tuple(grown[: ends.index(count) + 1]), examples.classes) for count in tree_counts]
 
 
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread rows that are small but costly to score; Spark would size their partitions by bytes alone."""
-    return rows.repartition(shuffle_width(rows.sparkSession))
-
-
 def _part(folder: Folder, index: int) -> Folder:
     return folder / f"trees-{index}"

@@ -8,10 +8,9 @@ data again every time.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
-from typing import Any
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -71,31 +70,31 @@ class CrossProducts:
 
 
 def cross_products(
-    encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column], period: Column
-) -> dict[Any, CrossProducts]:
-    """The cross products of each period, in one pass over only the slots that each row sets."""
+    encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column], period: Sequence[str] = ()
+) -> dict[tuple, CrossProducts]:
+    """The cross products per value of the ``period`` columns, in one pass over only the slots that each row sets."""
     extra = range(encoder.width, encoder.width + 1 + len(targets))
     extended = encoded.select(
-        period.alias("period"),
+        *period,
         F.expr(f"concat({SLOTS}, {integers_sql(extra)}) AS slots"),
         F.concat(VALUES, F.array(F.lit(1.0), *targets.values())).alias("values"),
     )
     entries = combinations_with_replacement(range(len(encoder.columns) + len(extra)), 2)
-    triangle = ", ".join(f"struct({first} AS i, {second} AS j)" for first, second in entries)
+    first, second = map(integers_sql, zip(*entries))
     products = (
-        extended.selectExpr("*", f"inline(array({triangle}))")
-        .groupBy("period", F.expr("slots[i]"), F.expr("slots[j]"))
+        extended.selectExpr("*", f"inline(arrays_zip({first}, {second})) AS (i, j)")
+        .groupBy(*period, F.expr("slots[i]"), F.expr("slots[j]"))
         .agg(F.expr("sum(values[i] * values[j])"))
     )
     sums = defaultdict(list)
-    for key, *entry in collect_bounded(products, MAX_SUMS, "cross products"):
-        sums[key].append(entry)
+    for *key, row, column, total in collect_bounded(products, MAX_SUMS, "cross products"):
+        sums[tuple(key)].append((row, column, total))
     return {key: CrossProducts(encoder, tuple(targets), np.array(found)) for key, found in sums.items()}
 
 
 def fit_ridges(encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column]) -> dict[str, LinearModel]:
     """One ridge regression per named target, all from a single pass over the encoded train rows."""
-    found = cross_products(encoded, encoder, targets, F.lit(True))
+    found = cross_products(encoded, encoder, targets)
     if not found:
         raise ValueError("there are no train rows to fit a model on")
-    return {name: found[True].ridge(name) for name in targets}
+    return {name: found[()].ridge(name) for name in targets}

@@ -1,4 +1,4 @@
-"""Exact Shapley values of a tree ensemble against an all-zero background, for one batch of rows.
+"""Shapley values and occlusion impacts of a tree ensemble against an all-zero row, for one batch of rows.
 
 A coalition's row takes the real value in its own slots and 0 elsewhere. Walking
 down a tree, it only matters whether a slot is in the coalition where the real
@@ -6,15 +6,28 @@ value and 0 part ways. A leaf reached with ``p`` slots required present and ``a`
 required absent credits each present slot with (p-1)! a! / (p+a)! of its value
 and debits each absent slot p! (a-1)! / (p+a)! of it (Lundberg et al. 2020,
 "From local explanations to global understanding with explainable AI for trees").
+Occlusion is the same walk with at most one slot absent.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import comb
+from typing import NamedTuple
 
 import numpy as np
 
 WALKS_AT_ONCE = 8192
+IMPACT_PLACES = 13
+
+
+class Arrivals(NamedTuple):
+    """The leaves that rows reach, with the bits of the slots that had to be present and absent on the way."""
+
+    row: np.ndarray
+    leaf: np.ndarray
+    present: np.ndarray
+    absent: np.ndarray
 
 
 class TreeExplainer:
@@ -45,50 +58,52 @@ class TreeExplainer:
         sizes = range(len(levels) + 1)
         self.shares = np.array([[1 / (own * comb(own + rest, own)) if own else 0.0 for rest in sizes] for own in sizes])
 
-    def explain(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
-        """The Shapley value of every slot of every dense row, for the row's own output."""
-        step = max(1, WALKS_AT_ONCE // len(self.roots))
+    def shapley_values(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """The exact Shapley value of every slot of every dense row, for the row's own output."""
+
+        def shares(present: np.ndarray, absent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return self.shares[present, absent], self.shares[absent, present]
+
+        return self._impacts(rows, outputs, self.tested.shape[1], shares)
+
+    def occlusion_impacts(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """By how much each dense row's own output falls when one slot alone is set to 0."""
+        return self._impacts(rows, outputs, 1, lambda _, absent: (absent == 0, absent == 1))
+
+    def _impacts(self, rows: np.ndarray, outputs: np.ndarray, max_absent: int, shares: Callable) -> np.ndarray:
+        """Credit present and debit absent slots with the ``shares`` of each leaf that their numbers give them."""
         impacts = np.zeros(rows.shape)
+        step = max(1, WALKS_AT_ONCE // len(self.roots))
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
-            impacts[part] = self._credit(rows[part].shape, outputs[part], *self._walk(rows[part]))
-        return impacts
+            row, leaf, present, absent = self._walk(rows[part], max_absent)
+            value = self.values[leaf, outputs[part][row]]
+            credit, debit = shares(np.bitwise_count(present), np.bitwise_count(absent))
+            totals = impacts[part].reshape(-1)
+            for members, amount in ((present, value * credit), (absent, -value * debit)):
+                for level in range(self.tested.shape[1]):
+                    chosen = np.flatnonzero(members & (1 << level))
+                    cells = row[chosen] * rows.shape[1] + self.tested[leaf[chosen], level]
+                    totals += np.bincount(cells, amount[chosen], len(totals))
+        # Credits and debits that cancel leave noise, which would break ties between equal impacts.
+        return impacts.round(IMPACT_PLACES)
 
-    def _walk(self, rows: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each leaf that some coalition of a row reaches, with the bits of the present and the absent slots."""
+    def _walk(self, rows: np.ndarray, max_absent: int) -> Arrivals:
+        """Send all rows down all trees, level by level, forking wherever a slot is not yet present or absent."""
         row = np.repeat(np.arange(len(rows), dtype=np.int32), len(self.roots))
         node = np.tile(self.roots, len(rows))
         present = absent = np.zeros(len(row), dtype=np.int32)
         arrived = []
         while node.size:
             at_leaf = self.features[node] < 0
-            arrived.append([part[at_leaf] for part in (row, node, present, absent)])
-            row, node, present, absent = (part[~at_leaf] for part in (row, node, present, absent))
+            if at_leaf.any():
+                arrived.append([part[at_leaf] for part in (row, node, present, absent)])
+                row, node, present, absent = (part[~at_leaf] for part in (row, node, present, absent))
             own = self.children[node, (rows[row, self.features[node]] > self.thresholds[node]).view(np.int8)]
             zero, bit = self.zero_child[node], self.bits[node]
-            forks = (own != zero) & ((present | absent) & bit == 0)
+            forks = (own != zero) & ((present | absent) & bit == 0) & (np.bitwise_count(absent) < max_absent)
             row = np.concatenate([row, row[forks]])
             node = np.concatenate([np.where(absent & bit, zero, own), zero[forks]])
             present = np.concatenate([present | bit * forks, present[forks]])
             absent = np.concatenate([absent, (absent | bit)[forks]])
-        return tuple(np.concatenate(part) for part in zip(*arrived))
-
-    def _credit(
-        self,
-        shape: tuple[int, int],
-        outputs: np.ndarray,
-        row: np.ndarray,
-        leaf: np.ndarray,
-        present: np.ndarray,
-        absent: np.ndarray,
-    ) -> np.ndarray:
-        value = self.values[leaf, outputs[row]]
-        n_present, n_absent = np.bitwise_count(present), np.bitwise_count(absent)
-        gain, loss = value * self.shares[n_present, n_absent], -value * self.shares[n_absent, n_present]
-        impacts = np.zeros(shape[0] * shape[1])
-        for level in range(self.tested.shape[1]):
-            for members, amount in ((present, gain), (absent, loss)):
-                chosen = np.flatnonzero(members & (1 << level))
-                cells = row[chosen] * shape[1] + self.tested[leaf[chosen], level]
-                impacts += np.bincount(cells, amount[chosen], len(impacts))
-        return impacts.reshape(shape)
+        return Arrivals(*map(np.concatenate, zip(*arrived)))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import double_sql
+
 MISSING = "__missing__"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
@@ -17,6 +19,16 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 # The look-behind keeps the search linear in texts with long runs of inner white space.
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 
+# How one sent field is read; null if it is unreadable. A variant cannot hold an object with a repeated key
+# and then keeps an earlier value of the field, so its type only counts if it agrees with the field's text.
+_JSON_TYPE = "if(try_cast(field.variant AS string) = field.text, schema_of_variant(field.variant), null)"
+_READ_NUMBER = f"""CASE
+    WHEN field.text RLIKE r'{_JSON_NUMBER}' THEN double(field.text)
+    WHEN {_JSON_TYPE} = 'BOOLEAN' THEN if(field.text = 'true', 1D, 0D)
+END"""
+_STRIPPED = f"coalesce(nullif(regexp_replace(field.text, r'{_OUTER_WHITE_SPACE}', ''), ''), '{MISSING}')"
+_READ_TEXT = f"if({_JSON_TYPE} = 'STRING', struct(field.text AS as_sent, {_STRIPPED} AS cleaned), null)"
+
 
 @dataclass(frozen=True)
 class Number:
@@ -28,16 +40,9 @@ class Number:
     whole: bool = False
     required: bool = True
 
-    def read(self, text: str, kind: str) -> str:
-        """SQL for the value, from its text and its JSON type; null if it is unreadable."""
-        return (
-            f"CASE WHEN {text} RLIKE r'{_JSON_NUMBER}' THEN cast({text} AS double)"
-            f" WHEN {kind} = 'BOOLEAN' THEN if({text} = 'true', 1D, 0D) END"
-        )
-
     def accept(self, value: str) -> str:
         """SQL for the value in its final type if it obeys the rule, else null."""
-        within = f"{value} BETWEEN {float(self.low)!r}D AND {float(self.high)!r}D"
+        within = f"{value} BETWEEN {double_sql(self.low)} AND {double_sql(self.high)}"
         if self.whole:
             return f"if({within} AND {value} = rint({value}), try_cast({value} AS int), null)"
         return f"if({within}, {value}, null)"
@@ -52,14 +57,10 @@ class Text:
     cleaned: bool = True
     required: bool = True
 
-    def read(self, text: str, kind: str) -> str:
-        """SQL for the value, from its text and its JSON type; null if it is unreadable."""
-        stripped = f"coalesce(nullif(regexp_replace({text}, r'{_OUTER_WHITE_SPACE}', ''), ''), '{MISSING}')"
-        return f"if({kind} = 'STRING', {stripped if self.cleaned else text}, null)"
-
     def accept(self, value: str) -> str:
         """SQL for the value if it obeys the rule, else null."""
-        return f"if(length({value}) <= {self.max_length}, {value}, null)"
+        text = f"{value}.cleaned" if self.cleaned else f"{value}.as_sent"
+        return f"if(length({text}) <= {self.max_length}, {text}, null)"
 
 
 Field = Number | Text
@@ -76,9 +77,21 @@ def check_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     kept = requests.columns
     parsed = _evaluate_once(requests, kept, _parse(fields))
     well_formed = f"coalesce(body RLIKE r'{_OPENS_OBJECT}' AND texts.broken IS NULL AND size(typed) = 1, false)"
-    read = [field.read(f"texts.request.{field.name}", _json_type(field)) + f" AS {field.name}" for field in fields]
-    values = parsed.selectExpr(*kept, f"{well_formed} AS well_formed", "texts.request AS sent", *read)
-    accepted = values.withColumns({f.name: F.expr(f"if(well_formed, {f.accept(f.name)}, null)") for f in fields})
+    numbers = [field for field in fields if isinstance(field, Number)]
+    strings = [field for field in fields if isinstance(field, Text)]
+    read = parsed.selectExpr(
+        *kept,
+        f"{well_formed} AS well_formed",
+        "texts.request AS sent",
+        f"{_read_all(numbers, _READ_NUMBER)} AS numbers",
+        f"{_read_all(strings, _READ_TEXT)} AS strings",
+    )
+    values = (
+        f"if(well_formed, {field.accept(f'{array}[{index}]')}, null) AS {field.name}"
+        for array, members in (("numbers", numbers), ("strings", strings))
+        for index, field in enumerate(members)
+    )
+    accepted = read.selectExpr("*", *values)
     faults = ", ".join(
         f"if({field.name} IS NULL AND ({field.required} OR sent.{field.name} IS NOT NULL), '{field.name}', null)"
         for field in sorted(fields, key=lambda field: field.name)
@@ -103,14 +116,10 @@ def _parse(fields: Sequence[Field]) -> list[Column]:
     ]
 
 
-def _json_type(field: Field) -> str:
-    """SQL for the JSON type of a field.
-
-    A variant cannot hold an object with a repeated key, and then keeps an earlier
-    value of the field. Comparing it with the field's text exposes that.
-    """
-    variant = f"get(typed, 0).{field.name}"
-    return f"if(try_cast({variant} AS string) = texts.request.{field.name}, schema_of_variant({variant}), null)"
+def _read_all(fields: Sequence[Field], read_one: str) -> str:
+    """SQL that reads the fields into an array. One loop instead of an expression per field keeps the code small."""
+    sent = (f"struct(texts.request.{field.name} AS text, get(typed, 0).{field.name} AS variant)" for field in fields)
+    return f"transform(array({', '.join(sent)}), field -> {read_one})" if fields else "array()"
 
 
 def _evaluate_once(rows: DataFrame, kept: Sequence[str], columns: Sequence[Column]) -> DataFrame:

@@ -75,7 +75,8 @@ def monthly_retraining(rows: DataFrame, features: FeatureSet) -> DataFrame:
     encoded = encoder.encode(dated)
     # Every refit uses all months before the first one measured, so those form a single period.
     month = F.when(F.col("purchase_ym") >= first_month, F.col("purchase_ym")).otherwise("")
-    periods = cross_products(encoded, encoder, {TARGET: treatment.target()}, F.struct(month, F.expr(IS_TRAIN)))
+    by_period = encoded.withColumns({"month": month, "in_train": F.expr(IS_TRAIN)})
+    periods = cross_products(by_period, encoder, {TARGET: treatment.target()}, ["month", "in_train"])
 
     def fit(keys: list[tuple[str, bool]]) -> tuple[int, list[float] | None, float | None]:
         if not keys:

@@ -22,9 +22,8 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Jobs repeat the same passes, and the JVM compiles no method above 8000 bytes.
+    # Jobs repeat the same passes, so generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

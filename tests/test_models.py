@@ -99,9 +99,10 @@ def test_occlusion_names_the_columns_that_move_the_probability_most(spark, rows,
     for (key, rank), row in found.items():
         best = int(np.argmax(worth[key, everything]))
         impacts = [worth[key, everything][best] - worth[key, everything - {entry}][best] for entry in range(ENTRIES)]
-        entry = sorted(range(ENTRIES), key=lambda entry: -abs(impacts[entry]))[rank - 1]
+        entry = sorted(range(ENTRIES), key=lambda entry: -round(abs(impacts[entry]), 12))[rank - 1]
         assert (row["feature"], row["predicted"]) == (FEATURES.columns[entry], (1, 3, 5)[best])
-        assert row["impact"] == impacts[entry] == row["probability"] - row["occluded_probability"]
+        assert row["impact"] == pytest.approx(impacts[entry], abs=1e-12)
+        assert row["probability"] - row["occluded_probability"] == pytest.approx(impacts[entry], abs=1e-12)
 
 
 def test_top_features_go_by_size_then_slot(spark, encoder):
