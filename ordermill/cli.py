@@ -92,7 +92,7 @@ def _train(options: Namespace, workspace: Folder) -> Folder:
 
 
 def _evaluate(options: Namespace, workspace: Folder) -> DataFrame:
-    """Judge a saved run on held-out rows, and store the error analysis with it."""
+    """Measure a saved run on held-out rows, and store the error analysis with it."""
     return MODELS[options.model].evaluate(_market(options, workspace), workspace, options.run).read_table("metrics")
 
 

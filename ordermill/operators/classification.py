@@ -1,4 +1,4 @@
-"""Judging class predictions. Rows are reduced to a few counts per group before anything else."""
+"""Measuring class predictions. Rows are reduced to a few counts per group before anything else."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Judging numeric forecasts.
+"""Measuring numeric forecasts.
 
 All functions take rows with the columns ``actual``, ``predicted`` and
 ``residual`` (actual minus predicted). A residual of decimal type with two places

@@ -27,7 +27,7 @@ TICK = "_tick"
 BEFORE_ALL_TICKS = -(10**15)
 
 MAX_BLOCKS = 4096
-_SKETCH_ACCURACY_PER_BLOCK = 8
+PROBES_PER_BLOCK = 100
 
 
 def with_time_blocks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -38,10 +38,7 @@ def with_time_blocks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     times over. Its rows never see each other, so they are salted that many ways by
     their ``identity``. The estimates decide only the balance, never a result.
     """
-    blocks = min(2 * shuffle_width(rows.sparkSession), MAX_BLOCKS)
-    shares = doubles_sql(index / blocks for index in range(1, blocks))
-    (ticks,) = rows.selectExpr(f"percentile_approx({TICK}, {shares}, {_SKETCH_ACCURACY_PER_BLOCK * blocks})").first()
-    cuts = Counter(ticks or [0])
+    cuts = Counter(_estimate_cuts(rows.select(TICK)))
     starts = sorted({-inf, *cuts, *(tick + 1 for tick in cuts)})
     salts = integers_sql(max(cuts[start], 1) for start in starts)
     placed = Bucketizer(splits=[*starts, inf], inputCol=TICK, outputCol=BLOCK).transform(rows)
@@ -87,5 +84,13 @@ class Running:
         ]
 
 
+def _estimate_cuts(ticks: DataFrame) -> list[int]:
+    """Like Spark's own range partitioning, this looks at a bounded number of probes, however many tasks there are."""
+    blocks = min(2 * shuffle_width(ticks.sparkSession), MAX_BLOCKS)
+    probes = ticks.sample(min(1.0, blocks * PROBES_PER_BLOCK / max(ticks.count(), 1)), seed=0)
+    shares = doubles_sql(index / blocks for index in range(1, blocks))
+    return probes.selectExpr(f"percentile_approx({TICK}, {shares}, {8 * blocks})").first()[0] or [0]
+
+
 def _before(partition: Sequence[str], order: str) -> str:
     return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -48,7 +48,7 @@ def ingest_csv_folder(source: Folder, output: Folder, aliases: Mapping[str, str]
     order is free and absent ones become null. Unknown and unreadable files are
     skipped with a warning, malformed records go to ``quarantine/``, and
     ``report.json`` lists both. Records may span lines, so each file is read by
-    one task: export large tables as folders of many files.
+    one task: export large tables as folders of many files with the same header.
     """
     if not source.exists():
         raise FileNotFoundError(f"CSV folder {source.path} does not exist")

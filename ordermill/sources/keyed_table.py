@@ -22,6 +22,7 @@ class KeyedTable:
 
     After ``compact_after`` upserts a new full copy is published, which keeps
     reads short. Versions older than the last full copy are never read again.
+    A table has one writer at a time.
     """
 
     folder: Folder

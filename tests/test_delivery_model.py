@@ -124,18 +124,45 @@ def test_treatments_are_compared_on_uncapped_days(spark, odd_dir, odd_orders):
     assert_same_rows(records(queries.delivery_run_comparison(spark, odd_dir)), expected)
 
 
+def candidate_columns(export):
+    numbers = sorted(stated(export, "delivery_numbers"), key=lambda row: row["order_id"])
+    return {name: [row["x"] or 0.0 for row in numbers if row["feature"] == name] for name in NUMERIC_CANDIDATES}
+
+
+def factors_of(columns, centered=False):
+    return dict(zip(columns, inflation_factors(np.column_stack(list(columns.values())), centered)))
+
+
+def eliminated(columns):
+    """The dropped columns in order with their last factor, and the factors of the kept ones."""
+    dropped = {}
+    while max((factors := factors_of({k: v for k, v in columns.items() if k not in dropped})).values()) >= 10:
+        dropped[max(factors, key=factors.get)] = max(factors.values())
+    return dropped, factors
+
+
+def test_inflation_factors_and_their_elimination(spark, odd_dir):
+    columns = candidate_columns(odd_dir)
+    centered = factors_of(columns, centered=True)
+    assert_same_rows(
+        records(queries.delivery_variance_inflation(spark, odd_dir)),
+        [dict(feature=k, vif=v, vif_centered=centered[k], is_high=v >= 10) for k, v in factors_of(columns).items()],
+    )
+    dropped, kept = eliminated(columns)
+    assert_same_rows(
+        records(queries.delivery_vif_elimination(spark, odd_dir)),
+        [dict(feature=k, status="dropped", drop_round=i + 1, last_vif=dropped[k]) for i, k in enumerate(dropped)]
+        + [dict(feature=k, status="kept", drop_round=None, last_vif=v) for k, v in kept.items()],
+    )
+
+
 def test_selection_drops_collinear_then_weak_features(spark, data_dir):
-    numbers = sorted(stated(data_dir, "delivery_numbers"), key=lambda row: row["order_id"])
-    columns = {name: [row["x"] or 0.0 for row in numbers if row["feature"] == name] for name in NUMERIC_CANDIDATES}
+    candidates = candidate_columns(data_dir)
     strength = {row["feature"]: abs(row["target_corr"]) for row in stated(data_dir, "delivery_target_correlations")}
     found = keyed(queries.delivery_feature_preparation(spark, data_dir), "feature")
-    factors = inflation_factors(np.column_stack(list(columns.values())))
-    assert [found[name]["vif"] for name in columns] == pytest.approx(factors)
-    while max(factors) >= 10:
-        dropped = list(columns)[np.argmax(factors)]
-        assert found[dropped]["outcome"] == "collinear"
-        del columns[dropped]
-        factors = inflation_factors(np.column_stack(list(columns.values())))
+    assert {name: row["vif"] for name, row in found.items()} == pytest.approx(factors_of(candidates))
+    dropped, columns = eliminated(candidates)
+    assert {name for name, row in found.items() if row["outcome"] == "collinear"} == dropped.keys()
     selected = sorted((name for name in columns if strength[name] >= 0.005), key=strength.get, reverse=True)
     assert {name: row["selection_rank"] for name, row in found.items() if row["outcome"] == "selected"} == {
         name: rank for rank, name in enumerate(selected, start=1)
@@ -144,6 +171,37 @@ def test_selection_drops_collinear_then_weak_features(spark, data_dir):
     assert {row["target_log_transform"] for row in found.values()} == {diagnosis["recommend_log"]}
 
 
+def test_feature_weights_name_every_slot(spark, odd_dir, odd_orders):
+    train_rows = of_split(odd_orders, "train")
+    features, names = encode(train_rows, train_rows, STANDARD_FEATURES.numeric, STANDARD_FEATURES.onehot)
+    found = sorted(queries.delivery_feature_weights(spark, odd_dir).collect())
+    assert [row.feature for row in found] == names
+    assert [row.ridge_coefficient for row in found] == pytest.approx(ridge(features, logged(days(train_rows)))[0])
+    assert sum(row.tree_importance for row in found) == pytest.approx(1)
+
+
+def test_every_forest_of_the_grid_beats_the_mean_on_held_out_rows(spark, data_dir, orders):
+    trials = sorted(queries.delivery_tree_search(spark, data_dir).collect(), key=lambda row: row.val_log_mae)
+    assert {(row.n_trees, row.max_depth) for row in trials} == {(100, 6), (150, 6)}
+    assert [row.best for row in trials] == [True, False]
+    train_mean = logged(days(of_split(orders, "train"))).mean()
+    assert trials[-1].val_log_mae < fmean(abs(logged(days(of_split(orders, "val"))) - train_mean))
+
+
+def test_training_and_evaluation_report_the_errors_of_the_exact_ridge(spark, odd_dir, odd_orders):
+    def error(rows):
+        return pytest.approx(fmean(abs(days(rows) - forecast(of_split(odd_orders, "train"), rows))))
+
+    trained = keyed(queries.delivery_model_training(spark, odd_dir), "model", "split")
+    winner = min(("trees", "ridge_log"), key=lambda name: trained[name, "val"]["mae"])
+    assert len(trained) == 6 and {name for (name, _), row in trained.items() if row["chosen"]} == {winner}
+    scopes, test_rows = keyed(queries.delivery_model_evaluation(spark, odd_dir), "scope"), of_split(odd_orders, "test")
+    assert trained["ridge_log", "test"]["mae"] == error(test_rows) == scopes["test"]["mae"]
+    assert scopes["inter_state"]["mae"] == error([row for row in test_rows if not row["intra_state"]])
+    assert scopes["up_to_30"]["mae"] == error([row for row in test_rows if row[TARGET] <= 30])
+    assert ("over_30" in scopes) == (sum(days(test_rows) > 30) > 10)
+
+
 def test_training_chooses_the_lower_validation_error_and_beats_the_mean(run, orders):
     metrics, train_rows, val_rows = run.record["metrics"], of_split(orders, "train"), of_split(orders, "val")
     chosen = metrics[run.record["chosen"]]
@@ -161,8 +219,8 @@ def test_evaluating_the_reloaded_run_repeats_its_figures(market, workspace, run)
         assert scopes[split] == pytest.approx({"scope": split, **figures})
     routes = [scopes["intra_state"], scopes["inter_state"]]
     assert fmean([row["mae"] for row in routes], [row["n"] for row in routes]) == pytest.approx(scopes["test"]["mae"])
-    sizes = {name: version.read_table(name).count() for name in ("residual_summary", "residual_histogram", "top_errors")}
-    assert sizes == {"residual_summary": 2, "residual_histogram": 30, "top_errors": 100}
+    sizes = {"residual_summary": 2, "residual_histogram": 30, "top_errors": 100}
+    assert {name: version.read_table(name).count() for name in sizes} == sizes
 
 
 def test_a_raw_capped_run_with_history_scores_open_orders_but_not_requests(spark, odd_dir, odd_orders, folder):
@@ -188,7 +246,9 @@ def test_open_orders_are_forecast_by_the_log_ridge(spark, odd_dir, odd_orders):
     rows = []
     for key, order in tables[-1].items():
         if order["order_status"] in ("approved", "invoiced", "processing", "shipped"):
-            row = {"total_weight_g": 0, "total_volume_cm3": 0} | {k: v for t in tables for k, v in t.get(key, {}).items()}
+            row = {"total_weight_g": 0, "total_volume_cm3": 0}
+            for table in tables:
+                row |= table.get(key, {})
             for mean, total in (("avg_item_price", "total_order_value"), ("average_weight_per_item", "total_weight_g")):
                 row[mean] = row["item_count"] and round(row[total] / row["item_count"] * (1 + 1e-12), 2)
             row["bulky_flag"] = int(row["total_volume_cm3"] >= threshold)
@@ -240,7 +300,8 @@ def test_estimated_duration_percentiles(spark, data_dir, orders):
 
 
 def test_estimated_cut_points(spark, odd_dir, odd_orders):
-    reviewed = [r for r in of_split(stated(odd_dir, "review_order_table"), "train") if r["total_order_value"] is not None]
+    review_train = of_split(stated(odd_dir, "review_order_table"), "train")
+    reviewed = [row for row in review_train if row["total_order_value"] is not None]
     values = {
         "total_order_value": [row["total_order_value"] for row in reviewed],
         "freight_ratio": [row["freight_ratio"] or 0 for row in reviewed],

@@ -1,11 +1,14 @@
 """The exploratory report as a whole."""
 
+import pandas as pd
 import pytest
 
 from ordermill import Marketplace
 from ordermill.plans.exploration.figures import InvalidReviewScores
+from ordermill.plans.exploration.queries import eda_report, raw_table_profile
 from ordermill.plans.exploration.report import publish_report
 from ordermill.sources import versions
+from ordermill.sources.schemas import SOURCE_TABLES
 from tests.support import keyed, market_of, stated
 
 SECTION_KEYS = {
@@ -24,8 +27,8 @@ def figures_of(report):
     return {key: row["metric_value"] for key, row in keyed(report, "section", "item", "metric").items()}
 
 
-def test_the_report_holds_every_number_of_every_section(spark, odd_dir, folder):
-    found = figures_of(publish_report(Marketplace(spark, odd_dir), folder))
+def test_the_report_holds_every_number_of_every_section(spark, odd_dir):
+    found = figures_of(eda_report(spark, odd_dir))
     expected = {
         (section, "|".join(str(row[name]) for name in key), metric): value
         for section, key in SECTION_KEYS.items()
@@ -39,6 +42,16 @@ def test_the_report_holds_every_number_of_every_section(spark, odd_dir, folder):
     assert profile["raw_table_profile", "order_reviews|review_comment_message", "missing_pct"] == 100
 
 
+def test_the_profile_counts_nulls_nans_and_empty_texts(spark, odd_dir):
+    found = keyed(raw_table_profile(spark, odd_dir), "table_name", "column_name")
+    for table, columns in SOURCE_TABLES.items():
+        frame = pd.read_parquet(f"{odd_dir}/{table}.parquet")
+        for column in columns:
+            row, missing = found.pop((table, column)), (frame[column].isna() | (frame[column] == "")).sum()
+            assert (row["row_count"], row["column_count"], row["missing_count"]) == (*frame.shape, missing)
+    assert not found
+
+
 def test_the_report_of_an_empty_export_keeps_its_fixed_rows(spark, folder):
     found = figures_of(publish_report(market_of(spark), folder))
     assert found["review_score_distribution", "low", "pct"] == 0

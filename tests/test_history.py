@@ -26,7 +26,8 @@ def events(spark):
         second = 40 if index % 3 == 0 else random.randrange(100)
         moment = None if index % 31 == 0 else datetime(2024, 1, 1) + timedelta(seconds=second)
         key = random.choice(["hot"] * 5 + ["a", "b", "c", f"rare{index}", None])
-        rows.append((f"{index:04d}", key, moment, random.randrange(1000) / 100, random.choice(["train", "val", "test"])))
+        split = random.choice(["train", "val", "test"])
+        rows.append((f"{index:04d}", key, moment, random.randrange(1000) / 100, split))
     return small_table(spark, rows, SCHEMA)
 
 

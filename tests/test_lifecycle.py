@@ -7,7 +7,7 @@ import pytest
 from ordermill import Folder, Marketplace
 from ordermill.cli import main
 from ordermill.ml.store import ModelStore, Run
-from ordermill.plans.lifecycle import run_stages
+from ordermill.plans.lifecycle import end_to_end_run, run_stages
 from ordermill.plans.models import DELIVERY, MODELS, REVIEW
 from ordermill.sources import versions
 from ordermill.streaming.drift import stored_monthly_drift
@@ -41,6 +41,13 @@ def test_each_stage_is_done_once_by_the_first_attempt_that_can(spark, tiny_dir,
         assert [row["run_id"] for row in own] == [None, run_id, run_id, run_id]
 
 
+def test_a_stop_after_training_leaves_the_rest_to_the_second_attempt(spark, odd_dir):
+    stages = keyed(end_to_end_run(spark, odd_dir), "target", "stage")
+    assert [row["attempt"] for row in stages.values()] == [1, 1, 2, 2] * 2
+    assert stages[REVIEW.target, "prepare"]["n_rows"] == len(stated(odd_dir, "review_order_table"))
+    assert stages[REVIEW.target, "promote"]["run_id"] != stages[DELIVERY.target, "promote"]["run_id"]
+
+
 def test_half_written_runs_and_runs_of_another_target_are_refused(workspace):
     half_written, complete = ModelStore(workspace, DELIVERY.target).runs.children()
     with pytest.raises(FileNotFoundError, match="incomplete: it lacks model, encoder"):
@@ -52,8 +59,8 @@ def test_half_written_runs_and_runs_of_another_target_are_refused(workspace):
 @pytest.mark.parametrize("model", MODELS.values(), ids=MODELS)
 def test_the_promoted_copy_predicts_like_its_source(spark, tiny_dir, workspace, folder, model):
     store, market = ModelStore(workspace, model.target), Marketplace(spark, tiny_dir)
-    source, copy = (keyed(model.score_orders(market, run, folder), "order_id") for run in (store.run(), store.promoted_run()))
-    assert source and source == copy
+    source = keyed(model.score_orders(market, store.run(), folder), "order_id")
+    assert source and source == keyed(model.score_orders(market, store.promoted_run(), folder), "order_id")
 
 
 def test_the_command_line_scores_requests_with_the_promoted_run(tiny_dir, workspace, capsys):

@@ -31,7 +31,8 @@ def rows(spark):
         x, y = random.normal(size=2).tolist()
         colour, shop = ("red", "blue", None)[index % 3], f"s{random.geometric(0.3)}"
         amount = np.sin(3 * x) * (y > 0) + 2 * (colour == "red") + (shop == "s1")
-        made.append((f"{index:03d}", x, y if index % 50 else None, 0.1, colour, shop, amount, (1, 3, 5)[int(amount) % 3]))
+        stars = (1, 3, 5)[int(amount) % 3]
+        made.append((f"{index:03d}", x, y if index % 50 else None, 0.1, colour, shop, amount, stars))
     return small_table(spark, made, SCHEMA)
 
 

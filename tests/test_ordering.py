@@ -66,8 +66,8 @@ def test_mean_ranks():
 
 
 def orders_at(spark, moments):
-    keys = Random(3).sample(range(10**6), len(moments))
-    return small_table(spark, [(f"é'{key}", moment) for key, moment in zip(keys, moments)], "id string, t timestamp_ntz")
+    keys = [f"é'{key}" for key in Random(3).sample(range(10**6), len(moments))]
+    return small_table(spark, zip(keys, moments), "id string, t timestamp_ntz")
 
 
 START = datetime(1969, 12, 30)

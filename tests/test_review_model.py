@@ -10,7 +10,7 @@ from ordermill import Folder, Marketplace
 from ordermill.ml.store import CONFIG, ModelStore
 from ordermill.operators.ranking import mean_ranks
 from ordermill.plans.review import queries, scoring
-from ordermill.plans.review.config import NUMERIC_CANDIDATES, STANDARD_FEATURES, TARGET, ReviewConfig
+from ordermill.plans.review.config import DROP_PRIORITY, NUMERIC_CANDIDATES, STANDARD_FEATURES, TARGET, ReviewConfig
 from ordermill.plans.review.evaluation import evaluate
 from ordermill.plans.review.preparation import prepare
 from ordermill.plans.review.requests import REQUEST_FIELDS
@@ -45,6 +45,11 @@ def by_split(data_dir):
     return {split: [row for row in rows if row["split"] == split] for split in ("train", "val", "test")}
 
 
+@pytest.fixture(scope="module")
+def odd_verdicts(spark, odd_dir):
+    return keyed(queries.review_redundant_features(spark, odd_dir), "feature")
+
+
 def scores(rows):
     return np.array([row[TARGET] for row in rows])
 
@@ -103,10 +108,29 @@ def test_preparation_ranks_the_kept_features_by_three_measures(prepared, by_spli
     assert ranks == pytest.approx(np.mean([mean_ranks(found) for found in (logistic, forest, informative)], axis=0))
 
 
-def test_contrasts_rank_the_coefficients_of_binary_models(prepared, by_split):
-    kept, truth = prepared.read_json(CONFIG)["numeric"], scores(by_split["train"])
-    standardised, _ = encode(by_split["train"], by_split["train"], kept, [])
-    found = keyed(prepared.read_table("class_drivers"), "contrast", "driver_rank")
+def test_only_features_with_a_highly_correlated_partner_are_dropped(odd_dir, odd_verdicts):
+    high = [{r["feature_a"], r["feature_b"]} for r in stated(odd_dir, "review_feature_correlations") if r["is_high"]]
+    dropped = {name: row["dropped_for"] for name, row in odd_verdicts.items() if not row["kept"]}
+    assert dropped and dropped.keys() <= set(DROP_PRIORITY) and all(set(pair) in high for pair in dropped.items())
+    assert all(pair & dropped.keys() for pair in high if pair & set(DROP_PRIORITY))
+
+
+def test_each_importance_is_the_same_alone_and_in_preparation(spark, odd_dir):
+    together = keyed(queries.review_feature_preparation(spark, odd_dir).filter("kept"), "feature")
+    forest = keyed(queries.review_forest_importance(spark, odd_dir), "feature")
+    logistic = keyed(queries.review_logistic_importance(spark, odd_dir), "feature")
+    assert together.keys() == forest.keys() == logistic.keys()
+    for name, row in together.items():
+        alone = (forest[name]["importance"], logistic[name]["mean_abs_coef"])
+        assert (row["forest_importance"], row["logistic_abs_coef"]) == pytest.approx(alone, abs=1e-5)
+    assert max(forest.values(), key=lambda row: row["importance"])["importance_rank"] == 1
+
+
+def test_contrasts_rank_the_coefficients_of_binary_models(spark, odd_dir, odd_verdicts):
+    train_rows = [row for row in stated(odd_dir, "review_feature_rows") if row["split"] == "train"]
+    kept, truth = [name for name, row in odd_verdicts.items() if row["kept"]], scores(train_rows)
+    standardised, _ = encode(train_rows, train_rows, kept, [])
+    found = keyed(queries.review_class_drivers(spark, odd_dir), "contrast", "driver_rank")
     assert len(found) == 15
     for name, used in {"1_vs_rest": truth > 0, "5_vs_rest": truth > 0, "3_vs_4": np.isin(truth, (3, 4))}.items():
         # A two-class multinomial model with twice the penalty holds half of the binary coefficients in each class.
@@ -131,6 +155,38 @@ def test_logistic_probabilities_are_close_to_the_exact_minimum(spark, request, e
     assert [found[row["order_id"]]["predicted_score"] for row in matrix] == (probabilities.argmax(axis=1) + 1).tolist()
 
 
+def test_every_forest_of_the_grid_beats_the_commonest_score_on_held_out_rows(spark, data_dir, by_split):
+    trials = sorted(queries.review_tree_search(spark, data_dir).collect(), key=lambda row: -row.val_macro_f1)
+    assert {(row.n_trees, row.max_depth) for row in trials} == {(150, 12), (200, 12)}
+    assert [row.best for row in trials] == [True, False]
+    assert trials[-1].val_macro_f1 > commonest_score_f1(by_split, "val")
+
+
+def test_training_and_evaluation_report_the_figures_of_the_candidates(spark, odd_dir):
+    predictions = records(queries.review_logistic_predictions(spark, odd_dir))
+    val, test = ([row for row in predictions if row["split"] == split] for split in ("val", "test"))
+    trained = keyed(queries.review_model_training(spark, odd_dir), "model")
+    expected = macro_f1(scores(val), [row["predicted_score"] for row in val])
+    assert trained["logistic"]["val_macro_f1"] == pytest.approx(expected)
+    best_forest = queries.review_tree_search(spark, odd_dir).filter("best").first()
+    assert trained["trees"]["val_macro_f1"] == pytest.approx(best_forest.val_macro_f1)
+    assert sorted((row["chosen"], row["test_macro_f1"] is None) for row in trained.values()) == [(0, 1), (1, 0)]
+    cells = Counter((row[TARGET], row["predicted_score"]) for row in test)
+    evaluated = queries.review_model_evaluation(spark, odd_dir).collect()
+    assert sorted((row[TARGET], row.predicted_as) for row in evaluated) == [
+        (score, [cells[score, guess] for guess in range(1, 6)]) for score in range(1, 6)
+    ]
+
+
+def test_occlusion_explains_every_valid_request_by_source_columns(spark, tiny_dir):
+    found = keyed(queries.review_occlusion_impacts(spark, tiny_dir), "request_id", "impact_rank")
+    assert found.keys() == {(key, rank) for key in valid_requests(spark, tiny_dir) for rank in (1, 2, 3)}
+    for (key, rank), row in found.items():
+        assert row["feature"] in STANDARD_FEATURES.columns
+        assert row["impact"] == pytest.approx(row["probability"] - row["occluded_probability"], abs=1e-12)
+        assert abs(row["impact"]) <= abs(found[key, max(rank - 1, 1)]["impact"])
+
+
 def test_training_chooses_on_validation_and_tests_only_the_winner(run, workspace, by_split):
     metrics, chosen = run.record["metrics"], run.record["chosen"]
     assert metrics.keys() == {"logistic", "trees"}
@@ -146,7 +202,8 @@ def test_evaluating_the_reloaded_run_repeats_its_test_figures(market, workspace,
     predictions, metrics = records(version.read_table("predictions")), keyed(version.read_table("metrics"), TARGET)
     tested = run.record["metrics"][run.record["chosen"]]["test"]
     assert {name: metrics[1][name] for name in tested} == pytest.approx(tested)
-    assert tested["macro_f1"] == pytest.approx(macro_f1(scores(predictions), [r["predicted_score"] for r in predictions]))
+    guesses = [row["predicted_score"] for row in predictions]
+    assert tested["macro_f1"] == pytest.approx(macro_f1(scores(predictions), guesses))
     assert tested["macro_f1"] > commonest_score_f1(by_split, "test") and metrics[1]["auc"] > 0.5
     assert {score: sum(row["predicted_as"]) for score, row in metrics.items()} == Counter(scores(by_split["test"]))
     assert all(version.read_table(name).count() for name in ("confusion_matrix", "segment_f1", "late_failure_modes"))
@@ -161,8 +218,12 @@ def test_missing_configurations_and_runs_fail_clearly(market, folder):
         evaluate(market, folder, "yesterday")
 
 
-def test_answers_are_probabilities_that_react_to_lateness(spark, market, run, data_dir):
-    answers = keyed(scoring.answer_requests(market.table("review_requests"), run), "request_id")
+@pytest.mark.parametrize("model", ["baseline", "chosen"])
+def test_answers_are_probabilities_that_react_to_lateness(spark, market, run, data_dir, model):
+    if model == "baseline":
+        answers = keyed(queries.review_request_scoring(spark, data_dir), "request_id")
+    else:
+        answers = keyed(scoring.answer_requests(market.table("review_requests"), run), "request_id")
     valid = valid_requests(spark, data_dir)
     one_star = {0: [], 1: []}
     for key, answer in answers.items():
@@ -178,11 +239,11 @@ def test_answers_are_probabilities_that_react_to_lateness(spark, market, run, da
     assert fmean(one_star[1]) > fmean(one_star[0])
 
 
-def test_unreviewed_orders_see_the_train_and_val_past(market, run, folder, data_dir):
-    found = keyed(scoring.score_unreviewed_orders(market, run, folder), "order_id")
-    orders = stated(data_dir, "eda_order_table")
+def test_unreviewed_orders_see_the_train_and_val_past(spark, odd_dir):
+    found = keyed(queries.unreviewed_order_scoring(spark, odd_dir), "order_id")
+    orders = stated(odd_dir, "eda_order_table")
     waiting = [row for row in orders if row["order_status"] == "delivered" and row["review_count"] is None]
-    pool = [row for row in stated(data_dir, "complete_review_rows") if row["split"] != "test"]
+    pool = [row for row in stated(odd_dir, "complete_review_rows") if row["split"] != "test"]
     assert found.keys() == {row["order_id"] for row in waiting}
     for order in waiting:
         peers = [row for row in pool if row["primary_seller_id"] == order["primary_seller_id"]]

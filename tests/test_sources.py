@@ -11,14 +11,17 @@ from ordermill.plans.orders.tables import base_table, publish_base_table
 from ordermill.sources import versions
 from ordermill.sources.csv_folder import ingest_csv_folder
 from ordermill.sources.keyed_table import KeyedTable
+from ordermill.sources.schemas import OPTIONAL_TABLES, SOURCE_TABLES
 from ordermill.sources.scratch import scratch_folder, stage
 from ordermill.sources.small_tables import collect_bounded, small_table
-from tests.support import keyed, money, records, table_of
+from tests.support import keyed, money, table_of
 
 # Made up for the tests, with flaws on purpose.
 CSV_FILES = {
     "category_translation.csv": '\ufeff"product_category_name",product_category_name_english\r\nmóveis,furniture\r\n',
-    "order_reviews.csv": 'order_id,extra,review_id,review_comment_message\no1,x,007," a ""b"" \\\n\U0001f381,"\no1,x,8,\n',
+    "order_reviews.csv": (
+        'order_id,extra,review_id,review_comment_message\no1,x,007," a ""b"" \\\n\U0001f381,"\no1,x,8,\n'
+    ),
     "payments_2024.csv": "order_id,payment_sequential,payment_value\no1,1,9.90\no2,1,1.00,surplus\no3,one,2.00\no4\n",
     "products.csv": "",
     "market_customers.csv.gz": "this is not gzip",
@@ -59,9 +62,9 @@ def test_missing_inputs_fail_clearly(spark, folder):
 
 def test_the_order_table_needs_no_parties_and_a_rerun_replaces_it(spark, folder):
     def publish(order_id):
-        tables = {name: table_of(spark, name, []) for name in ("order_items", "order_payments", "order_reviews")}
+        tables = {name: table_of(spark, name, []) for name in SOURCE_TABLES.keys() - OPTIONAL_TABLES}
         order = {"order_id": order_id, "order_purchase_timestamp": "2024-01-01 10:00:00"}
-        tables |= {"products": table_of(spark, "products", []), "market_orders": table_of(spark, "market_orders", [order])}
+        tables["market_orders"] = table_of(spark, "market_orders", [order])
         publish_base_table(Marketplace(spark, tables=tables), folder)
 
     publish("first")
@@ -109,7 +112,7 @@ def test_collecting_fails_rather_than_truncates(spark):
 def test_profiles_of_odd_values_and_of_an_empty_table(spark):
     odd = small_table(spark, [("", -0.0), (" ", 0.0), (None, float("nan")), ("é", None)], "text string, number double")
     tables = {"odd": odd, "empty": odd.limit(0)}
-    missing = {(row["table_name"], row["column_name"]): row["missing_pct"] for row in records(missing_value_profile(tables))}
+    missing = {(row.table_name, row.column_name): row.missing_pct for row in missing_value_profile(tables).collect()}
     assert missing == {("odd", "text"): 50, ("odd", "number"): 50, ("empty", "text"): None, ("empty", "number"): None}
     assert sorted(map(tuple, column_census(tables).collect())) == [
         ("empty", "number", 0, 0, 0, None),

@@ -13,6 +13,7 @@ from ordermill.plans.request_log import validate_log
 from ordermill.plans.review import queries as review
 from ordermill.plans.review.requests import REQUEST_FIELDS as REVIEW_FIELDS
 from ordermill.sources import versions
+from ordermill.sources.schemas import REQUEST_LOG, ddl
 from ordermill.sources.small_tables import small_table
 from tests.brute_force import check_request
 from tests.support import keyed, physical_plan, records
@@ -98,7 +99,7 @@ def test_logged_requests_count_once_and_name_their_faults(spark, data_dir, log,
 
 
 def test_the_quarantine_keeps_body_and_faults(spark, folder):
-    log = small_table(spark, [(1, None, GOOD), (2, None, "{")], "request_id bigint, received_at timestamp_ntz, body string")
+    log = small_table(spark, [(1, None, GOOD), (2, None, "{")], ddl(REQUEST_LOG))
     validate_log(log.union(log), FIELDS, folder)
     table = versions.latest(folder).table_path("requests")
     (rejected,) = spark.read.parquet(f"{table}/outcome=quarantined").collect()
