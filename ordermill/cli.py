@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from ordermill.ml.store import ModelStore, Run
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         result = options.job(options, Folder(build_session(options.master), options.workspace))
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"ordermill: {error}\n")
     if isinstance(result, Folder):
         print(result.path)
@@ -83,7 +84,7 @@ def _drift(options: Namespace, workspace: Folder) -> Folder:
 def _prepare(options: Namespace, workspace: Folder) -> Folder:
     """Build, examine and store a model's features."""
     fractions = SplitFractions(options.train_fraction, options.val_fraction)
-    return MODELS[options.model].prepare(_market(options, workspace), workspace, fractions)
+    return MODELS[options.model].prepare(_market(options, workspace), workspace, fractions, options.exclude)
 
 
 def _train(options: Namespace, workspace: Folder) -> Folder:
@@ -185,6 +186,7 @@ def _parser() -> ArgumentParser:
     prepare = command(_prepare, for_model=True)
     prepare.add_argument("--train-fraction", type=float, default=DEFAULT_FRACTIONS.train)
     prepare.add_argument("--val-fraction", type=float, default=DEFAULT_FRACTIONS.val)
+    prepare.add_argument("--exclude", nargs="+", default=[], metavar="FEATURE", help="features never to train on")
     command(_train, for_model=True).add_argument("--config", help="a JSON configuration instead of the prepared one")
     for job in (_evaluate, _promote):
         command(job, for_model=True).add_argument("--run", help="a run id; by default the latest")

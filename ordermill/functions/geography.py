@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import inf
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,13 +36,13 @@ def padded_zip(prefix: str) -> Column:
 
 def region_of(state: str) -> Column:
     """The region of a state code in any case; 'other' for unknown codes and null."""
-    cases = " ".join(f"WHEN upper({state}) IN {states} THEN '{region}'" for region, states in REGION_STATES.items())
-    return F.expr(f"CASE {cases} ELSE '{OTHER_REGION}' END")
+    entries = ", ".join(f"'{code}', '{region}'" for region, codes in REGION_STATES.items() for code in codes)
+    return F.expr(f"coalesce(try_element_at(map({entries}), {_upper(state)}), '{OTHER_REGION}')")
 
 
 def same_state(left: str, right: str) -> Column:
     """1 if both states are known and equal apart from case, else 0."""
-    return F.expr(f"if(upper({left}) = upper({right}), 1, 0)")
+    return F.expr(f"if({_upper(left)} = {_upper(right)}, 1, 0)")
 
 
 def haversine_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
@@ -58,3 +59,9 @@ def haversine_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
 def distance_bucket(distance_km: str) -> Column:
     """The shipping distance class; 'd_unknown' for null."""
     return F.coalesce(bucket_label(distance_km, DISTANCE_EDGES, DISTANCE_LABELS), F.lit(UNKNOWN_DISTANCE))
+
+
+def _upper(text: str) -> str:
+    """SQL for upper case. Plain ASCII bypasses ``upper``, whose first call takes seconds to load Unicode tables."""
+    plain = f"translate({text}, '{ascii_lowercase}', '{ascii_uppercase}')"
+    return f"if(octet_length({text}) > length({text}), upper({text}), {plain})"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -43,6 +43,10 @@ class FeatureSet:
         """All columns, in slot order."""
         return (*self.numeric, *self.onehot, *self.ordinal)
 
+    def without(self, excluded: Sequence[str]) -> FeatureSet:
+        """The same features, apart from the given ones."""
+        return FeatureSet(*(tuple(name for name in names if name not in excluded) for names in astuple(self)))
+
 
 class Slot(NamedTuple):
     """One input of a model. Only numeric slots have a centre and a spread."""

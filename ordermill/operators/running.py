@@ -68,8 +68,12 @@ class Running:
     def _add(self, rows: DataFrame, source: DataFrame, block: Sequence[str], order: str) -> DataFrame:
         cell = [*self.group, *block]
         totals = source.groupBy(*cell).agg(*map(F.expr, self._aggregates()))
-        of_totals = Running(self.group, *({f"_{name}": name for name in names} for names in (self.sums, self.maxima)))
-        carried = totals.selectExpr(*cell, *of_totals._aggregates(_before(self.group, f"{BLOCK} RANGE")))
+        earlier_blocks = _before(self.group, f"{BLOCK} RANGE")
+        carried = totals.selectExpr(
+            *cell,
+            *(f"sum({name}) {earlier_blocks} AS _{name}" for name in self.sums),
+            *(f"max({name}) {earlier_blocks} AS _{name}" for name in self.maxima),
+        )
         inside = rows.selectExpr("*", *self._aggregates(_before(cell, order)))
         return inside.join(carried, cell, "left").selectExpr(
             *rows.columns,

@@ -52,6 +52,12 @@ def test_buckets_hold_their_upper_edge_and_the_first_also_its_lower(spark):
         bucket_label("x", [0, 1, 2], ["a"])
 
 
+def test_states_are_compared_apart_from_case_but_untrimmed(spark):
+    rows = [("sp", "SP"), ("sã", "SÃ"), ("SP ", "SP"), (None, None)]
+    assert evaluate(spark, geography.same_state("a", "b"), rows, "a string, b string") == [1, 1, 0, 0]
+    assert evaluate(spark, geography.region_of("a"), rows, "a string, b string") == ["SE", "other", "other", "other"]
+
+
 def test_distances(spark):
     rows = [(-23.5, -46.6, -23.5, -46.6), (10.0, 20.0, -10.0, -160.0), (None, 0.0, 1.0, 1.0)]
     distance = geography.haversine_km("a", "b", "c", "d")

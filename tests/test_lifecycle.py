@@ -7,7 +7,8 @@ import pytest
 from ordermill import Folder, Marketplace
 from ordermill.cli import main
 from ordermill.ml.store import ModelStore, Run
-from ordermill.plans.lifecycle import end_to_end_run, run_stages
+from ordermill.plans.delivery.features import HISTORY_FEATURES
+from ordermill.plans.lifecycle import end_to_end_run, progress, run_stages
 from ordermill.plans.models import DELIVERY, MODELS, REVIEW
 from ordermill.sources import versions
 from ordermill.streaming.drift import stored_monthly_drift
@@ -79,6 +80,17 @@ def test_the_command_line_goes_from_csv_to_a_report_and_a_stream(spark, tiny_dir
     assert report.read_table("by_month").count() == stored_monthly_drift(folder / "streams/drift").count() == months
 
 
+def test_a_delivery_run_prepared_without_history_answers_requests(tiny_dir, folder, capsys):
+    common = ["--workspace", folder.path, "--data", tiny_dir]
+    main([*common, "prepare", "delivery", "--train-fraction", "0.5", "--exclude", *HISTORY_FEATURES])
+    main([*common, "train", "delivery"])
+    main([*common, "score-requests", "delivery", f"{tiny_dir}/delivery_requests.parquet"])
+    assert "accepted" in capsys.readouterr().out
+    sizes = ModelStore(folder, DELIVERY.target).run().record["rows"]
+    assert sizes["train"] == sum(sizes.values()) // 2
+    assert [(row.stage, row.attempt) for row in progress(folder).collect()] == [("prepare", None), ("train", None)]
+
+
 def test_the_command_line_explains_what_is_missing(folder, capsys):
     with pytest.raises(SystemExit):
         main(["--workspace", folder.path, "explore"])

@@ -120,7 +120,7 @@ def test_a_forest_is_the_same_after_shuffling_its_rows_and_after_reloading(rows,
     first, second = (
         keyed(model.predict(encoder.encode(rows)), "id") for model in (regressor, Forest.load(folder, encoder))
     )
-    assert first == second
+    assert first == second != keyed(smaller.predict(encoder.encode(rows)), "id")
     assert (smaller.n_trees, again.n_trees) == (3, 5)
     assert regressor.importances().sum() == pytest.approx(1) and regressor.weights()["importances"]["flat"] == 0
 
