@@ -24,7 +24,7 @@ from ordermill.sources.small_tables import collect_bounded
 
 CELLS_PER_PASS = 2**18
 MAX_COARSE_CELLS = 2**22
-# Estimates are off by at most one rank in this many values. Every task sends a sketch of about this size.
+# Estimates are off by about one rank in this many values. Every task sends a sketch of about this size.
 SKETCH_ACCURACY = 4000
 
 # Cells about 1.6 % wide that cover all doubles, so no pass is needed to learn the range.

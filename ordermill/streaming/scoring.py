@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +27,7 @@ def start_scoring(inbox: Inbox, run: Run, output: Folder) -> StreamingQuery:
     answered again, and the file sink commits each batch once, also after a restart.
     An output belongs to one run: resuming it with another is refused.
     """
-    outcomes = jobs_of(run).answer_requests(inbox.read(REQUEST_LOG), run)
+    outcomes = jobs_of(run).answer_requests(thin_copies(inbox.read(REQUEST_LOG)), run)
     _bind(output, run, outcomes)
     writer = outcomes.writeStream.format("parquet").partitionBy(OUTCOME).option("path", output.table_path(RESULTS))
     return inbox.start(writer, output)
@@ -37,6 +41,21 @@ def stored_outcomes(output: Folder) -> DataFrame:
     return output.read_table(RESULTS, ddl(bound.read_json(_NOTE)["columns"]))
 
 
+def thin_copies(log: DataFrame) -> DataFrame:
+    """Keep one copy of each request per Arrow batch, before any shuffle.
+
+    Unlike its batch form, a streaming ``dropDuplicates`` does not combine rows
+    first, so a flood of copies of one request would all go to a single task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["request_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), value_set=ids))
+
+    return log.mapInArrow(first_copies, log.schema)
+
+
 def _bind(output: Folder, run: Run, outcomes: DataFrame) -> None:
     bound = versions.latest(output / "served_by")
     if bound is None:

@@ -13,7 +13,7 @@ from ordermill.plans.review.training import TREES, train_on
 from ordermill.streaming.drift import start_monthly_drift, stored_monthly_drift
 from ordermill.streaming.inbox import Inbox
 from ordermill.streaming.latest_reviews import start_latest_reviews, stored_latest_reviews
-from ordermill.streaming.scoring import start_scoring, stored_outcomes
+from ordermill.streaming.scoring import start_scoring, stored_outcomes, thin_copies
 from tests.support import assert_same_rows, records, stated
 
 
@@ -74,6 +74,12 @@ def test_every_request_is_answered_once_as_in_bulk(spark, request, tiny_dir, fol
     assert_same_rows(records(stored_outcomes(output)), records(jobs_of(run).answer_requests(log, run)), tolerance=0)
 
 
+def test_a_flood_of_copies_is_thinned_without_losing_a_request(spark):
+    flood = spark.range(9000, numPartitions=3).selectExpr("if(id % 100 = 0, id, -1) AS request_id")
+    left = [row.request_id for row in thin_copies(flood).collect()]
+    assert sorted(left) == [-1] * 3 + list(range(0, 9000, 100))
+
+
 def test_a_stream_cannot_be_resumed_with_another_run(spark, tiny_dir, folder, delivery_run):
     inbox = Inbox(folder / "inbox")
     inbox.folder.write_table("requests", Marketplace(spark, tiny_dir).table("delivery_requests").limit(0))
