@@ -1,4 +1,11 @@
-"""Reading and checking JSON request bodies against field rules, entirely inside the JVM."""
+"""Reading and checking JSON request bodies against field rules, entirely inside the JVM.
+
+Spark's parser reads any value as text without saying whether it was a string,
+and it ignores whatever follows the first complete value. One step settles both:
+every string in a body, key or value, is first marked with a leading underscore.
+Strings can then be told from other values, and no body can forge the unmarked
+element that is put behind it to see where it ends.
+"""
 
 from __future__ import annotations
 
@@ -14,20 +21,19 @@ from ordermill.functions.literals import double_sql
 MISSING = "__missing__"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
-_JSON_NUMBER = r"\A-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
-_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_JSON_STRING = r'"((?:[^"\\]++|\\.?)*+"?)'
+_JSON_NUMBER = r"-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?"
 # The look-behind keeps the search linear in texts with long runs of inner white space.
 _OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s++\z"
 
-# How one sent field is read; null if it is unreadable. A variant cannot hold an object with a repeated key
-# and then keeps an earlier value of the field, so its type only counts if it agrees with the field's text.
-_JSON_TYPE = "if(try_cast(field.variant AS string) = field.text, schema_of_variant(field.variant), null)"
-_READ_NUMBER = f"""CASE
-    WHEN field.text RLIKE r'{_JSON_NUMBER}' THEN double(field.text)
-    WHEN {_JSON_TYPE} = 'BOOLEAN' THEN if(field.text = 'true', 1D, 0D)
+# How the marked ``text`` of one field is read; null if it is unreadable.
+_READ_NUMBER = rf"""CASE
+    WHEN text RLIKE r'\A_?{_JSON_NUMBER}\z' THEN double(trim(LEADING '_' FROM text))
+    WHEN text = 'true' THEN 1D
+    WHEN text = 'false' THEN 0D
 END"""
-_STRIPPED = f"coalesce(nullif(regexp_replace(field.text, r'{_OUTER_WHITE_SPACE}', ''), ''), '{MISSING}')"
-_READ_TEXT = f"if({_JSON_TYPE} = 'STRING', struct(field.text AS as_sent, {_STRIPPED} AS cleaned), null)"
+_STRIPPED = f"coalesce(nullif(regexp_replace(substr(text, 2), r'{_OUTER_WHITE_SPACE}', ''), ''), '{MISSING}')"
+_READ_TEXT = f"if(startswith(text, '_'), struct(substr(text, 2) AS as_sent, {_STRIPPED} AS cleaned), null)"
 
 
 @dataclass(frozen=True)
@@ -75,25 +81,9 @@ def check_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     count, and of a repeated key the last.
     """
     kept = requests.columns
-    parsed = _evaluate_once(requests, kept, _parse(fields))
-    well_formed = f"coalesce(body RLIKE r'{_OPENS_OBJECT}' AND texts.broken IS NULL AND size(typed) = 1, false)"
-    numbers = [field for field in fields if isinstance(field, Number)]
-    strings = [field for field in fields if isinstance(field, Text)]
-    read = parsed.selectExpr(
-        *kept,
-        f"{well_formed} AS well_formed",
-        "texts.request AS sent",
-        f"{_read_all(numbers, _READ_NUMBER)} AS numbers",
-        f"{_read_all(strings, _READ_TEXT)} AS strings",
-    )
-    values = (
-        f"if(well_formed, {field.accept(f'{array}[{index}]')}, null) AS {field.name}"
-        for array, members in (("numbers", numbers), ("strings", strings))
-        for index, field in enumerate(members)
-    )
-    accepted = read.selectExpr("*", *values)
+    accepted = _with_field_values(_evaluate_once(requests, kept, [_parse(fields)]), fields)
     faults = ", ".join(
-        f"if({field.name} IS NULL AND ({field.required} OR sent.{field.name} IS NOT NULL), '{field.name}', null)"
+        f"if({field.name} IS NULL AND ({field.required} OR sent._{field.name} IS NOT NULL), '{field.name}', null)"
         for field in sorted(fields, key=lambda field: field.name)
     )
     verdict = F.expr(f"if(well_formed, array_compact(array({faults})), array('body')) AS faults")
@@ -101,25 +91,34 @@ def check_requests(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     return checked.withColumn("valid", F.expr("size(faults) = 0"))
 
 
-def _parse(fields: Sequence[Field]) -> list[Column]:
-    """Parse the body twice: inside an object for the fields' texts, inside an array for their JSON types.
+def _with_field_values(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add ``well_formed``, the ``sent`` texts, and each field's value where it obeys its rule."""
+    numbers = [field for field in fields if isinstance(field, Number)]
+    strings = [field for field in fields if isinstance(field, Text)]
+    read = parsed.withColumn("sent", F.expr("get(json.items, 0)")).selectExpr(
+        "*",
+        "sent IS NOT NULL AND json.broken IS NULL AND get(json.items, 1).ended IS NOT NULL AS well_formed",
+        f"{_read_all(numbers, _READ_NUMBER)} AS numbers",
+        f"{_read_all(strings, _READ_TEXT)} AS strings",
+    )
+    values = {field.name: field.accept(f"numbers[{index}]") for index, field in enumerate(numbers)}
+    values |= {field.name: field.accept(f"strings[{index}]") for index, field in enumerate(strings)}
+    return read.selectExpr("*", *(f"if(well_formed, {value}, null) AS {name}" for name, value in values.items()))
 
-    Spark's parser stops after the first complete value. Trailing content can close
-    one of the two wrappers early but never both, so it cannot go unnoticed.
-    """
-    as_text, as_variant = (", ".join(f"{field.name}: {kind}" for field in fields) for kind in ("string", "variant"))
-    in_object = F.concat(F.lit('{"request":'), "body", F.lit("}"))
-    in_array = F.concat(F.lit("["), "body", F.lit("]"))
-    return [
-        F.from_json(in_object, f"request struct<{as_text}>, broken string", _STRICT_JSON).alias("texts"),
-        F.from_json(in_array, f"array<struct<{as_variant}>>", _STRICT_JSON).alias("typed"),
-    ]
+
+def _parse(fields: Sequence[Field]) -> Column:
+    """The marked body and the element behind it as ``json.items``, with every field as text."""
+    marked = F.regexp_replace("body", _JSON_STRING, '"_$1')
+    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"ended":true}]}'))
+    item = ", ".join(f"_{field.name}: string" for field in fields)
+    schema = f"items array<struct<{item}, ended: boolean>>, broken string"
+    return F.from_json(wrapped, schema, _STRICT_JSON).alias("json")
 
 
 def _read_all(fields: Sequence[Field], read_one: str) -> str:
     """SQL that reads the fields into an array. One loop instead of an expression per field keeps the code small."""
-    sent = (f"struct(texts.request.{field.name} AS text, get(typed, 0).{field.name} AS variant)" for field in fields)
-    return f"transform(array({', '.join(sent)}), field -> {read_one})" if fields else "array()"
+    texts = ", ".join(f"sent._{field.name}" for field in fields)
+    return f"transform(cast(array({texts}) AS array<string>), text -> {read_one})"
 
 
 def _evaluate_once(rows: DataFrame, kept: Sequence[str], columns: Sequence[Column]) -> DataFrame:

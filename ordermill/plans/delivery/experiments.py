@@ -74,11 +74,12 @@ def monthly_retraining(rows: DataFrame, features: FeatureSet) -> DataFrame:
     )
     encoded = encoder.encode(dated)
     # Every refit uses all months before the first one measured, so those form a single period.
-    month = F.when(F.col("purchase_ym") >= first_month, F.col("purchase_ym")).otherwise("")
-    by_period = encoded.withColumns({"month": month, "in_train": F.expr(IS_TRAIN)})
+    pooled_month = F.when(F.col("purchase_ym") >= first_month, F.col("purchase_ym")).otherwise("")
+    by_period = encoded.withColumns({"month": pooled_month, "in_train": F.expr(IS_TRAIN)})
     periods = cross_products(by_period, encoder, {TARGET: treatment.target()}, ["month", "in_train"])
 
     def fit(keys: list[tuple[str, bool]]) -> tuple[int, list[float] | None, float | None]:
+        """The rows, coefficients and intercept of the ridge on these periods."""
         if not keys:
             return 0, None, None
         products = reduce(add, (periods[key] for key in sorted(keys)))

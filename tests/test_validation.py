@@ -29,6 +29,7 @@ FIELDS = (
 VALUES = (
     *("0", "-0", "2.0", "2.5", "1e2", "1E+2", "100.0000001", "-1", "1e999", "1e-999", "1" + "0" * 40, "0." + "1" * 50),
     *("true", "false", "null", "[]", "[1]", "{}", '{"count":1}', '{"x":1,"x":2}', '[{"x":1,"x":2}]'),
+    *('{"x":1,"x":{"x":1,"x":2}}', '"_"', '"_7"', '"a:\\""', '"\\\\"'),
     *('"7"', '" 7"', '"7\\n"', '"07"', '"+7"', '"7."', '"1e1"', '"0x1"', '"1d"', '"NaN"', '"true"', '"٧"', '"null"'),
     *('""', '" "', '"\\u00a0SP\\u2003\\t"', '"S P"', '"\\u200bSP"', '"12345678"', '"123456789"', '"\\u0000"'),
     json.dumps("\U0001f381" * 4),
@@ -41,6 +42,8 @@ BODIES = (
     *("{'count':1}", "{count:1}", '{"count":NaN}', '{"count":01}', '{"count":1,}', '{"x":"\\q"}', '{"x":"\t"}'),
     *('{"\\u0063ount":1,"state":"SP"}', '{"Count":1,"state":"SP"}', '{"request":' + GOOD + "}"),
     '{"count":1,"state":"SP","broken":"x","deep":{"a":1,"a":[{"count":-1}]}}',
+    *(GOOD + ',{"ended":true}]}', '{"ended":true}', '{"_count":1,"state":"SP"}', '{"x":"' + '\\"' * 50_000),
+    '{"count":1,"state":"SP","amount":' + '{"a":' * 900 + "1" + "}" * 901,
     '{"count":1,"state":"S' + " " * 50_000 + 'P"}',
 )
 
@@ -80,7 +83,7 @@ def test_randomly_damaged_bodies(spark):
 
 def test_filtering_on_the_verdict_does_not_parse_again(spark, tiny_dir):
     valid = check_requests(Marketplace(spark, tiny_dir).table("delivery_requests"), DELIVERY_FIELDS).filter("valid")
-    assert physical_plan(valid).count("from_json") == 2
+    assert physical_plan(valid).count("from_json") == 1
 
 
 @pytest.mark.parametrize(
