@@ -1,4 +1,4 @@
-"""The terms of a text: its words, and their stems, which are written with a closing star."""
+"""The terms of a text: its words, and their stems. The stem 'fool+' stands for all longer words that begin so."""
 
 from __future__ import annotations
 
@@ -14,18 +14,18 @@ from ordermill.llm.arrays import as_lists, distinct, owners_of
 from ordermill.llm.documents import map_texts, slices
 from ordermill.llm.words import Words
 
-STEM_MARK = "*"
-STEM_LENGTHS = (4, 5, 6, 7)
+STEM_MARK = "+"
+STEM_LENGTHS = range(3, 10)
 
 
 def find_terms(texts: pa.StringArray, wanted: Sequence[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The ``wanted`` terms, or all that occur, and each distinct pair of a text's number and a term's, in order."""
     words = Words.of(texts)
     coded = words.strings().dictionary_encode()
-    forms = [coded.dictionary]
+    forms, word_lengths = [coded.dictionary], pc.utf8_length(coded.dictionary)
     for length in STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(coded.dictionary, 0, length), STEM_MARK, "")
-        forms.append(pc.if_else(pc.greater_equal(pc.utf8_length(coded.dictionary), length), stems, None))
+        forms.append(pc.if_else(pc.greater(word_lengths, length), stems, None))
     all_forms = pa.concat_arrays(forms)
     terms = all_forms.drop_null().unique() if wanted is None else pa.array(wanted, pa.string())
     term_of_form = pc.index_in(all_forms, terms).fill_null(-1).to_numpy().reshape(len(forms), len(coded.dictionary))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -9,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ordermill.llm.terms import STEM_MARK
 from ordermill.llm.words import fold
 
 
@@ -23,13 +23,16 @@ class Voter:
 
 
 def lexicon(name: str, entries: Iterable[str]) -> Voter:
-    """A voter for lower-case words and phrases; an entry that ends in a star is a stem."""
+    """A voter for lower-case words and phrases. A closing '+' stands for any ending, and '*' for any or none."""
     return Voter(name, f"(?:^| ){_any_of(entries)} ")
 
 
 def _any_of(entries: Iterable[str]) -> str:
-    patterns = (rf"\Q{entry}\E".replace(" ", r"\E +\Q").replace(STEM_MARK, r"\E[^ ]*\Q") for entry in entries)
-    return f"(?:{'|'.join(patterns)})"
+    def pattern(entry: str) -> str:
+        stem = entry.rstrip("+*")
+        return " +".join(map(re.escape, stem.split())) + ("" if stem == entry else f"[^ ]{entry[-1]}")
+
+    return f"(?:{'|'.join(map(pattern, entries))})"
 
 
 # Common terms of abuse, by kind.
