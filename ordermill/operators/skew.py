@@ -4,17 +4,24 @@ Every row draws one of 64 salts. An aggregate, which combines before the shuffle
 the salts that each key uses in one bit mask, and the key's single partner row is repeated
 for just those. A key with one row costs nothing extra, a hot key goes to 64 tasks, and
 adaptive execution can split these further because both sides of the join are plain shuffles.
+
+A caller that has counted its narrow partner rows passes that bound as ``at_most``. Up to
+``MAX_BROADCAST_ROWS`` they are broadcast instead; the result is the same either way.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 SALTS = "_salts"
+MAX_BROADCAST_ROWS = 500_000
+MAX_SIEVE_WORDS = 1 << 21
+FIXED_SALTS = 16
 _MASK_BITS = 64
 
 
@@ -28,26 +35,55 @@ def salts_in_use() -> Column:
     return F.expr(f"bit_or(shiftleft(1L, {SALT})) AS {SALTS}")
 
 
-def once_per_salt(groups: DataFrame) -> DataFrame:
-    """Repeat each row for every ``_salt`` in its ``_salts``."""
+def broadcast_if_few(table: DataFrame, at_most: float) -> DataFrame:
+    """A narrow table, marked for broadcasting if it is known to have few rows."""
+    return F.broadcast(table) if at_most <= MAX_BROADCAST_ROWS else table
+
+
+def join_groups(
+    rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner", at_most: float = inf
+) -> DataFrame:
+    """Join salted rows with one row per key, which holds the key's ``_salts``."""
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(groups.drop(SALTS)), list(key), how)
     used = F.expr(f"explode(filter(sequence(0, {_MASK_BITS - 1}), bit -> bit_get({SALTS}, bit) = 1))")
-    return groups.withColumn(SALT, used).drop(SALTS)
+    return rows.join(groups.withColumn(SALT, used).drop(SALTS), [*key, SALT], how)
 
 
 def with_totals(
-    rows: DataFrame, key: Sequence[str], spread: Sequence[str], totals: Sequence[str], having: str = "true"
+    rows: DataFrame, key: Sequence[str], spread: Sequence[str], totals: Sequence[str], at_most: float = inf
 ) -> DataFrame:
-    """Add named SQL aggregates of each row's group, as a window over ``key`` would in one task.
+    """Add named SQL aggregates of each row's group, as a window over a non-null ``key`` would in one task."""
+    rows = salted(rows, spread)
+    groups = rows.groupBy(*key).agg(salts_in_use(), *map(F.expr, totals))
+    return join_groups(rows, groups, key, at_most=at_most).drop(SALT)
+
 
-    Rows with a null key, and groups whose totals fail ``having``, are left out.
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], at_most: float = inf
+) -> DataFrame:
+    """Left join of batch or streaming rows with a table that has one row per key.
+
+    A stream cannot be read twice to see which salts it uses, so it gets the whole table once for each of 16.
     """
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), list(key), "left")
+    if rows.isStreaming:
+        copies = table.withColumn(SALT, F.explode(F.lit(list(range(FIXED_SALTS)))))
+        rows = rows.withColumn(SALT, F.pmod(F.hash(*spread), F.lit(FIXED_SALTS)))
+        return rows.join(copies, [*key, SALT], "left").drop(SALT)
     rows = salted(rows, spread)
-    groups = rows.groupBy(*key).agg(salts_in_use(), *map(F.expr, totals)).filter(having)
-    return rows.join(once_per_salt(groups), [*key, SALT]).drop(SALT)
+    return join_groups(rows, rows.groupBy(*key).agg(salts_in_use()).join(table, list(key)), key, "left").drop(SALT)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str]) -> DataFrame:
-    """Left join with a table that has one row per key. The rows' key and ``spread`` are read twice."""
-    rows = salted(rows, spread)
-    wanted = rows.groupBy(*key).agg(salts_in_use()).join(table, list(key))
-    return rows.join(once_per_salt(wanted), [*key, SALT], "left").drop(SALT)
+def sifted(rows: DataFrame, table: DataFrame, hashed: str, at_most: int) -> DataFrame:
+    """Drop most rows whose ``hashed`` column has no partner in the table, so that a join need not shuffle them.
+
+    The table's hashes are broadcast as a bit set of bounded size, which never rejects a row that has a partner.
+    """
+    if at_most <= MAX_BROADCAST_ROWS:
+        return rows
+    word = F.expr(f"pmod(shiftright({hashed}, 6), {min(at_most, MAX_SIEVE_WORDS)})")
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    sieve = table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0"), "semi")
