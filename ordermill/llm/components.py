@@ -5,36 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.documents import materialise
-from ordermill.operators.skew import SALT, once_per_salt, salted, salts_in_use
+from ordermill.llm.documents import Counted, materialise_counted
+from ordermill.operators.skew import SALT, SALTS, join_groups, salted, salts_in_use
 
-EDGES_PER_FILE = 250_000
 
-
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: Counted) -> Counted:
     """``(id, root)`` for every node of the links ``(a, b)`` but the smallest of its component, which is the root.
 
     In each pass every node points to its smallest neighbour. The edge along which it points
     moves one step up, which halves the paths; any other edge passes to the two nodes that
-    its ends point to, which unites their trees. The number of edges never grows, and after
-    a logarithmic number of passes only stars are left. Edges keep their salt throughout, so
-    the centre of a huge star is spread over many tasks. Links with a null end are ignored.
+    its ends point to, which unites their trees. The number of edges never grows, and the passes
+    end when only stars are left. Edges keep their salt throughout, so the centre of a
+    huge star is spread over many tasks. Links with a null end are ignored.
     """
-    edges = salted(links.filter("a != b"), ["a", "b"])
-    edges = edges.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent", SALT, "true AS moved")
-    files = 1 + edges.count() // EDGES_PER_FILE
-    while not edges.filter("moved").isEmpty():
-        edges = materialise(_unite_and_compress(edges).coalesce(files))
-    return edges.selectExpr("child AS id", "parent AS root").distinct()
+    edges = salted(links.rows.filter("a != b"), ["a", "b"])
+    edges, moved = edges.selectExpr("greatest(a, b) AS child", "least(a, b) AS parent", SALT), links.size
+    while moved:
+        edges, moved = materialise_counted(_unite_and_compress(edges, 2 * links.size), counting="moved")
+    return materialise_counted(edges.selectExpr("child AS id", "parent AS root").distinct())
 
 
-def _unite_and_compress(edges: DataFrame) -> DataFrame:
+def _unite_and_compress(edges: DataFrame, max_nodes: int) -> DataFrame:
     ends = edges.selectExpr("explode(array(child, parent)) AS node", "parent", SALT)
-    pointers = once_per_salt(ends.groupBy("node").agg(F.min("parent").alias("up"), salts_in_use()))
+    pointers = ends.groupBy("node").agg(F.min("parent").alias("up"), salts_in_use())
     for end in ("child", "parent"):
-        edges = edges.join(pointers.selectExpr(f"node AS {end}", SALT, f"up AS {end}_up"), [end, SALT])
-    lifted = edges.withColumn("start", F.expr("if(parent = child_up, child, child_up)")).filter("start != parent_up")
-    return lifted.selectExpr(
+        edges = join_groups(edges, pointers.toDF(end, f"{end}_up", SALTS), [end], at_most=max_nodes)
+    lifted = edges.withColumn("start", F.expr("if(parent = child_up, child, child_up)"))
+    # A null-safe comparison adds no filter to one side only, so both joins can share the same pointers.
+    return lifted.filter("NOT start <=> parent_up").selectExpr(
         "greatest(start, parent_up) AS child",
         "least(start, parent_up) AS parent",
         SALT,

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from ordermill.operators.skew import broadcast_if_few
 from ordermill.sources.scratch import stage
 
 SLICE_BYTES = 2 << 20
@@ -20,6 +22,13 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Kernel = Callable[[pa.StringArray], Sequence[pa.Array | np.ndarray]]
 
 
+class Counted(NamedTuple):
+    """Materialised rows and their number, by which joins can choose to broadcast them."""
+
+    rows: DataFrame
+    size: int
+
+
 def whole_text() -> Column:
     """The column ``text`` as every operator reads it: null as empty, and broken UTF-8 as U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col("text"), F.lit("")))
@@ -58,8 +67,8 @@ def map_texts(docs: DataFrame, kernel: Kernel, schema: str, carry: Sequence[str
 def filter_texts(docs: DataFrame, accepts: Callable[[pa.StringArray], np.ndarray]) -> DataFrame:
     """The rows whose text a kernel accepts, unchanged and without a shuffle."""
 
-    @F.arrow_udf("boolean", F.ArrowUDFType.SCALAR_ITER)
-    def accepted(columns):
+    @F.arrow_udf("boolean")
+    def accepted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in slices(pa.record_batch([texts], names=["text"]) for texts in columns):
             yield pa.array(accepts(batch.column(0).cast(pa.string())))
 
@@ -68,7 +77,7 @@ def filter_texts(docs: DataFrame, accepts: Callable[[pa.StringArray], np.ndarray
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents except those that ``unwanted`` lists by ``doc_id`` and ``version``."""
-    listed = materialise(unwanted.select("doc_id", "version"))
+    listed = broadcast_if_few(*materialise_counted(unwanted.select("doc_id", "version")))
     return docs.join(listed, docs.doc_id.eqNullSafe(listed.doc_id) & (text_version() == listed.version), "anti")
 
 
@@ -96,3 +105,9 @@ def materialise(rows: DataFrame) -> DataFrame:
         return stage(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+
+
+def materialise_counted(rows: DataFrame, counting: str = "true") -> Counted:
+    """Materialise all rows, and in the same pass count those that meet a SQL condition."""
+    tally = Observation()
+    return Counted(materialise(rows.observe(tally, F.expr(f"count_if({counting}) AS size"))), tally.get["size"])

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.components import connected_components
-from ordermill.llm.documents import materialise
-from ordermill.operators.skew import SALT, SALTS, lookup, once_per_salt, salted, salts_in_use, with_totals
+from ordermill.llm.documents import Counted, materialise, materialise_counted
+from ordermill.operators import skew
 
 FINGERPRINT = ("high", "low")
 TILE_MEMBERS = 256
@@ -49,83 +49,100 @@ def miss_probability(similarity: float, bands: int, rows: int) -> float:
 def fingerprinted(items: DataFrame) -> DataFrame:
     """Add a 128-bit hash of ``text``, and a salt, to items that have an orderable ``place``."""
     hashes = {name: F.xxhash64(F.lit(name), "text") for name in FINGERPRINT}
-    return salted(items.withColumns(hashes), ["place"])
+    return skew.salted(items.withColumns(hashes), ["place"])
 
 
 def first_copies(items: DataFrame, *columns: str) -> DataFrame:
     """One row per fingerprint: its smallest ``place``, that item's ``columns``, and its number of ``copies``."""
     first = F.min(F.struct("place", *columns)).alias("first")
-    groups = items.groupBy(*FINGERPRINT).agg(first, F.count("*").alias("copies"), salts_in_use())
-    return groups.select(*FINGERPRINT, "copies", SALTS, "first.*")
+    groups = items.groupBy(*FINGERPRINT).agg(first, F.count("*").alias("copies"), skew.salts_in_use())
+    return groups.select(*FINGERPRINT, "copies", skew.SALTS, "first.*")
 
 
-def class_leaders(items: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """For each fingerprint and salt of the items that are not alone, the smallest place in their class as ``leader``.
+def class_leaders(items: DataFrame, signed: DataFrame, likeness: Likeness) -> Counted:
+    """For each fingerprint of items that are not alone, the smallest place in their class as ``leader``.
 
     ``signed`` is ``first_copies`` of the items with an array of band hashes as ``bands``.
     """
     signed = materialise(signed.withColumn("id", F.monotonically_increasing_id()))
-    bands = signed.selectExpr("id", "explode(bands) AS bucket")
-    members = materialise(with_totals(bands, ["bucket"], ["id"], ["count(*) AS crowd"], having="crowd > 1"))
-
-    wanted = materialise(signed.join(members, "id", "semi").select("id", *FINGERPRINT, "place"))
-    texts = items.join(wanted, [*FINGERPRINT, "place"]).select("id", "text").dropDuplicates(["id"])
-    contents = materialise(likeness.contents(texts))
-
-    roots = _components(members, contents, likeness)
-    linked = roots.selectExpr("explode(array(id, root)) AS id", "root").distinct().join(wanted, "id")
-    leaders = with_totals(linked, ["root"], ["id"], ["min(place) AS leader"]).select("id", "leader")
-    grouped = signed.join(leaders, "id", "left").filter("copies > 1 OR leader IS NOT NULL")
-    return once_per_salt(grouped.selectExpr(*FINGERPRINT, SALTS, "coalesce(leader, place) AS leader"))
+    bands = skew.salted(signed.withColumn("bucket", F.explode("bands")), ["id"])
+    crowds = bands.groupBy("bucket").agg(F.count("*").alias("crowd"), skew.salts_in_use())
+    crowded, buckets = materialise_counted(crowds.filter("crowd > 1"))
+    members = skew.join_groups(skew.sifted(bands, crowded, "bucket", buckets), crowded, ["bucket"], at_most=buckets)
+    # A text close to the consensus of its group sits in the most crowded bucket of most bands.
+    memberships = (F.collect_list("bucket").alias("buckets"), F.sum("crowd").alias("centrality"))
+    nodes, size = materialise_counted(members.groupBy("id", *FINGERPRINT, "place").agg(*memberships))
+
+    wanted = skew.broadcast_if_few(nodes.select("id", *FINGERPRINT, "place"), size)
+    texts = skew.sifted(items, nodes, FINGERPRINT[0], size).join(wanted, [*FINGERPRINT, "place"])
+    contents = materialise(likeness.contents(texts.select("id", "text").dropDuplicates(["id"])))
+    roots = _Candidates(nodes, contents, likeness, size, buckets).components()
+
+    rooted = nodes.join(skew.broadcast_if_few(*roots), "id", "left").selectExpr("id", "place", "nvl(root, id) AS root")
+    leaders = skew.with_totals(rooted, ["root"], ["id"], ["min(place) AS leader"], size).filter("leader != place")
+    grouped = signed.join(skew.broadcast_if_few(leaders.select("id", "leader"), size), "id", "left")
+    grouped = grouped.filter("copies > 1 OR leader IS NOT NULL")
+    return materialise_counted(grouped.selectExpr(*FINGERPRINT, skew.SALTS, "nvl(leader, place) AS leader"))
+
+
+def with_leaders(items: DataFrame, leaders: Counted) -> DataFrame:
+    """Add to each item the ``leader`` of its class, which is its own place if it is alone."""
+    joined = skew.join_groups(items, leaders.rows, FINGERPRINT, "left", leaders.size)
+    return joined.withColumn("leader", F.coalesce("leader", "place"))
 
 
-def with_leaders(items: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Add to each item the ``leader`` of its class, which is its own place if it is alone."""
-    return items.join(leaders, [*FINGERPRINT, SALT], "left").withColumn("leader", F.coalesce("leader", "place"))
-
-
-def _components(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
-    # A text close to the consensus of its group sits in the crowded bucket of most bands.
-    weighed = members.selectExpr("id", "bucket", "sum(crowd) OVER (PARTITION BY id) AS centrality")
-    centre = "max(struct(centrality, id)).id AS centre"
-    stars = materialise(with_totals(weighed, ["bucket"], ["id"], [centre]).filter("id != centre").drop("centrality"))
-    spokes = stars.selectExpr("id AS a", "centre AS b").distinct()
-    roots = connected_components(_verified(spokes, contents, likeness))
-
-    unsettled = materialise(_unsettled_members(stars, roots, contents))
-    if unsettled.isEmpty():
-        return roots
-    bridges = _verified(materialise(_possible_bridges(unsettled, contents, likeness)), contents, likeness)
-    return roots if bridges.isEmpty() else connected_components(bridges.union(roots))
-
-
-def _verified(pairs: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough; one ``b`` may be in very many of them."""
-    both = lookup(pairs, contents.selectExpr("id AS b", "content AS second"), ["b"], ["a"])
-    both = both.join(contents.selectExpr("id AS a", "content AS first"), "a")
-    sets = both.selectExpr(
-        "a", "b", *(f"{likeness.shingles.format(content=side)} AS {side}" for side in ("first", "second"))
-    )
-    similarity = "size(array_intersect(first, second)) / size(array_union(first, second)) AS similarity"
-    # Filtering before the write would be pushed into the join, which would then shingle each text twice.
-    measured = materialise(sets.selectExpr("a", "b", similarity))
-    return measured.filter(F.col("similarity") >= likeness.threshold).select("a", "b")
-
-
-def _unsettled_members(stars: DataFrame, roots: DataFrame, contents: DataFrame) -> DataFrame:
-    """The members, but for the centre, of buckets in which these still lie in several components."""
-    nodes = contents.join(roots, "id", "left").selectExpr("id", "size", "coalesce(root, id) AS root")
-    centres = nodes.selectExpr("id AS centre", "root AS centre_root")
-    placed = lookup(stars, centres, ["centre"], ["id"]).join(nodes, "id")
-    totals = [
-        "min(root) != max(root) AS divided",
-        f"int(ceil(count(*) / {TILE_MEMBERS})) AS member_tiles",
-        f"int(ceil(count_if(outside) / {TILE_MEMBERS})) AS outsider_tiles",
-        # Two to four bits per shingle keep the sketch's bound tight near the threshold.
-        "int(pow(2, ceil(log2(greatest(avg(size) / 32, 1))))) AS width",
-    ]
-    rows = placed.selectExpr("bucket", "id", "root", "size", "root != centre_root AS outside")
-    return with_totals(rows, ["bucket"], ["id"], totals, having="divided").drop("divided", "size")
+@dataclass(frozen=True)
+class _Candidates:
+    """The ``size`` distinct texts that share one of the ``buckets`` with another."""
+
+    nodes: DataFrame
+    contents: DataFrame
+    likeness: Likeness
+    size: int
+    buckets: int
+
+    def components(self) -> Counted:
+        members = self.nodes.selectExpr("id", "centrality", "explode(buckets) AS bucket")
+        centre = "max(struct(centrality, id)).id AS centre"
+        stars = skew.with_totals(members, ["bucket"], ["id"], [centre], self.buckets)
+        stars = materialise(stars.filter("id != centre").drop("centrality"))
+        roots = connected_components(self._verified(stars.selectExpr("id AS a", "centre AS b").distinct()))
+
+        unsettled = materialise_counted(self._unsettled_members(stars, roots))
+        if not unsettled.size:
+            return roots
+        bridges = self._verified(_possible_bridges(unsettled.rows, self.contents, self.likeness))
+        if not bridges.size:
+            return roots
+        return connected_components(Counted(bridges.rows.union(roots.rows), bridges.size + roots.size))
+
+    def _verified(self, pairs: DataFrame) -> Counted:
+        """The pairs ``(a, b)`` that are similar enough; one ``b`` may be in very many of them."""
+        both = skew.lookup(pairs, self.contents.selectExpr("id AS b", "content AS second"), ["b"], ["a"])
+        both = both.join(self.contents.selectExpr("id AS a", "content AS first"), "a")
+        sets = (f"{self.likeness.shingles.format(content=side)} AS {side}" for side in ("first", "second"))
+        similarity = "size(array_intersect(first, second)) / size(array_union(first, second))"
+        judged = both.selectExpr("a", "b", *sets).withColumn("linked", F.expr(similarity) >= self.likeness.threshold)
+        # Filtering before the write would be pushed into the join, which would then shingle each text twice.
+        verdicts, links = materialise_counted(judged.select("a", "b", "linked"), counting="linked")
+        return Counted(verdicts.filter("linked").drop("linked"), links)
+
+    def _unsettled_members(self, stars: DataFrame, roots: Counted) -> DataFrame:
+        """The members, but for the centre, of buckets in which these still lie in several components."""
+        placed = skew.lookup(stars, roots.rows.toDF("centre", "centre_root"), ["centre"], ["id"], roots.size)
+        placed = placed.join(skew.broadcast_if_few(*roots), "id", "left")
+        placed = placed.join(skew.broadcast_if_few(self.contents.select("id", "size"), self.size), "id").selectExpr(
+            "bucket", "id", "size", "nvl(root, id) AS root", "nvl(root, id) != nvl(centre_root, centre) AS outside"
+        )
+        totals = [
+            "min(root) != max(root) AS divided",
+            f"int(ceil(count(*) / {TILE_MEMBERS})) AS member_tiles",
+            f"int(ceil(count_if(outside) / {TILE_MEMBERS})) AS outsider_tiles",
+            # Two to four bits per shingle keep the sketch's bound tight near the threshold.
+            "int(pow(2, ceil(log2(greatest(avg(size) / 32, 1))))) AS width",
+        ]
+        members = skew.with_totals(placed, ["bucket"], ["id"], totals, self.buckets)
+        return members.filter("divided").drop("divided", "size")
 
 
 def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -140,7 +157,7 @@ def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likenes
             f"struct(id, root, outside, size, sketch) AS {own}",
         )
 
-    outsiders, all_members = tiled(sketched.filter("outside"), "outsider", "member"), tiled(sketched, "member", "outsider")
+    outsiders = tiled(sketched.filter("outside"), "outsider", "member")
     differing_bits = """aggregate(
         zip_with(outsider.sketch, member.sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"""
     # Sets of at least this similarity differ in at most so many shingles; the half absorbs rounding.
@@ -148,8 +165,8 @@ def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likenes
     near = f"""CASE WHEN member.outside AND member.root <= outsider.root THEN false
         WHEN abs(outsider.size - member.size) > {allowed} THEN false
         ELSE {differing_bits} <= {allowed} END"""
-    met = outsiders.join(all_members, ["bucket", "outsider_tile", "member_tile"]).filter(near)
-    return met.selectExpr("member.id AS a", "outsider.id AS b").distinct()
+    met = outsiders.join(tiled(sketched, "member", "outsider"), ["bucket", "outsider_tile", "member_tile"])
+    return materialise(met.filter(near).selectExpr("member.id AS a", "outsider.id AS b").distinct())
 
 
 def _parity_sketches(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -164,5 +181,6 @@ def _parity_sketches(members: DataFrame, contents: DataFrame, likeness: Likeness
     sparse = words.groupBy("id", "width").agg(
         F.sum("size").alias("size"), F.expr("collect_list(struct(word, bits)) AS words")
     )
-    zeros = "transform(array_except(sequence(0L, width - 1), words.word), word -> named_struct('word', word, 'bits', 0L))"
+    unused = "array_except(sequence(0L, width - 1), words.word)"
+    zeros = f"transform({unused}, word -> named_struct('word', word, 'bits', 0L))"
     return sparse.selectExpr("id", "width", "size", f"sort_array(concat(words, {zeros})).bits AS sketch")
