@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +15,8 @@ _ENCODED = "encode(make_valid_utf8({content}), 'UTF-32')"
 _CHARACTER_BYTES = 4
 # One generated row carries this many shingles, which shares the aggregate's cost per row between them.
 _SHINGLES_PER_ROW = 8
+_VALUE_BITS = 52
+_EMPTY_BIN = f"{1 << _VALUE_BITS}L"
 
 
 @dataclass(frozen=True)
@@ -87,25 +88,38 @@ def _likeness(similarity: LineSimilarity) -> Likeness:
 def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace ``text`` by ``bands``. This runs as generated code, and needs no shuffle after ``first_copies``.
 
-    Each row of a band has an independent hash of the shingles. Each band orders these hashes in
-    its own way, by their exclusive or with a constant; the constants lie evenly over the range.
+    Each row of the bands has its own hash of the shingles, whose range is cut into one bin per
+    band. A bin keeps its smallest hash, and an empty bin takes that of the next one that is
+    filled (one-permutation MinHash with densification; Shrivastava and Li, 2014).
     """
     key = [name for name in lines.columns if name != "text"]
-    width = _CHARACTER_BYTES * similarity.shingle_chars
-    encoded = lines.selectExpr(*key, f"coalesce({_ENCODED.format(content='text')}, X'') AS encoded")
-    encoded = encoded.withColumn("last", F.expr(f"greatest(length(encoded) - {width - 1}, 1)"))
-    blocks = encoded.withColumn("start", F.expr(f"explode(sequence(1, last, {_CHARACTER_BYTES * _SHINGLES_PER_ROW}))"))
-    slots, rows, bands = range(_SHINGLES_PER_ROW), range(similarity.rows), range(similarity.bands)
+    slots, rows, bands = range(_SHINGLES_PER_ROW), range(similarity.rows), similarity.bands
 
-    def shingle(slot: int) -> str:
-        return f"xxhash64(substring(encoded, least(start | {_CHARACTER_BYTES * slot}, last), {width})) AS shingle_{slot}"
+    def binned(row: int, slot: int) -> str:
+        value = f"shiftrightunsigned(xxhash64(shingle_{slot} ^ {row}), {64 - _VALUE_BITS})"
+        return f"shiftleft(pmod({value}, {bands}), {_VALUE_BITS}) | {value} AS hash_{row}_{slot}"
 
-    def minimum(band: int, row: int) -> Column:
-        order = (band << 64) // similarity.bands - (1 << 63) ^ random.Random(f"{band} {row}").getrandbits(56)
-        return F.expr(f"min(least({', '.join(f'hash_{row}_{slot} ^ {order}L' for slot in slots)}))")
+    def minimum(row: int, band: int) -> str:
+        # Clearing the bin's number leaves its own hashes, and no others, below the mark of an empty bin.
+        own = (f"hash_{row}_{slot} ^ {band << _VALUE_BITS}L" for slot in slots)
+        return f"min(least({_EMPTY_BIN}, {', '.join(own)}))"
 
-    hashed = blocks.selectExpr(*key, *map(shingle, slots)).selectExpr(
-        *key, *(f"xxhash64({row}, shingle_{slot}) AS hash_{row}_{slot}" for row in rows for slot in slots)
-    )
-    band_hashes = [F.xxhash64(F.lit(band), *(minimum(band, row) for row in rows)) for band in bands]
-    return hashed.groupBy(*key).agg(F.array(*band_hashes).alias("bands"))
+    def filled(row: int) -> str:
+        following = f"array_remove(slice(concat(bins_{row}, bins_{row}), band + 1, {bands}), {_EMPTY_BIN})"
+        return f"if(bins_{row}[band] = {_EMPTY_BIN}, {following}[0], bins_{row}[band])"
+
+    hashed = _shingle_rows(lines, similarity).selectExpr(*key, *(binned(row, slot) for row in rows for slot in slots))
+    bins = (F.expr(f"array({', '.join(minimum(row, band) for band in range(bands))}) AS bins_{row}") for row in rows)
+    band_hashes = f"transform(sequence(0, {bands - 1}), band -> xxhash64(band, {', '.join(map(filled, rows))}))"
+    return hashed.groupBy(*key).agg(*bins).selectExpr(*key, f"{band_hashes} AS bands")
+
+
+def _shingle_rows(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line as rows of a few hashed shingles; the last shingle is repeated to fill the last row."""
+    width = _CHARACTER_BYTES * similarity.shingle_chars
+    encoded = lines.withColumn("encoded", F.expr(f"coalesce({_ENCODED.format(content='text')}, X'')"))
+    encoded = encoded.withColumn("last", F.expr(f"greatest(length(encoded) - {width - 1}, 1)"))
+    blocks = encoded.withColumn("start", F.expr(f"explode(sequence(1, last, {_CHARACTER_BYTES * _SHINGLES_PER_ROW}))"))
+    starts = {slot: f"least(start | {_CHARACTER_BYTES * slot}, last)" for slot in range(_SHINGLES_PER_ROW)}
+    shingles = (f"xxhash64(substring(encoded, {start}, {width})) AS shingle_{slot}" for slot, start in starts.items())
+    return blocks.selectExpr("*", *shingles)
