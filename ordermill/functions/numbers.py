@@ -28,6 +28,13 @@ def hundredths_sql(amount: str) -> str:
     return f"cast(rint(cast({amount} AS double) * 100) AS bigint)"
 
 
+def whole_number_sql(text: str) -> str:
+    """SQL for the integer that a text such as '4' or '4.0' is exactly equal to; null if there is none."""
+    number = f"try_cast({text} AS decimal(38,28))"
+    rounded_by_the_cast = rf"{text} RLIKE r'\.\d{{28,}}[1-9]'"
+    return f"if({number} = round({number}) AND NOT {rounded_by_the_cast}, try_cast({number} AS int), null)"
+
+
 def ratio_or_zero(dividend: Column | str, divisor: Column | str) -> Column:
     """A quotient that is 0 where it is undefined."""
     return F.coalesce(F.try_divide(dividend, divisor), F.lit(0.0))

@@ -5,37 +5,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.numbers import percent_where, ratio_or_zero
+from ordermill.functions.numbers import percent_where, ratio_or_zero, whole_number_sql
 from ordermill.operators.order_statistics import quantiles
 from ordermill.operators.profile import describe
 from ordermill.operators.reshape import as_segments, as_series, constant_per_group
 from ordermill.plans.orders.summaries import HIGHEST_LOW_SCORE, IS_VALID_SCORE, SCORES
 from ordermill.plans.orders.timeline import IS_DELIVERED
+from ordermill.sources import versions
+from ordermill.sources.folder import Folder
+from ordermill.sources.marketplace import Marketplace
+from ordermill.sources.schemas import SCORES_AS_WRITTEN
 from ordermill.sources.scratch import checkpoint
 
 TOP_CATEGORIES = 20
 TOP_LATE_GROUPS = 25
-MAX_NAMED_OFFENDERS = 100
+OFFENDERS_IN_MESSAGE = 20
 
 COUNTED_COLUMNS = ("order_status", "payment_type_primary", "primary_category")
 PROFILED_COLUMNS = ("total_order_value", "total_freight_value", "freight_ratio", "item_count", "approval_delay_hours")
 
 
 class InvalidReviewScores(ValueError):
-    """The raw reviews hold scores other than the whole numbers 1 to 5."""
+    """The raw reviews hold scores other than the whole numbers 1 to 5; ``table`` is where all of them are listed."""
 
+    def __init__(self, table: str, commonest: str) -> None:
+        super().__init__(f"review scores must be whole numbers from 1 to 5; {table} lists all others; found {commonest}")
+        self.table = table
 
-def check_review_scores(reviews: DataFrame, strict: bool = False) -> DataFrame:
-    """Count each raw score and say whether it is valid; a strict check fails on invalid ones and names them."""
+
+def check_review_scores(reviews: DataFrame) -> DataFrame:
+    """Count each raw score and say whether it is valid."""
     counts = reviews.filter("review_score IS NOT NULL").groupBy("review_score").agg(F.count("*").alias("n"))
-    checked = counts.withColumn("valid", F.expr(IS_VALID_SCORE))
-    if strict:
-        offenders = checked.filter("NOT valid").orderBy(F.desc("n"), "review_score").take(MAX_NAMED_OFFENDERS + 1)
-        if offenders:
-            named = ", ".join(f"{row.review_score} ({row.n} rows)" for row in offenders[:MAX_NAMED_OFFENDERS])
-            more = " and rarer ones" if len(offenders) > MAX_NAMED_OFFENDERS else ""
-            raise InvalidReviewScores(f"review scores must be whole numbers from 1 to 5; found {named}{more}")
-    return checked
+    return counts.withColumn("valid", F.expr(IS_VALID_SCORE))
+
+
+def check_written_scores(market: Marketplace) -> DataFrame:
+    """Count each score as the CSV export wrote it, also those that could not be loaded, and say whether it is valid."""
+    valid = F.expr(f"coalesce({whole_number_sql('score_text')} IN {SCORES}, false)")
+    return market.table(SCORES_AS_WRITTEN).withColumn("valid", valid)
+
+
+def require_valid_scores(market: Marketplace, output: Folder) -> None:
+    """Fail if any score is invalid, after publishing every offending value with its count in ``output``."""
+    written = market.has(SCORES_AS_WRITTEN)
+    checked = check_written_scores(market) if written else check_review_scores(market.table("order_reviews"))
+    offenders = checked.filter("NOT valid").drop("valid")
+    if commonest := offenders.orderBy(F.desc("n"), offenders.columns[0]).take(OFFENDERS_IN_MESSAGE):
+        with versions.publish(output) as version:
+            version.write_table("offenders", offenders)
+        named = ", ".join(f"{score} ({count} rows)" for score, count in commonest)
+        raise InvalidReviewScores(version.table_path("offenders"), named)
 
 
 def frequency_tables(orders: DataFrame) -> DataFrame:

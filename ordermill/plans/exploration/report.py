@@ -23,10 +23,13 @@ _NUMERIC_TYPES = ("int", "bigint", "double")
 def publish_report(market: Marketplace, output: Folder, strict: bool = False) -> DataFrame:
     """Publish the order table, one table per section, and all ``figures`` in long form, which are returned.
 
-    Raw review scores are checked first. A strict run stops at invalid ones before anything is written.
+    Raw review scores are checked first. A strict run
+    stops at invalid ones, and only lists them in ``invalid_scores``.
     """
     tables = market.source_tables()
-    scores = figures.check_review_scores(market.table("order_reviews"), strict)
+    if strict:
+        figures.require_valid_scores(market, output / "invalid_scores")
+    scores = figures.check_review_scores(market.table("order_reviews"))
     with versions.publish(output) as version:
         orders = version.write_table("orders", exploration_table(market))
         sections = {

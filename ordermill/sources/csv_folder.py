@@ -3,30 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
-from functools import partial
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.numbers import whole_number_sql
 from ordermill.session import concurrently
 from ordermill.sources import versions
+from ordermill.sources.csv_survey import OPENS_QUOTE, Layout, literal_paths, survey
 from ordermill.sources.folder import Folder
-from ordermill.sources.schemas import SOURCE_TABLES, ddl
+from ordermill.sources.schemas import SCORES_AS_WRITTEN, SOURCE_TABLES, ddl
 
 logger = logging.getLogger(__name__)
 
 # RFC 4180: a quote is escaped by doubling it, and a quoted field may span lines.
-CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "multiLine": "true"}
-BYTE_ORDER_MARK = "\ufeff"
+CSV_DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"'}
 _MALFORMED = "_malformed_record"
-
-
-class UnreadableExport(Exception):
-    """A file or folder that cannot be loaded as one of the source tables."""
+_SCORE = "review_score"
 
 
 @dataclass(frozen=True)
@@ -38,17 +35,22 @@ class ExportOutcome:
     loaded: int = 0
     quarantined: int = 0
     skipped_because: str | None = None
+    skipped_files: Mapping[str, str] = field(default_factory=dict)
+    damaged_files: Sequence[str] = ()
 
 
 def ingest_csv_folder(source: Folder, output: Folder, aliases: Mapping[str, str] | None = None) -> Folder:
     """Load every table found in ``source`` and return the published version, which Marketplace can open.
 
-    A table is a file or subfolder named after it; ``aliases`` maps other names,
-    without extension, to table names. Columns are matched by header, so their
-    order is free and absent ones become null. Unknown and unreadable files are
-    skipped with a warning, malformed records go to ``quarantine/``, and
-    ``report.json`` lists both. Records may span lines, so each file is read by
-    one task: export large tables as folders of many files with the same header.
+    A table is a file or subfolder named after it; ``aliases`` maps other names, without
+    extension, to table names. Columns are matched by each file's own header, so their order is
+    free and absent ones become null. Unknown and unreadable files are skipped whole with a
+    warning, malformed records go to ``quarantine/``, and ``report.json`` lists both.
+
+    Files are read line by line and by many tasks, unless they hold properly quoted line breaks.
+    One with a quote that never closes is reported as damaged and also read line by line, so the
+    open quote costs its own line and not all that follow. Review scores are also counted as
+    they were written, so that a strict report can name those that could not be loaded.
     """
     if not source.exists():
         raise FileNotFoundError(f"CSV folder {source.path} does not exist")
@@ -71,40 +73,66 @@ def _table_name(export: Folder, aliases: Mapping[str, str]) -> str:
 
 
 def _load(export: Folder, table: str, version: Folder) -> ExportOutcome:
-    try:
-        records = _read_records(export, table)
-    except UnreadableExport as reason:
-        logger.warning("skipping %s: %s", export.path, reason)
-        return ExportOutcome(export.name, skipped_because=str(reason))
+    if table not in SOURCE_TABLES:
+        logger.warning("skipping %s: no source table has this name", export.path)
+        return ExportOutcome(export.name, skipped_because="no source table has this name")
+    declared = SOURCE_TABLES[table]
+    files, skipped = defaultdict(list), {}
+    for path, layout in survey(export.spark, export.files(), declared).items():
+        if isinstance(layout, Layout):
+            files[layout].append(path)
+        else:
+            logger.warning("skipping %s: %s", path, layout)
+            skipped[path] = layout
+    if not files:
+        return ExportOutcome(export.name, skipped_because="it holds no readable file", skipped_files=skipped)
+    damaged = [path for layout, paths in files.items() if layout.damaged for path in paths]
+    for path in damaged:
+        logger.warning("%s is damaged: a quote never closes, so it is read line by line", path)
+
+    columns = {**declared, _SCORE: "string"} if _SCORE in declared else declared
+    records = reduce(DataFrame.union, (_read(export.spark, paths, layout, columns) for layout, paths in files.items()))
+    if _SCORE in declared:
+        written = records.filter(F.col(_SCORE) != "").groupBy(F.col(_SCORE).alias("score_text"))
+        count_scores = partial(version.write_table, SCORES_AS_WRITTEN, written.agg(F.count("*").alias("n")))
+        counts, _ = concurrently(export.spark, partial(_write, _typed_scores(records), table, version), count_scores)
+    else:
+        counts = _write(records, table, version)
+    return ExportOutcome(export.name, table, **counts, skipped_files=skipped, damaged_files=damaged)
+
+
+def _write(records: DataFrame, table: str, version: Folder) -> dict[str, int]:
     malformed = F.col(_MALFORMED).isNotNull()
     tally = Observation()
     counted = records.observe(tally, F.count_if(~malformed).alias("loaded"), F.count_if(malformed).alias("quarantined"))
     version.write_table(table, counted.filter(~malformed).drop(_MALFORMED))
-    outcome = ExportOutcome(export.name, table, **tally.get)
-    if outcome.quarantined:
-        logger.warning("quarantining %d malformed records of %s", outcome.quarantined, export.path)
+    if quarantined := tally.get["quarantined"]:
+        logger.warning("quarantining %d malformed records of %s", quarantined, table)
         (version / "quarantine").write_table(table, records.filter(malformed).withColumnRenamed(_MALFORMED, "record"))
-    return outcome
-
-
-def _read_records(export: Folder, table: str) -> DataFrame:
-    """The table's declared columns, and the raw text of each record that does not fit them."""
-    if table not in SOURCE_TABLES:
-        raise UnreadableExport("no source table has this name")
-    declared = SOURCE_TABLES[table]
-    header = _read_header(export)
-    if not declared.keys() & set(header):
-        raise UnreadableExport(f"it has no header that names a column of {table}")
-    names = [name if name in declared else f"_unused_{index}" for index, name in enumerate(header)]
-    schema = ddl({name: declared.get(name, "string") for name in [*names, _MALFORMED]})
-    reader = export.spark.read.schema(schema).options(**CSV_DIALECT, columnNameOfCorruptRecord=_MALFORMED)
-    columns = [name if name in header else f"cast(null AS {kind}) AS {name}" for name, kind in declared.items()]
-    return reader.csv(export.path, mode="PERMISSIVE").selectExpr(*columns, _MALFORMED)
-
-
-def _read_header(export: Folder) -> list[str]:
-    try:
-        names = export.spark.read.options(**CSV_DIALECT, ignoreCorruptFiles="true").csv(export.path).columns
-    except (PySparkException, Py4JJavaError) as error:
-        raise UnreadableExport(f"its header cannot be read ({str(error).splitlines()[0]})") from error
-    return [name.removeprefix(BYTE_ORDER_MARK).strip('"') for name in names]
+    return tally.get
+
+
+def _read(spark: SparkSession, paths: Sequence[str], layout: Layout, columns: Mapping[str, str]) -> DataFrame:
+    """The given columns of files with one layout, and the raw text of each record that does not fit them."""
+    header = layout.header
+    names = [name if name in columns and name not in header[:at] else f"_unused_{at}" for at, name in enumerate(header)]
+    schema = ddl({name: columns.get(name, "string") for name in [*names, _MALFORMED]})
+    options = {**CSV_DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _MALFORMED}
+    if layout.damaged:
+        line = F.col("value")
+        parsed = F.from_csv(line, schema, options)
+        checked = parsed.withField(_MALFORMED, F.when(line.rlike(OPENS_QUOTE), line).otherwise(parsed[_MALFORMED]))
+        lines = spark.read.text(literal_paths(paths)).filter(~line.isin("", layout.header_line))
+        records = lines.select(F.inline(F.array(checked)))
+    else:
+        records = spark.read.schema(schema).options(**options).csv(literal_paths(paths), multiLine=layout.multi_line)
+    chosen = [name if name in header else f"cast(null AS {kind}) AS {name}" for name, kind in columns.items()]
+    return records.selectExpr(*chosen, _MALFORMED)
+
+
+def _typed_scores(records: DataFrame) -> DataFrame:
+    """Read scores such as '4' and '4.0' as whole numbers; any other text makes its record malformed."""
+    score = F.expr(whole_number_sql(_SCORE))
+    as_written = F.to_csv(F.struct(*records.columns[:-1]), {"escape": '"'})
+    malformed = F.coalesce(_MALFORMED, F.when((F.col(_SCORE) != "") & score.isNull(), as_written))
+    return records.withColumns({_SCORE: score, _MALFORMED: malformed})

@@ -1,0 +1,98 @@
+"""Looking CSV files over before they are parsed: can each be read, what is its header, and do its quotes pair up?"""
+
+from __future__ import annotations
+
+import csv
+import re
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BYTE_ORDER_MARK = "\ufeff"
+FILES_PER_SURVEY = 1000
+
+_QUOTED = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED}"|[^",][^,]*+|)'
+# A line that ends inside a quoted field, one that begins inside such a field, and one that does both.
+OPENS_QUOTE = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
+_CLOSES_QUOTE = rf'\A{_QUOTED}"(?:,{_FIELD})*+\z'
+_STAYS_IN_QUOTES = rf'\A{_QUOTED}",(?:{_FIELD},)*+"{_QUOTED}\z'
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How files are to be parsed. Files of one layout are read together.
+
+    Records of a ``multi_line`` file have properly quoted line breaks. A ``damaged`` file has a quote that never closes.
+    """
+
+    header_line: str
+    multi_line: bool
+    damaged: bool
+
+    @property
+    def header(self) -> list[str]:
+        """The column names."""
+        return next(csv.reader([self.header_line.removeprefix(BYTE_ORDER_MARK)]))
+
+
+def survey(spark: SparkSession, paths: Sequence[str], columns: Iterable[str]) -> dict[str, Layout | str]:
+    """Each file's layout, or why it cannot be loaded as a table with some of these columns."""
+    found: dict[str, Layout | str] = dict.fromkeys(paths, "it has no header that names a column of the table")
+    for start in range(0, len(paths), FILES_PER_SURVEY):
+        readable = list(paths[start : start + FILES_PER_SURVEY])
+        while readable:
+            try:
+                layouts = _layouts(spark.read.text(literal_paths(readable)), columns).collect()
+            except (PySparkException, Py4JJavaError) as error:
+                # Ignoring corrupt files would load their first half unnoticed, so each is left out by name.
+                named = re.search(r"FAILED_READ_FILE.*? file (\S+?)\.\s", str(error))
+                if not named or (path := _as_listed(named[1])) not in readable:
+                    raise
+                readable.remove(path)
+                found[path] = "it cannot be read to its end"
+            else:
+                found.update({_as_listed(path): Layout(*layout) for path, *layout in layouts})
+                break
+    return found
+
+
+def literal_paths(paths: Iterable[str]) -> list[str]:
+    """Paths that Spark's readers don't take for glob patterns."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+
+
+def _as_listed(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _layouts(lines: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One row per file that starts with a header. Any number of tasks can share a file."""
+    names_a_column = rf'(?:\A{BYTE_ORDER_MARK}?|,)"?(?:{"|".join(columns)})"?(?:,|\z)'
+    text = F.col("value")
+    odd = (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+    described = lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.when(text.contains("_") & text.rlike(names_a_column), text).alias("header"),
+        F.monotonically_increasing_id().alias("line"),
+        (text.contains('"') & text.rlike(OPENS_QUOTE) & (odd | ~text.rlike(_STAYS_IN_QUOTES))).alias("opens"),
+        (text.contains('"') & odd & text.rlike(_CLOSES_QUOTE)).alias("closes"),
+    )
+    tallies = {"opens": "opens", "closes": "closes", "either": "opens OR closes"}
+    parts = described.groupBy("path", "block", "header").agg(
+        F.min("line").alias("line"), *(F.expr(f"count_if({sql}) AS {name}") for name, sql in tallies.items())
+    )
+    files = parts.groupBy("path").agg(
+        F.expr("min_by(header, struct(block, line)) AS header"), *(F.sum(name).alias(name) for name in tallies)
+    )
+    # In a sound file such lines open and close a field in turns; some could do either.
+    paired = "either % 2 = 0 AND 2 * least(opens, closes) >= either"
+    return files.filter("header IS NOT NULL").selectExpr(
+        "path", "header", f"opens > 0 AND {paired}", f"opens > 0 AND NOT ({paired})"
+    )

@@ -46,6 +46,27 @@ class Folder:
         names = sorted(status.getPath().getName() for status in system.listStatus(path))
         return [self / name for name in names if not name.startswith((".", "_"))]
 
+    def files(self) -> list[str]:
+        """The full paths of the files at or below this path, without hidden ones."""
+        system, path = self.hadoop()
+        found = []
+        for status in system.listStatus(path):
+            entry = Folder(self.spark, status.getPath().toString())
+            if not entry.name.startswith((".", "_")):
+                found.extend(entry.files() if status.isDirectory() else [entry.path])
+        return sorted(found)
+
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
+
+    def remove(self) -> None:
+        """Delete a folder that the caller has written itself."""
+        system, path = self.hadoop()
+        recursive = True
+        system.delete(path, recursive)
+
     def copy_to(self, target: Folder) -> None:
         """Copy a folder of bounded size, such as a saved model, to a path that is still free."""
         delete_source = overwrite = False

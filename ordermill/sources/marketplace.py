@@ -9,7 +9,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.sources.folder import Folder
-from ordermill.sources.schemas import OPTIONAL_TABLES, SOURCE_TABLES, TABLES, ddl
+from ordermill.sources.schemas import INGEST_TABLES, OPTIONAL_TABLES, SOURCE_TABLES, TABLES, ddl
 from ordermill.sources.small_tables import small_table
 
 Builder = TypeVar("Builder", bound=Callable[..., Any])
@@ -35,7 +35,7 @@ class Marketplace:
         if name in self._tables:
             return self._tables[name]
         if self.has(name):
-            return self._folder.read_table(name, ddl(TABLES[name]))
+            return self._folder.read_table(name, ddl((TABLES | INGEST_TABLES)[name]))
         if name in OPTIONAL_TABLES:
             return small_table(self.spark, [], ddl(TABLES[name]))
         raise FileNotFoundError(f"table {name} not found in {self._location}")

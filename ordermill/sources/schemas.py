@@ -83,7 +83,16 @@ SOURCE_TABLES: dict[str, dict[str, str]] = {
 
 REQUEST_LOG = {"request_id": "bigint", "received_at": "timestamp_ntz", "body": "string"}
 
-TABLES = {**SOURCE_TABLES, "review_requests": REQUEST_LOG, "delivery_requests": REQUEST_LOG}
+TABLES = {
+    **SOURCE_TABLES,
+    "review_requests": REQUEST_LOG,
+    "delivery_requests": REQUEST_LOG,
+    "delivery_request_sellers": {"request_id": "bigint", "primary_seller_id": "string"},
+}
+
+# What the CSV loader adds to the tables: how often each review score was written in which way.
+SCORES_AS_WRITTEN = "review_scores_as_written"
+INGEST_TABLES = {SCORES_AS_WRITTEN: {"score_text": "string", "n": "bigint"}}
 
 # Tables that only add detail to an order. Without them their columns stay null.
 OPTIONAL_TABLES = frozenset({"market_customers", "sellers", "geolocation", "category_translation"})

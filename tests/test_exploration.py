@@ -66,6 +66,14 @@ def test_a_strict_report_names_invalid_scores_and_writes_nothing(spark, odd_dir,
     assert versions.latest(folder) is None
 
 
+def test_a_strict_report_stores_every_offending_score(spark, folder):
+    market = market_of(spark, order_reviews=[{"review_score": score} for score in range(1, 156)])
+    with pytest.raises(InvalidReviewScores) as stopped:
+        publish_report(market, folder, strict=True)
+    assert stopped.value.table in str(stopped.value)
+    assert dict(spark.read.parquet(stopped.value.table).collect()) == dict.fromkeys(range(6, 156), 1)
+
+
 def test_a_folder_without_tables_fails_clearly(spark, folder):
     with pytest.raises(FileNotFoundError, match="no marketplace table"):
         publish_report(Marketplace(spark, folder.path), folder)
