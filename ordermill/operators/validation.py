@@ -1,4 +1,4 @@
-"""Reading and checking JSON request bodies against field rules, entirely inside the JVM.
+"""Reading and checking JSON request bodies against field rules. Only oversized bodies leave the JVM.
 
 Spark's parser reads any value as text without saying whether it was a string,
 and it ignores whatever follows the first complete value. One step settles both:
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.literals import double_sql
+from ordermill.operators.large_bodies import within_parser_limits
 
 MISSING = "__missing__"
 
@@ -108,7 +109,7 @@ def _with_field_values(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def _parse(fields: Sequence[Field]) -> Column:
     """The marked body and the element behind it as ``json.items``, with every field as text."""
-    marked = F.regexp_replace("body", _JSON_STRING, '"_$1')
+    marked = F.regexp_replace(within_parser_limits([field.name for field in fields]), _JSON_STRING, '"_$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"ended":true}]}'))
     item = ", ".join(f"_{field.name}: string" for field in fields)
     schema = f"items array<struct<{item}, ended: boolean>>, broken string"

@@ -61,6 +61,16 @@ def test_malformed_and_unusual_bodies(spark):
     assert_checked_like_python(spark, BODIES)
 
 
+def test_bodies_beyond_the_parsers_limits_are_judged_like_any_other(spark):
+    members = ['"x":' + "[" * 1100 + "]" * 1100, '"x":' + "7" * 1100, f'"{"k" * 60_000}":1', '"amount":0.' + "3" * 1100]
+    valid = [f"{GOOD[:-1]},{member}}}" for member in members]
+    assert all(row.valid for row in check_requests(small_table(spark, zip(valid), "body string"), FIELDS).collect())
+    deep = valid[0][:-1]
+    others = [f'{deep},"{field.name}":{value}}}' for field in FIELDS for value in VALUES]
+    broken = [valid[0].replace("[]", flaw) for flaw in ("[,]", "[}", "[", "[1 []]", "[NaN]")]
+    assert_checked_like_python(spark, [*valid, *others, *broken, deep, f"{deep}}}}}", f"[{valid[0]}]"])
+
+
 def test_every_kind_of_value_in_every_field_also_as_a_repeated_key(spark):
     usual = '"count":1,"amount":2,"state":"SP","seller":"s"'
     layouts = ('{{"{0}":{1}}}', '{{{2},"{0}":{1}}}', '{{"{0}":{1},{2}}}', '{{"{0}":{1},"count":true,"state":"RJ"}}')
