@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.reshape import union_all
 from ordermill.plans.orders.tables import exploration_table
+from ordermill.session import concurrently
 from ordermill.sources import versions
 from ordermill.sources.folder import Folder
 from ordermill.sources.keyed_table import KeyedTable
@@ -19,7 +22,18 @@ from ordermill.sources.small_tables import small_table
 
 LOADED_TABLES = ("market_orders", "order_items", "order_payments", "order_reviews")
 _LOAD = "load_number"
-_NOTE = "load.json"
+_PART = "part"
+_NOTE = "loads.json"
+MAX_PARTS = 1 << 16
+
+
+@dataclass(frozen=True)
+class _Load:
+    """A received load: its id, its version's name, and into how many parts, a power of two, its orders are hashed."""
+
+    load_id: str
+    version: str
+    parts: int
 
 
 @dataclass(frozen=True)
@@ -29,56 +43,66 @@ class IncrementalOrderTable:
     An order row in a load replaces the earlier one; items, payments and reviews
     add to the earlier ones. Only the orders that a load mentions are computed
     and written again. Because the loads are kept, a detail row may arrive long
-    before or after its order.
+    before or after its order. They are kept in parts of about ``rows_per_part``
+    rows by order, and a merge reads only the parts that can hold its orders.
     """
 
     folder: Folder
+    rows_per_part: int = 1_000_000
 
     def merge(self, load: Marketplace, load_id: str) -> None:
         """Apply a load, which also supplies the product catalogue.
 
         A ``load_id`` counts once, so a merge can be repeated, also after an interruption.
         """
-        products = load.table("products")
-        if load_id not in (version.read_json(_NOTE)["load_id"] for version in self._received()):
-            self._receive(load, load_id)
-        received = self._received()
+        products, loads = load.table("products"), self._received()
+        if load_id not in (earlier.load_id for earlier in loads):
+            loads = self._receive(load, load_id, loads)
         applied = self._table.position() or 0
-        for count, version in enumerate(received, start=1):
-            if versions.sequence_number(version) > applied:
-                self._apply(received[:count], products)
+        for number in range(applied + 1, len(loads) + 1):
+            self._apply(loads[:number], products)
 
     def read(self) -> DataFrame:
         """The current table; ``change_kind`` says what the last load did to each order."""
         kind = F.when(F.col(_LOAD) == self._table.position(), F.col("change_kind")).otherwise("unchanged")
         return self._table.read().withColumn("change_kind", kind).drop(_LOAD)
 
-    @property
+    @cached_property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.folder / "table", "order_id")
 
-    def _received(self) -> list[Folder]:
-        return list(versions.newest_first(self.folder / "loads"))[::-1]
+    def _received(self) -> list[_Load]:
+        latest = versions.latest(self.folder / "loads")
+        return [_Load(**entry) for entry in latest.read_json(_NOTE)] if latest else []
 
-    def _receive(self, load: Marketplace, load_id: str) -> None:
+    def _receive(self, load: Marketplace, load_id: str, earlier: list[_Load]) -> list[_Load]:
         tables = {
             name: load.table(name) if load.has(name) else small_table(load.spark, [], ddl(SOURCE_TABLES[name]))
             for name in LOADED_TABLES
         }
+        size = union_all(rows.select() for rows in tables.values()).count()
+        parts = min(1 << (size // self.rows_per_part).bit_length(), MAX_PARTS)
         with versions.publish(self.folder / "loads") as version:
-            number = F.lit(versions.sequence_number(version))
-            version.write_tables({name: rows.withColumn(_LOAD, number) for name, rows in tables.items()})
-            version.write_json(_NOTE, {"load_id": load_id})
+            loads = [*earlier, _Load(load_id, version.name, parts)]
 
-    def _apply(self, loads: list[Folder], products: DataFrame) -> None:
+            def keep(name: str) -> None:
+                rows = tables[name].withColumns({_LOAD: F.lit(len(loads)), _PART: _part_of_order(parts)})
+                version.write_table(name, rows.hint("rebalance", _PART) if parts > 1 else rows, [_PART])
+
+            concurrently(load.spark, *(partial(keep, name) for name in tables))
+            version.write_json(_NOTE, [asdict(entry) for entry in loads])
+        return loads
+
+    def _apply(self, loads: list[_Load], products: DataFrame) -> None:
         """Upsert the orders that the last of these loads mentions."""
-        number = versions.sequence_number(loads[-1])
-        rows = {name: self._read(loads, name) for name in LOADED_TABLES}
-        if len(loads) > 1:
-            mentioned = union_all(self._read(loads[-1:], name).select("order_id") for name in LOADED_TABLES)
+        number = len(loads)
+        rows = {name: self._read(loads[-1:], name, range(loads[-1].parts)) for name in LOADED_TABLES}
+        if number > 1:
             # Once stored, its size is known, and a small load filters the earlier ones without shuffling them.
-            touched = stage(mentioned.distinct())
-            rows = {name: table.join(touched, "order_id", "left_semi") for name, table in rows.items()}
+            touched = stage(union_all(table.select("order_id") for table in rows.values()).distinct())
+            finest = max(load.parts for load in loads)
+            wanted = [part for (part,) in touched.select(_part_of_order(finest)).distinct().collect()]
+            rows = {name: self._read(loads, name, wanted).join(touched, "order_id", "left_semi") for name in rows}
         details = [name for name in SOURCE_TABLES["market_orders"] if name != "order_id"]
         per_order = rows["market_orders"].groupBy("order_id")
         orders = per_order.agg(F.max_by(F.struct(*details), _LOAD).alias("row")).select("order_id", "row.*")
@@ -86,6 +110,15 @@ class IncrementalOrderTable:
         market = Marketplace(self.folder.spark, tables={**rows, "market_orders": orders, "products": products})
         self._table.upsert(exploration_table(market).join(kinds, "order_id").withColumn(_LOAD, F.lit(number)), number)
 
-    def _read(self, loads: list[Folder], name: str) -> DataFrame:
-        reader = self.folder.spark.read.schema(ddl({**SOURCE_TABLES[name], _LOAD: "int"}))
-        return reader.parquet(*(version.table_path(name) for version in loads))
+    def _read(self, loads: list[_Load], name: str, wanted: Sequence[int]) -> DataFrame:
+        """One table's rows in those parts of the loads that overlap the ``wanted`` parts of the finest among them."""
+        paths = []
+        for load in loads:
+            names = {f"{_PART}={part % load.parts}" for part in wanted}
+            table = Folder(self.folder.spark, (self.folder / "loads" / load.version).table_path(name))
+            paths += [part.path for part in table.children() if part.name in names]
+        return self.folder.spark.read.schema(ddl({**SOURCE_TABLES[name], _LOAD: "int"})).parquet(*paths)
+
+
+def _part_of_order(parts: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(parts))

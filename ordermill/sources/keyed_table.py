@@ -1,9 +1,11 @@
-"""A stored table with one row per key that takes upserts without being rewritten each time."""
+"""A stored table with one row per key that takes upserts at the cost of what changed."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,52 +20,61 @@ _NOTE = "change.json"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Each upsert publishes only its own rows; reading lays them over the last full copy.
+    """Each upsert publishes only its own rows as a layer; reading lays the newer layers over the oldest.
 
-    After ``compact_after`` upserts a new full copy is published, which keeps
-    reads short. Versions older than the last full copy are never read again.
-    A table has one writer at a time.
+    Beyond ``compact_after`` layers the newest ones are merged. An older layer joins the merge only
+    if it is at most twice as large as those before it together, so the bulk of the table is not
+    rewritten until the changes have grown to half of it. A table has one writer at a time. It removes
+    the layers that it wrote itself one compaction after they were replaced, when readers have moved on.
     """
 
     folder: Folder
     key: str
     compact_after: int = 16
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def upsert(self, rows: DataFrame, position: int) -> None:
         """Insert or replace whole rows, unique by key. ``position`` notes how far the input has been applied."""
-        live = self._live_versions()
-        self._publish(rows, position, full=not live)
-        if len(live) >= self.compact_after:
-            self._publish(self.read(), position, full=True)
+        layers = self._publish(rows, position, self._note().get("layers", []))
+        if len(layers) > self.compact_after:
+            for name in self._written.difference(layers):
+                (self.folder / name).remove()
+                self._written.remove(name)
+            sizes, merged = [(self.folder / name).size() for name in layers], 2
+            while merged < len(layers) and sizes[merged] <= 2 * sum(sizes[:merged]):
+                merged += 1
+            self._publish(self._overlaid(layers[:merged]).hint("rebalance"), position, layers[merged:])
 
     def position(self) -> int | None:
         """The position of the last upsert, if there was one."""
-        version = versions.latest(self.folder)
-        return version.read_json(_NOTE)["position"] if version else None
+        return self._note().get("position")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live_versions()
-        if not live:
+        layers = self._note().get("layers")
+        if not layers:
             raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
-        reader = self.folder.spark.read.schema(StructType.fromJson(live[0].read_json(_NOTE)["schema"]))
-        *changes, full = (reader.parquet(version.table_path(_ROWS)) for version in live)
+        return self._overlaid(layers)
+
+    def _overlaid(self, layers: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson((self.folder / layers[0]).read_json(_NOTE)["schema"])
+        reader = self.folder.spark.read.schema(schema)
+        *changes, oldest = (reader.parquet((self.folder / name).table_path(_ROWS)) for name in layers)
         if not changes:
-            return full
+            return oldest
         aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)))
-        newest = aged.groupBy(self.key).agg(F.min_by(F.struct(*full.columns), "_age").alias("row")).select("row.*")
-        return newest.unionByName(full.join(aged.select(self.key), self.key, "left_anti"))
+        newest = aged.groupBy(self.key).agg(F.min_by(F.struct(*oldest.columns), "_age").alias("row")).select("row.*")
+        return newest.unionByName(oldest.join(aged.select(self.key), self.key, "left_anti"))
 
-    def _publish(self, rows: DataFrame, position: int, full: bool) -> None:
+    def _publish(self, rows: DataFrame, position: int, older: Sequence[str]) -> list[str]:
+        """Put the rows on top of the older layers, and return all layers from the newest."""
         with versions.publish(self.folder) as version:
+            layers = [version.name, *older]
             version.write_table(_ROWS, rows)
-            version.write_json(_NOTE, {"full": full, "position": position, "schema": rows.schema.jsonValue()})
+            version.write_json(_NOTE, {"layers": layers, "position": position, "schema": rows.schema.jsonValue()})
+        self._written.add(version.name)
+        return layers
 
-    def _live_versions(self) -> list[Folder]:
-        """The versions from the newest back to the last full copy."""
-        live = []
-        for version in versions.newest_first(self.folder):
-            live.append(version)
-            if version.read_json(_NOTE)["full"]:
-                break
-        return live
+    def _note(self) -> dict[str, Any]:
+        version = versions.latest(self.folder)
+        return version.read_json(_NOTE) if version else {}

@@ -1,5 +1,7 @@
 """Merging loads gives the table that building it from all rows gives."""
 
+from pathlib import Path
+
 import pytest
 
 from ordermill.plans.orders.incremental import IncrementalOrderTable
@@ -57,3 +59,16 @@ def test_late_and_early_rows_survive_repeated_and_interrupted_merges(spark, fold
     whole["market_orders"].remove(order("moving", "shipped"))
     assert merged == keyed(exploration_table(market_of(spark, products=PRODUCTS, **whole)), "order_id")
     assert [merged["growing"][name] for name in ("primary_category", "review_score", "review_count")] == ["tools", 5, 2]
+
+
+def test_a_one_order_load_reads_only_its_part_of_the_stored_loads(spark, folder, monkeypatch):
+    keys = [f"o{number}" for number in range(60)]
+    rows = {"market_orders": [order(key, "shipped") for key in keys], "order_items": [item(key, "toys") for key in keys]}
+    table = IncrementalOrderTable(folder, rows_per_part=20)
+    table.merge(market_of(spark, products=PRODUCTS, **rows), "large")
+    read, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *call: read.extend(call[1].inputFiles()) or upsert(*call))
+    table.merge(market_of(spark, products=PRODUCTS, order_items=[item("o7", "toys")]), "small")
+    stored = list(Path(folder.path).glob("loads/*1-*/*/*/*.parquet"))
+    assert len(stored) == 16 and len([file for file in read if "/loads/00000001-" in file]) == 2
+    assert dict(table.read().select("order_id", "item_count").collect()) == {**dict.fromkeys(keys, 1), "o7": 2}

@@ -96,6 +96,18 @@ def test_upserts_replace_by_key_also_across_compaction(spark, folder):
         assert table.position() == position
 
 
+def test_forty_small_upserts_never_rewrite_the_bulk_and_retire_what_they_replace(spark, folder):
+    table = KeyedTable(folder, "id")
+    table.upsert(spark.range(50_000, numPartitions=1).selectExpr("id", "xxhash64(id) AS value"), 0)
+    bulk = versions.latest(folder)
+    for position in range(1, 41):
+        table.upsert(small_table(spark, [(position % 30, position)], "id long, value long"), position)
+    first, *others = folder.children()
+    assert first == bulk and sum(version.size() for version in others) < bulk.size() / 10 and len(others) < 30
+    changed = dict(table.read().filter("value BETWEEN 0 AND 40").collect())
+    assert changed == {position % 30: position for position in range(1, 41)} and table.read().count() == 50_000
+
+
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
     path = scratch_folder(spark, "probe").path
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
