@@ -6,7 +6,6 @@ exactly the rows that the first pass saw.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """Create a fresh shared folder that is removed when the application ends."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+    folder = shared_root(spark) / f"{label}-{uuid.uuid4().hex}"
     system, path = folder.hadoop()
     system.mkdirs(path)
     system.deleteOnExit(path)
@@ -34,16 +33,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Materialise narrow rows that later passes read whole."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_checkpoint_root(spark))
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints").path)
     return rows.checkpoint()
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> Folder:
+    """The folder that ``spark.checkpoint.dir`` names or, where that is unset, one in the session's warehouse."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] != "local":
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return Folder(spark, configured)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ordermill-"))
-    return context.getCheckpointDir()
+    return Folder(spark, warehouse) / "scratch"

@@ -21,12 +21,16 @@ _VERSION_NAME = re.compile(r"(\d{8})-[0-9a-f]{8}")
 @contextmanager
 def publish(folder: Folder) -> Iterator[Folder]:
     """Yield the folder of a new version, and mark it complete if the block succeeds."""
-    last = max(map(sequence_number, _started(folder)), default=0)
-    version = folder / f"{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+    version = folder / f"{next_number(folder):08d}-{uuid.uuid4().hex[:8]}"
     yield version
     version.write_text(MARKER, "")
 
 
+def next_number(folder: Folder) -> int:
+    """The place that the next version of a folder will take."""
+    return max(map(sequence_number, _started(folder)), default=0) + 1
+
+
 def sequence_number(version: Folder) -> int:
     """The place of a version among those of its folder, from 1."""
     return int(_VERSION_NAME.fullmatch(version.name)[1])
