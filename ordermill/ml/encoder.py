@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from ordermill.functions.literals import double_sql, texts_sql
 from ordermill.functions.numbers import zero_filled
 from ordermill.operators.ranking import with_position
-from ordermill.operators.reshape import as_segments
+from ordermill.operators.reshape import as_segments, top_per_group, union_all
+from ordermill.operators.skew import lookup
 from ordermill.operators.validation import MISSING
 from ordermill.session import concurrently
 from ordermill.sources.folder import Folder
-from ordermill.sources.small_tables import collect_bounded
+from ordermill.sources.small_tables import small_table
 
 # An encoded row is two arrays with one entry per source column: the slot that it sets, and the value there.
 SLOTS = "slots"
 VALUES = "slot_values"
 
-# One-hot levels become model parameters. Columns whose values grow with the data must be ordinal.
-MAX_LEVELS = 4096
+# A column's levels are written into the query plan up to this number. More stay a table, and are joined.
+MAX_LISTED_LEVELS = 256
 
 _DOCUMENT = "encoder.json"
 
@@ -71,12 +72,27 @@ class FrequencyCodes:
         return cls(*with_position(counts, [F.desc("n"), F.asc(column)], "code"))
 
 
+@dataclass(frozen=True)
+class LevelTable:
+    """The ``size`` levels of a one-hot column that has many: each ``level`` with its ``place``, ascending from 0."""
+
+    table: DataFrame
+    size: int
+
+    def __len__(self) -> int:
+        return self.size
+
+    def __iter__(self) -> Iterator[str]:
+        """The levels in order. Only a model asks for them, which has a weight of its own for each."""
+        return iter(self.table.toArrow().sort_by("place")["level"].to_pylist())
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Fitted centres and spreads, category levels and frequency codes."""
 
     scales: Mapping[str, Sequence[float]]
-    levels: Mapping[str, Sequence[str]]
+    levels: Mapping[str, Sequence[str] | LevelTable]
     codes: Mapping[str, FrequencyCodes]
 
     @classmethod
@@ -96,7 +112,7 @@ class Encoder:
         """The source columns, in the order of an encoded row's entries."""
         return [*self.scales, *self.levels, *self.codes]
 
-    @property
+    @cached_property
     def slots(self) -> list[Slot]:
         """All slots in order: numeric, one-hot, ordinal."""
         return [
@@ -113,21 +129,40 @@ class Encoder:
     @property
     def width(self) -> int:
         """The number of slots."""
-        return len(self.slots)
+        return len(self.scales) + sum(map(len, self.levels.values())) + len(self.codes)
+
+    def slot_table(self, spark: SparkSession) -> DataFrame:
+        """``slots`` as a table with each one's ``feature_index``, without collecting any level table."""
+        schema = "feature_index int, feature string, kind string, centre double, spread double"
+        listed = [(index, name, "numeric", *scale) for index, (name, scale) in enumerate(self.scales.items())]
+        first, tables = len(listed), []
+        for name, levels in self.levels.items():
+            if isinstance(levels, LevelTable):
+                slots = (f"int({first} + place) AS feature_index", f"'{name}_' || level AS feature", "'onehot' AS kind")
+                tables.append(levels.table.selectExpr(*slots, "double(null) AS centre", "double(null) AS spread"))
+            else:
+                listed += [(index, *Slot(f"{name}_{level}", "onehot")) for index, level in enumerate(levels, first)]
+            first += len(levels)
+        listed += [(index, *Slot(name, "ordinal")) for index, name in enumerate(self.codes, first)]
+        return union_all([small_table(spark, listed, schema), *tables])
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``slots`` and ``slot_values`` to batch or streaming rows.
 
-        An unseen level gets the value 0, and a null or unseen id the first free code.
+        An unseen level gets the value 0, and a null or unseen id the first free code. Rows that share
+        an id or level are spread over the tasks of its join by their first column, which should be their key.
         """
         _require_columns(rows, self.columns)
-        coded = rows
+        coded, places, spread = rows, [], rows.columns[:1]
         for name, codes in self.codes.items():
-            coded = coded.join(codes.table.selectExpr(name, f"code AS _{name}_code"), name, "left")
-        places = (
-            f"int(array_position({texts_sql(levels)}, {_level(name)})) AS _{name}_place"
-            for name, levels in self.levels.items()
-        )
+            coded = lookup(coded, codes.table.selectExpr(name, f"code AS _{name}_code"), [name], spread, codes.size)
+        for name, levels in self.levels.items():
+            if isinstance(levels, LevelTable):
+                known = levels.table.selectExpr("level AS _level", f"place AS _{name}_found")
+                coded = lookup(coded.withColumn("_level", F.expr(_level(name))), known, ["_level"], spread, levels.size)
+                places.append(f"int(coalesce(_{name}_found + 1, 0)) AS _{name}_place")
+            else:
+                places.append(f"int(array_position({texts_sql(levels)}, {_level(name)})) AS _{name}_place")
         slots, values = (f"array({', '.join(entries)})" for entries in zip(*self._entries()))
         return coded.selectExpr("*", *places).selectExpr(*rows.columns, f"{slots} AS {SLOTS}", f"{values} AS {VALUES}")
 
@@ -168,9 +203,11 @@ class Encoder:
 
     def save(self, folder: Folder) -> None:
         """Write the encoder to a new folder."""
-        folder.write_tables({name: codes.table for name, codes in self.codes.items()})
+        tabled = {name: levels for name, levels in self.levels.items() if isinstance(levels, LevelTable)}
+        folder.write_tables({name: stored.table for name, stored in {**self.codes, **tabled}.items()})
+        levels = {**self.levels, **{name: levels.size for name, levels in tabled.items()}}
         sizes = {name: codes.size for name, codes in self.codes.items()}
-        folder.write_json(_DOCUMENT, {"scales": self.scales, "levels": self.levels, "coded": sizes})
+        folder.write_json(_DOCUMENT, {"scales": self.scales, "levels": levels, "coded": sizes})
 
     @classmethod
     def load(cls, folder: Folder) -> Encoder:
@@ -180,7 +217,11 @@ class Encoder:
             name: FrequencyCodes(folder.read_table(name, f"{name} string, n bigint, code bigint"), size)
             for name, size in document["coded"].items()
         }
-        return cls(document["scales"], document["levels"], codes)
+        levels = {
+            name: LevelTable(folder.read_table(name), saved) if isinstance(saved, int) else saved
+            for name, saved in document["levels"].items()
+        }
+        return cls(document["scales"], levels, codes)
 
     def _entries(self) -> Iterator[tuple[str, str]]:
         """SQL for each source column's slot and value. Slots rise from one column to the next."""
@@ -216,10 +257,17 @@ def _fit_scales(train: DataFrame, columns: Sequence[str]) -> dict[str, tuple[flo
     }
 
 
-def _fit_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+def _fit_levels(train: DataFrame, columns: Sequence[str]) -> dict[str, list[str] | LevelTable]:
     if not columns:
         return {}
     distinct = as_segments(train.selectExpr(*(f"{_level(name)} AS {name}" for name in columns)), columns).distinct()
-    found = sorted(collect_bounded(distinct, MAX_LEVELS, "one-hot levels; encode id-like columns as ordinal"))
-    levels = {name: [level for column, level in found if column == name] for name in columns}
-    return {name: seen for name, seen in levels.items() if seen}
+    found = sorted(top_per_group(distinct, ["dimension"], [F.asc("segment")], MAX_LISTED_LEVELS + 1, "place").collect())
+
+    def levels_of(name: str) -> list[str] | LevelTable:
+        listed = [level for column, level, _ in found if column == name]
+        if len(listed) <= MAX_LISTED_LEVELS:
+            return listed
+        every_level = train.selectExpr(f"{_level(name)} AS level").distinct()
+        return LevelTable(*with_position(every_level, [F.asc("level")], "place"))
+
+    return {name: levels for name in columns if (levels := levels_of(name))}

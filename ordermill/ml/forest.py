@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import pairwise
 from typing import Any
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -18,24 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.literals import double_sql
-from ordermill.ml import tree_explainer
-from ordermill.ml.encoder import SLOTS, VALUES, Encoder
-from ordermill.ml.model import IMPACTS, MODEL_DOCUMENT, OUTPUTS, Examples
-from ordermill.operators.reshape import union_all
-from ordermill.session import concurrently, shuffle_width
+from ordermill.ml import trees
+from ordermill.ml.encoder import Encoder
+from ordermill.ml.model import OUTPUTS, Examples
+from ordermill.ml.tree_explainer import TreeExplainer
+from ordermill.ml.trees import MIN_ROWS_PER_LEAF, SEED
+from ordermill.session import concurrently
 from ordermill.sources.folder import Folder
 from ordermill.sources.scratch import scratch_folder
 
 FOREST = "forest"
-SEED = 42
-# Reviews and delivery times are noisy; smaller leaves only memorise single orders.
-MIN_ROWS_PER_LEAF = 20
 # Several small forests side by side keep the cores busier than one large one.
 TREES_PER_INSTALMENT = 50
 
-# The explainer's code travels with the tasks, so executors don't need this package installed.
-cloudpickle.register_pickle_by_value(tree_explainer)
-
 Instalment = RandomForestClassificationModel | RandomForestRegressionModel
 
 
@@ -80,11 +73,13 @@ class Forest:
 
     def explain(self, encoded: DataFrame, output_index: str = "0") -> DataFrame:
         """Add ``impacts``: each entry's exact Shapley value for the given output."""
-        return self._with_impacts(encoded, output_index, self._explainer(encoded.sparkSession).shapley_values)
+        explainer = self._explainer(encoded.sparkSession)
+        return trees.with_impacts(encoded, self.encoder.width, output_index, explainer.shapley_values)
 
     def occlude(self, encoded: DataFrame, output_index: str = "0") -> DataFrame:
         """Add ``impacts``: by how much the given output falls when each entry alone is set to 0."""
-        return self._with_impacts(encoded, output_index, self._explainer(encoded.sparkSession).occlusion_impacts)
+        explainer = self._explainer(encoded.sparkSession)
+        return trees.with_impacts(encoded, self.encoder.width, output_index, explainer.occlusion_impacts)
 
     def importances(self) -> np.ndarray:
         """Each slot's share of the mean decrease in impurity; all 0 if no tree splits."""
@@ -97,65 +92,21 @@ class Forest:
 
     def save(self, folder: Folder) -> None:
         """Write the trees to a new folder, in Spark ML's format."""
-        saves = (partial(part.save, _part(folder, index).path) for index, part in enumerate(self.instalments))
-        concurrently(folder.spark, *saves)
-        folder.write_json(MODEL_DOCUMENT, {"classes": self.classes, "instalments": len(self.instalments)})
+        trees.save_ensembles(folder, self.instalments, self.classes)
 
     @classmethod
     def load(cls, folder: Folder, encoder: Encoder) -> Forest:
         """Read a saved forest."""
-        saved = folder.read_json(MODEL_DOCUMENT)
-        kind = RandomForestClassificationModel if saved["classes"] else RandomForestRegressionModel
-        loads = (partial(kind.load, _part(folder, index).path) for index in range(saved["instalments"]))
-        return cls(encoder, tuple(concurrently(folder.spark, *loads)), tuple(saved["classes"]), folder)
-
-    def _with_impacts(self, encoded: DataFrame, output_index: str, measure: Callable[..., np.ndarray]) -> DataFrame:
-        """Tasks receive ``measure`` with at most n_trees * 2 ** (max_depth + 1) nodes, however large the data is."""
-        width = self.encoder.width
-
-        @F.pandas_udf("array<double>")
-        def impacts(slots: pd.Series, values: pd.Series, outputs: pd.Series) -> pd.Series:
-            places = np.stack(slots)
-            rows = np.zeros((len(places), width))
-            np.put_along_axis(rows, places, np.stack(values), axis=1)
-            return pd.Series(list(np.take_along_axis(measure(rows, outputs.to_numpy()), places, axis=1)))
-
-        # These rows are small but costly, and Spark would size their partitions by bytes alone.
-        spread = encoded.repartition(shuffle_width(encoded.sparkSession))
-        return spread.withColumn(IMPACTS, impacts(SLOTS, VALUES, F.expr(output_index)))
-
-    def _explainer(self, spark: SparkSession) -> tree_explainer.TreeExplainer:
-        """Read the nodes from the saved model, the only form in which Spark ML shows them to Python."""
+        saved = trees.load_ensembles(folder, RandomForestClassificationModel, RandomForestRegressionModel)
+        return cls(encoder, *saved, folder)
+
+    def _explainer(self, spark: SparkSession) -> TreeExplainer:
         folder = self.saved_in
         if folder is None:
             folder = scratch_folder(spark, FOREST)
             self.save(folder)
         shares = "transform(impurityStats, weight -> weight / aggregate(impurityStats, 0D, (sum, term) -> sum + term))"
-        nodes = union_all(
-            spark.read.parquet((_part(folder, index) / "data").path).selectExpr(f"{index} part", "treeID", "nodeData.*")
-            for index in range(len(self.instalments))
-        )
-        table = nodes.selectExpr(
-            "part",
-            "treeID",
-            "id",
-            "if(leftChild < 0, -1, split.featureIndex) AS feature",
-            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "array(leftChild - id, rightChild - id) AS steps",
-            f"{shares if self.classes else 'array(prediction)'} AS value",
-        )
-        ordered = table.toArrow().sort_by([(name, "ascending") for name in ("part", "treeID", "id")])
-
-        def matrix(name: str) -> np.ndarray:
-            return ordered[name].combine_chunks().flatten().to_numpy().reshape(len(ordered), -1)
-
-        return tree_explainer.TreeExplainer(
-            roots=np.flatnonzero(ordered["id"].to_numpy() == 0),
-            features=ordered["feature"].to_numpy(),
-            thresholds=ordered["threshold"].to_numpy(),
-            children=matrix("steps") + np.arange(len(ordered))[:, np.newaxis],
-            values=matrix("value"),
-        )
+        return trees.read_explainer(folder, shares if self.classes else "array(prediction)")
 
 
 def grow_forests(examples: Examples, tree_counts: Sequence[int], max_depth: int) -> list[Forest]:
@@ -177,7 +128,3 @@ def grow_forests(examples: Examples, tree_counts: Sequence[int], max_depth: int)
     ends = sorted({*range(TREES_PER_INSTALMENT, max(tree_counts), TREES_PER_INSTALMENT), *tree_counts})
     grown = concurrently(examples.rows.sparkSession, *(partial(grow, *span) for span in pairwise([0, *ends])))
     return [Forest(examples.encoder, tuple(grown[: ends.index(count) + 1]), examples.classes) for count in tree_counts]
-
-
-def _part(folder: Folder, index: int) -> Folder:
-    return folder / f"trees-{index}"

@@ -105,4 +105,7 @@ def _fit(examples: Examples, family: str, tolerance: float) -> LogisticRegressio
         maxIter=MAX_ITERATIONS,
         tol=tolerance,
     )
-    return estimator.fit(examples.rows.coalesce(max(SINGLE_STAGE_TASKS, examples.size // MIN_ROWS_PER_FURTHER_TASK)))
+    fitted = estimator.fit(examples.rows.coalesce(max(SINGLE_STAGE_TASKS, examples.size // MIN_ROWS_PER_FURTHER_TASK)))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ValueError(f"the logistic fit has not converged after {MAX_ITERATIONS} iterations")
+    return fitted

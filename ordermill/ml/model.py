@@ -23,6 +23,7 @@ MAX_CLASSES = 100
 # Estimators pass over their examples many times, so tasks should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
+MAX_SMALL_TASKS = 32
 
 
 class Model(Protocol):
@@ -52,8 +53,8 @@ class Model(Protocol):
 class Examples:
     """Checkpointed train rows with ``features``, ``label`` and ``weight``.
 
-    They are partitioned and sorted by key, so seeded estimators give the same
-    model however the input was ordered and whichever tasks are retried.
+    They are partitioned by their number alone and sorted by key, so seeded estimators give the
+    same model on any cluster, however the input was ordered and whichever tasks are retried.
     """
 
     rows: DataFrame
@@ -78,8 +79,7 @@ class Examples:
     def _arrange(cls, labelled: DataFrame, encoder: Encoder, key: str, size: int, classes: tuple[int, ...]) -> Examples:
         if size == 0:
             raise ValueError("there are no train rows to fit a model on")
-        cores = labelled.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(ceil(size / MIN_ROWS_PER_TASK), cores), ceil(size / MAX_ROWS_PER_TASK))
+        tasks = max(min(ceil(size / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS), ceil(size / MAX_ROWS_PER_TASK))
         ordered = encoder.encode(labelled).repartition(tasks, key).sortWithinPartitions(key)
         vectors = encoder.with_vector(ordered).selectExpr("features", "double(label) AS label", "weight")
         return cls(checkpoint(vectors), encoder, size, classes)

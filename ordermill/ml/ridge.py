@@ -2,45 +2,52 @@
 
 Cross products add up over rows. One aggregation therefore serves any number of
 targets and time periods, where fitting each model by itself would read the
-data again every time.
+data again every time. They stay sparse, and the normal equations are solved by
+conjugate gradients, so a model may have any number of one-hot levels.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.literals import integers_sql
 from ordermill.ml.encoder import SLOTS, VALUES, Encoder
 from ordermill.ml.linear import PENALTY, LinearModel
-from ordermill.sources.small_tables import collect_bounded
+from ordermill.sources.scratch import stage
 
-MAX_SUMS = 10_000_000
+# More cross products than this stay a table, which each step of the solver then reads.
+MAX_COLLECTED_SUMS = 5_000_000
 _NEGLIGIBLE_VARIANCE = 1e-12
+_RELATIVE_RESIDUAL = 1e-15
 
 
 @dataclass(frozen=True)
 class CrossProducts:
-    """Sums of products (row, column, sum) among the slots, a constant 1 and the targets, in that order."""
+    """Sums of products among the slots, a constant 1 and the targets, in that order.
+
+    Each of the ``parts`` lists ``(row, column, total)`` for one triangle of that symmetric matrix.
+    """
 
     encoder: Encoder
     targets: tuple[str, ...]
-    sums: np.ndarray
+    parts: tuple[pa.Table | DataFrame, ...]
 
     def __add__(self, other: CrossProducts) -> CrossProducts:
-        return replace(self, sums=np.concatenate([self.sums, other.sums]))
+        return replace(self, parts=self.parts + other.parts)
 
-    @property
+    @cached_property
     def size(self) -> int:
         """The number of rows summed."""
-        constant = self.encoder.width
-        return round(self.sums[(self.sums[:, :2] == constant).all(axis=1), 2].sum())
+        return round(self._column(self.encoder.width)[self.encoder.width])
 
     def ridge(self, target: str, restandardise: bool = False) -> LinearModel:
         """Minimise the summed squared errors plus the squared coefficients; the intercept is free.
@@ -49,52 +56,127 @@ class CrossProducts:
         on just these rows: dividing a slot by its spread equals multiplying its
         penalty by its variance, and a level without rows gets coefficient 0.
         """
-        width = self.encoder.width
-        matrix = self._matrix()
-        means = matrix[width] / self.size
-        scatter = matrix - self.size * np.outer(means, means)
+        width, order = self.encoder.width, self._order
+        outcome = width + 1 + self.targets.index(target)
+        means = self._column(width) / self.size
+        squares = self._summed(lambda rows, columns, totals: np.bincount(rows, totals * (rows == columns), order))
+        spreads = np.maximum(squares - self.size * means**2, 0)
         penalties = np.full(width, PENALTY)
         if restandardise:
             numeric = slice(len(self.encoder.scales))
-            varies = np.diag(scatter)[numeric] > _NEGLIGIBLE_VARIANCE * np.diag(matrix)[numeric]
-            penalties[numeric] *= np.where(varies, np.diag(scatter)[numeric] / self.size, 1.0)
-        outcome = width + 1 + self.targets.index(target)
-        coefficients = np.linalg.solve(scatter[:width, :width] + np.diag(penalties), scatter[:width, outcome])
+            varies = spreads[numeric] > _NEGLIGIBLE_VARIANCE * squares[numeric]
+            penalties[numeric] *= np.where(varies, spreads[numeric] / self.size, 1.0)
+
+        def penalised_scatter_times(vector: np.ndarray) -> np.ndarray:
+            padded = np.pad(vector, (0, order - width))
+            return (self._times(padded) - self.size * means * (means @ padded))[:width] + penalties * vector
+
+        wanted = (self._column(outcome) - self.size * means * means[outcome])[:width]
+        coefficients = _conjugate_gradients(penalised_scatter_times, wanted, spreads[:width] + penalties)
         intercept = means[outcome] - means[:width] @ coefficients
         return LinearModel(self.encoder, coefficients[np.newaxis], np.array([intercept]))
 
-    def _matrix(self) -> np.ndarray:
-        upper = np.zeros((self.encoder.width + 1 + len(self.targets),) * 2)
-        np.add.at(upper, tuple(self.sums[:, :2].astype(int).T), self.sums[:, 2])
-        return upper + np.triu(upper, 1).T
+    @property
+    def _order(self) -> int:
+        return self.encoder.width + 1 + len(self.targets)
+
+    def _column(self, index: int) -> np.ndarray:
+        return self._times(np.arange(self._order) == index)
+
+    def _times(self, vector: np.ndarray) -> np.ndarray:
+        def product(rows: np.ndarray, columns: np.ndarray, totals: np.ndarray) -> np.ndarray:
+            mirrored = np.bincount(columns, totals * vector[rows] * (rows != columns), len(vector))
+            return np.bincount(rows, totals * vector[columns], len(vector)) + mirrored
+
+        return self._summed(product)
+
+    def _summed(self, measure: Callable[..., np.ndarray]) -> np.ndarray:
+        """Add up a vector that is computed from arrays of rows, columns and totals, wherever those lie."""
+
+        def in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vector = np.atleast_1d(sum((measure(*map(np.asarray, batch.columns)) for batch in batches), 0.0))
+            yield pa.record_batch({"place": np.flatnonzero(vector), "value": vector[vector != 0]})
+
+        total = np.zeros(self._order)
+        for part in self.parts:
+            if isinstance(part, DataFrame):
+                found = part.mapInArrow(in_task, "place long, value double").groupBy("place").sum("value").toArrow()
+                total[found[0].to_numpy()] += found[1].to_numpy()
+            else:
+                total += measure(*(column.to_numpy() for column in part.columns))
+        return total
 
 
 def cross_products(
     encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column], period: Sequence[str] = ()
 ) -> dict[tuple, CrossProducts]:
-    """The cross products per value of the ``period`` columns, in one pass over only the slots that each row sets."""
+    """The cross products per value of the ``period`` columns, over only the slots that each row sets."""
+    sums = _sums(encoded, encoder, targets, period)
+    collected = sums.limit(MAX_COLLECTED_SUMS + 1).toArrow()
+    if len(collected) <= MAX_COLLECTED_SUMS:
+        places = defaultdict(list)
+        for place, *key in zip(range(len(collected)), *(collected[name].to_pylist() for name in period)):
+            places[tuple(key)].append(place)
+        parts = {key: collected.drop_columns(period).take(own) for key, own in places.items()}
+    else:
+        stored = stage(sums)
+        parts = {}
+        for key in stored.select(*period).distinct().collect():
+            own = stored.filter(F.struct(*period) == F.struct(*map(F.lit, key))) if period else stored
+            parts[tuple(key)] = own.drop(*period)
+    return {key: CrossProducts(encoder, tuple(targets), (part,)) for key, part in parts.items()}
+
+
+def fit_ridges(encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column]) -> dict[str, LinearModel]:
+    """One ridge regression per named target, all from the same cross products of the encoded train rows."""
+    found = cross_products(encoded, encoder, targets)
+    if not found:
+        raise ValueError("there are no train rows to fit a model on")
+    return {name: found[()].ridge(name) for name in targets}
+
+
+def _sums(encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column], period: Sequence[str]) -> DataFrame:
+    """Products with the slots that every row sets are plain columns; only pairs of one-hot slots need a row each."""
     extra = range(encoder.width, encoder.width + 1 + len(targets))
     extended = encoded.select(
         *period,
         F.expr(f"concat({SLOTS}, {integers_sql(extra)}) AS slots"),
         F.concat(VALUES, F.array(F.lit(1.0), *targets.values())).alias("values"),
     )
-    entries = combinations_with_replacement(range(len(encoder.columns) + len(extra)), 2)
-    first, second = map(integers_sql, zip(*entries))
-    products = (
+    hot = range(len(encoder.scales), len(encoder.scales) + len(encoder.levels))
+    fixed_entries = [entry for entry in range(len(encoder.columns) + len(extra)) if entry not in hot]
+    fixed_slots = integers_sql([*range(hot.start), *range(encoder.width - len(encoder.codes), extra.stop)])
+    products = ", ".join(f"sum(value * values[{entry}])" for entry in fixed_entries)
+    with_fixed = (
+        extended.selectExpr("*", "inline(arrays_zip(slots, values)) AS (row, value)")
+        .groupBy(*period, "row")
+        .agg(F.expr(f"array({products}) AS totals"))
+        .selectExpr(*period, "row", f"inline(arrays_zip({fixed_slots}, totals)) AS (column, total)")
+        .filter(f"row <= column OR NOT array_contains({fixed_slots}, row)")
+    )
+    if not hot:
+        return with_fixed
+    first, second = map(integers_sql, zip(*combinations_with_replacement(hot, 2)))
+    among_hot = (
         extended.selectExpr("*", f"inline(arrays_zip({first}, {second})) AS (i, j)")
         .groupBy(*period, F.expr("slots[i]"), F.expr("slots[j]"))
         .agg(F.expr("sum(values[i] * values[j])"))
     )
-    sums = defaultdict(list)
-    for *key, row, column, total in collect_bounded(products, MAX_SUMS, "cross products"):
-        sums[tuple(key)].append((row, column, total))
-    return {key: CrossProducts(encoder, tuple(targets), np.array(found)) for key, found in sums.items()}
-
-
-def fit_ridges(encoded: DataFrame, encoder: Encoder, targets: Mapping[str, Column]) -> dict[str, LinearModel]:
-    """One ridge regression per named target, all from a single pass over the encoded train rows."""
-    found = cross_products(encoded, encoder, targets)
-    if not found:
-        raise ValueError("there are no train rows to fit a model on")
-    return {name: found[()].ridge(name) for name in targets}
+    return with_fixed.union(among_hot)
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], wanted: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system, preconditioned by its diagonal, to the precision of doubles."""
+    solution, residual = np.zeros(len(wanted)), wanted.copy()
+    direction = residual / diagonal
+    error = initial_error = residual @ direction
+    while error > _RELATIVE_RESIDUAL**2 * initial_error:
+        image = multiply(direction)
+        step = error / (direction @ image)
+        solution += step * direction
+        residual -= step * image
+        error, previous_error = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / previous_error * direction
+    return solution

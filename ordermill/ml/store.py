@@ -20,6 +20,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.ml.boosting import BOOSTED, BoostedTrees
 from ordermill.ml.encoder import Encoder
 from ordermill.ml.forest import FOREST, Forest
 from ordermill.ml.linear import LinearModel
@@ -81,7 +82,7 @@ class Run:
     @cached_property
     def model(self) -> Model:
         """The saved model."""
-        kind = Forest if self.record["model_type"] == FOREST else LinearModel
+        kind = {FOREST: Forest, BOOSTED: BoostedTrees}.get(self.record["model_type"], LinearModel)
         return kind.load(self.folder / _MODEL, self.encoder)
 
 

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ordermill.ml import encoder as encoding
+from ordermill.ml import linear, ridge
 from ordermill.ml.attribution import background_output, occlusion_impacts, top_features
-from ordermill.ml.encoder import SLOTS, VALUES, Encoder, FeatureSet
+from ordermill.ml.boosting import BoostedTrees, boost
+from ordermill.ml.encoder import SLOTS, VALUES, Encoder, FeatureSet, LevelTable
 from ordermill.ml.forest import Forest, grow_forests
 from ordermill.ml.linear import fit_logistic
 from ordermill.ml.model import IMPACTS, OUTPUTS, Examples
@@ -72,10 +73,54 @@ def test_unseen_and_missing_values_encode_after_a_round_trip(spark, encoder, fol
     assert vectors["old"]["features"].toArray()[2:].tolist() == [0, 1, 0, 0, 0]
 
 
-def test_an_id_like_column_is_refused_as_one_hot(rows, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 100)
-    with pytest.raises(ValueError, match="encode id-like columns as ordinal"):
-        Encoder.fit(rows, FeatureSet((), onehot=("id",)))
+def test_five_thousand_levels_stay_a_table_and_fit_a_ridge(spark, folder):
+    level = "format_string('%04d', id % 5000) AS level"
+    rows = spark.range(10_000, numPartitions=2).selectExpr("id", level, "double(id % 5000) AS amount")
+    Encoder.fit(rows, FeatureSet((), onehot=("level",))).save(folder)
+    encoder = Encoder.load(folder)
+    assert isinstance(encoder.levels["level"], LevelTable)
+    names = [f"level_{number:04d}" for number in range(5000)]
+    assert [row.feature for row in sorted(encoder.slot_table(spark).collect())] == encoder.slot_names == names
+    encoded = encoder.encode(rows.union(spark.sql("SELECT -1, 'unseen', 0")))
+    hot = dict(encoded.select("id", encoder.hot_slots()).collect())
+    assert hot == {-1: [], **{number: [number % 5000] for number in range(10_000)}}
+    (model,) = fit_ridges(encoder.encode(rows), encoder, {"amount": F.col("amount")}).values()
+    assert model.coefficients[0] == pytest.approx((np.arange(5000) - 2499.5) * 2 / 3)
+
+
+def test_a_ridge_is_the_same_when_its_cross_products_stay_a_table(rows, monkeypatch):
+    encoder = Encoder.fit(rows, FeatureSet(("x",), ("colour",)))
+    (collected,) = fit_ridges(encoder.encode(rows), encoder, {"amount": F.col("amount")}).values()
+    monkeypatch.setattr(ridge, "MAX_COLLECTED_SUMS", 3)
+    (distributed,) = fit_ridges(encoder.encode(rows), encoder, {"amount": F.col("amount")}).values()
+    assert distributed.coefficients == pytest.approx(collected.coefficients)
+
+
+def test_a_logistic_fit_that_has_not_converged_fails(rows, encoder, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 3)
+    with pytest.raises(ValueError, match="not converged after 3 iterations"):
+        fit_logistic(Examples.balanced(rows, encoder, "stars", "id"))
+
+
+def test_a_forest_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    def importances(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(20_000, numPartitions=cores).selectExpr("id", "sin(id) AS x", "cos(7 * id) AS y")
+        encoder = Encoder.fit(rows, FeatureSet(("x", "y")))
+        return grow_forests(Examples.unweighted(rows, encoder, F.expr("x + y"), "id"), [4], 3)[0].importances()
+
+    assert importances(2) == pytest.approx(importances(4), abs=1e-9)
+
+
+def test_boosted_trees_reload_and_their_shapley_values_add_up(spark, rows, encoder, folder):
+    (fitted,) = boost(Examples.unweighted(rows, encoder, F.col("amount"), "id"), [(4, 3)])
+    fitted.save(folder)
+    loaded, encoded = BoostedTrees.load(folder, encoder), encoder.encode(rows.filter("id < '012'"))
+    explained = keyed(loaded.explain(loaded.predict(encoded), "if(id = '000', null, 0)"), "id")
+    assert explained.pop("000")[IMPACTS] is None
+    (background,), predicted = background_output(spark, loaded), keyed(fitted.predict(encoded), "id")
+    for key, row in explained.items():
+        assert row[OUTPUTS] == predicted[key][OUTPUTS] == [pytest.approx(background + sum(row[IMPACTS]))]
 
 
 @pytest.mark.parametrize("model", ["regressor", "classifier"])
