@@ -38,6 +38,6 @@ def asof_join(
         *(f"{amount} AS _own_{name}" for name, amount in totals.items()),
     )
     asking = left.selectExpr("*", f"coalesce(2 * {second} + 1, {BEFORE_ALL_TICKS}) AS {TICK}")
-    timeline = with_time_blocks(asking.unionByName(offered, allowMissingColumns=True), [identity])
+    timeline = with_time_blocks(asking.unionByName(offered, allowMissingColumns=True), [identity], [keys])
     running = Running(keys, sums={name: f"_own_{name}" for name in totals}, maxima={"match": "_offer"})
     return running.over_earlier_ticks(timeline).filter("_offer IS NULL").selectExpr(*left.columns, "match", *totals)

@@ -31,15 +31,15 @@ class Classification:
         shares = filled.select(*group, "_true", "_guess", "n", ratio_or_zero("n", "support").alias("share_of_true"))
         return shares.withColumnsRenamed({"_true": self.truth, "_guess": self.predicted})
 
-    def class_report(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    def class_report(self, rows: DataFrame, group: Sequence[str], weight: str = "1") -> DataFrame:
         """One row per group and class with its own and the group's figures; any division by zero gives 0.
 
-        Macro F1 averages the classes that occur in the group as true or predicted.
+        Macro F1 averages the classes that occur in the group as true or predicted. Each row counts ``weight`` times.
         """
         is_true, is_guess = f"{self.truth} = _class", f"{self.predicted} = _class"
         guesses = ", ".join(f"sum(if({is_true} AND {self.predicted} = {value}, n, 0))" for value in self.classes)
         tallies = (
-            self._counts(rows, group)
+            self._counts(rows, group, weight)
             .withColumn("_class", F.explode(F.lit(list(self.classes))))
             .groupBy(*group, "_class")
             .agg(
@@ -99,8 +99,8 @@ class Classification:
         macro = F.when(F.count("auc").over(classes) == len(self.classes), F.avg("auc").over(classes))
         return areas.withColumn("macro_auc", macro).drop("wins")
 
-    def _counts(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*group, self.truth, self.predicted).agg(F.count("*").alias("n"))
+    def _counts(self, rows: DataFrame, group: Sequence[str], weight: str = "1") -> DataFrame:
+        return rows.groupBy(*group, self.truth, self.predicted).agg(F.expr(f"sum({weight}) AS n"))
 
 
 def strongest_class(strengths: str, classes: Sequence[int]) -> Column:

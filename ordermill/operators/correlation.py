@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.ranking import with_counts_below
 from ordermill.operators.reshape import as_series
-from ordermill.sources.scratch import scratch_folder
+from ordermill.operators.skew import SALT, SALTS, join_groups, salted, salts_in_use
+from ordermill.sources.scratch import checkpoint
 
 HIGH_CORRELATION = 0.8
 
@@ -67,31 +68,31 @@ def spearman(rows: DataFrame, columns: Sequence[str]) -> dict[Pair, float | None
 
     A column's ranks depend only on which rows its partner leaves out. So each
     distinct value is ranked once over all rows and once more per column that has
-    nulls, instead of once per pair. ``rows`` should be materialised.
+    nulls, instead of once per pair. All columns are ranked together as one long table,
+    so the number of shuffles does not grow with them. ``rows`` should be materialised.
     """
     has_nulls = rows.selectExpr(*(f"any({name} IS NULL)" for name in columns)).first()
     subset_of = {name: f"with_{name}" if gaps else "all_rows" for name, gaps in zip(columns, has_nulls)}
-    subsets = {subset: f"{name} IS NOT NULL" for name, subset in subset_of.items()}
-    ranks = _value_ranks(rows, columns, subsets)
-    ranked = rows.selectExpr(*(f"cast({name} AS double) AS {name}" for name in columns))
-    for name in columns:
-        renamed = (f"{subset} AS {name}_{subset}" for subset in subsets)
-        ranked = ranked.join(ranks.filter(f"series = '{name}'").selectExpr(f"value AS {name}", *renamed), name, "left")
+    ranked = mean_rank_columns(rows, columns, {subset: f"{name} IS NOT NULL" for name, subset in subset_of.items()})
     rank_pairs = {(a, b): (f"{a}_{subset_of[b]}", f"{b}_{subset_of[a]}") for a, b in combinations(columns, 2)}
     moments = pair_moments(ranked, list(rank_pairs.values()))
     return {pair: moments[rank_pair].correlation for pair, rank_pair in rank_pairs.items()}
 
 
-def _value_ranks(rows: DataFrame, columns: Sequence[str], subsets: dict[str, str]) -> DataFrame:
-    """The mean rank of each column's distinct values within each subset of the rows.
-
-    The table is stored by column, so Spark sees each part's size and can spare
-    the rows a shuffle where a column has few values.
-    """
-    flagged = rows.selectExpr(*columns, *(f"{condition} AS {subset}" for subset, condition in subsets.items()))
-    values = as_series(flagged, columns, keep=list(subsets))
-    counts = values.groupBy("series", "value").agg(*(F.count_if(subset).alias(subset) for subset in subsets))
+def mean_rank_columns(rows: DataFrame, columns: Sequence[str], subsets: dict[str, str]) -> DataFrame:
+    """For each row, ``<column>_<subset>``: its value's mean rank among the rows that meet the subset's condition."""
+    flags = (f"{condition} AS {subset}" for subset, condition in subsets.items())
+    numbered = checkpoint(rows.selectExpr(*columns, *flags, "monotonically_increasing_id() AS _row"))
+    values = as_series(salted(numbered, ["_row"]), columns, keep=["_row", SALT, *subsets])
+    counts = values.groupBy("series", "value").agg(salts_in_use(), *(F.count_if(name).alias(name) for name in subsets))
     ranks = with_counts_below(counts, ["series"], "value", list(subsets)).selectExpr(
-        "value", *(f"{subset}_below + ({subset} + 1) / 2 AS {subset}" for subset in subsets), "series"
+        "series", "value", SALTS, *(f"{subset}_below + ({subset} + 1) / 2 AS {subset}" for subset in subsets)
+    )
+    ranked = join_groups(values.drop(*subsets), ranks, ["series", "value"])
+    ranked = ranked.withColumn("column", F.array_position(F.lit(list(columns)), F.col("series")))
+    spread_out = (
+        F.expr(f"max(if(column = {number}, {subset}, null)) AS {name}_{subset}")
+        for number, name in enumerate(columns, start=1)
+        for subset in subsets
     )
-    return scratch_folder(rows.sparkSession, "ranks").write_table("ranks", ranks, partition_by=["series"])
+    return ranked.groupBy("_row").agg(*spread_out).drop("_row")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.literals import double_sql
 from ordermill.functions.numbers import hundredths_sql
 from ordermill.functions.times import epoch_second_sql
-from ordermill.operators.running import BEFORE_ALL_TICKS, BLOCK, SALT, TICK, Running, with_time_blocks
+from ordermill.operators.running import BEFORE_ALL_TICKS, BLOCK, SALT, TICK, Running, heavy_flag, with_time_blocks
 from ordermill.operators.time_split import IS_TRAIN, IS_VAL
 from ordermill.session import concurrently
 
@@ -64,6 +64,7 @@ def with_history(
     pools: Sequence[Pool],
     usable: str = "true",
     fill: bool = True,
+    first_pool_prefix: str | None = None,
 ) -> DataFrame:
     """Add each history's count and means over the row's past.
 
@@ -71,24 +72,68 @@ def with_history(
     earlier time; members' times are whole seconds. Rows that are not ``usable``
     have no past and are in nobody's. With an empty past the means are those of
     the whole pool if ``fill`` is set, else null. The ``identity`` columns tell
-    rows apart. ``rows`` is read several times and should be materialised.
+    rows apart. ``rows`` is read several times and should be materialised. With a
+    ``first_pool_prefix``, every row also gets the figures of the first pool, named so.
     """
     tick = f"coalesce(if({usable}, {epoch_second_sql(time)}, null), {BEFORE_ALL_TICKS}) AS {TICK}"
+    groups = [[history.key] for history in histories]
     blocks, fallbacks = concurrently(
         rows.sparkSession,
-        lambda: with_time_blocks(rows.selectExpr("*", tick), identity),
+        lambda: with_time_blocks(rows.selectExpr("*", tick), identity, groups),
         lambda: pool_means(rows, histories, pools, usable) if fill else [{} for _ in pools],
     )
     result = blocks
     for history in histories:
-        amounts = {}
-        for index, pool in enumerate(pools):
-            counts = f"({pool.members}) AND {TICK} > {BEFORE_ALL_TICKS} AND {history.key} IS NOT NULL"
-            amounts[_total(index, history.count)] = f"if({counts}, 1L, 0L)"
-            amounts.update({_total(index, name): _share(counts, sql) for name, sql in history.means.items()})
+        amounts = _amounts(history, pools, f"{TICK} > {BEFORE_ALL_TICKS}")
+        figures = _figures(history, pools, fallbacks)
+        if first_pool_prefix:
+            of_first = _figures(history, [Pool(pools[0].members)], fallbacks)
+            figures.update({first_pool_prefix + name: figure for name, figure in of_first.items()})
         totals = Running([history.key], amounts).over_earlier_ticks(result, source=blocks)
-        result = totals.withColumns(_figures(history, pools, fallbacks)).drop(*amounts)
-    return result.drop(TICK, BLOCK, SALT)
+        result = totals.withColumns(figures).drop(*amounts)
+    return result.drop(TICK, BLOCK, SALT, *map(heavy_flag, groups))
+
+
+def with_known_history(
+    rows: DataFrame,
+    asked_at: str,
+    known_at: str,
+    identity: Sequence[str],
+    histories: Sequence[History],
+    usable: str,
+    pools: Sequence[Pool] = POOLS_BY_SPLIT,
+) -> DataFrame:
+    """Add each history's count and means over only the outcomes that were known when the row was ``asked_at``.
+
+    A row knows the ``usable`` members of its pool whose ``known_at`` is strictly earlier, but never
+    itself. Where it knows none with its key, or is not usable, its count is 0 and its means cover all
+    rows that it knows; they are null if there are none. ``rows`` should be materialised.
+    """
+    outcomes = {name: sql for history in histories for name, sql in history.means.items()}
+    everyone = History("_everyone", "_known", {f"_all_{name}": sql for name, sql in outcomes.items()})
+    # Each row appears twice in time: once where it asks, and once where its outcome becomes known.
+    events = rows.selectExpr("*", f"0 AS {everyone.key}", "explode(array(true, false)) AS _asks")
+    tick = F.expr(f"coalesce({epoch_second_sql(f'if(_asks, {asked_at}, {known_at})')}, {BEFORE_ALL_TICKS})")
+    events = events.filter(f"_asks OR ({usable}) AND {known_at} IS NOT NULL").withColumn(TICK, tick)
+    result = blocks = with_time_blocks(events, identity, [[history.key] for history in (*histories, everyone)])
+    for history in (*histories, everyone):
+        totals = Running([history.key], _amounts(history, pools, "NOT _asks")).over_earlier_ticks(result, blocks)
+        own = _amounts(history, pools, f"({usable}) AND {known_at} < {asked_at}")
+        entitled = "true" if history is everyone else usable
+        others = {name: F.expr(f"if({entitled}, {name} - {amount}, 0)") for name, amount in own.items()}
+        result = totals.withColumns(others).withColumns(_figures(history, pools, [{} for _ in pools])).drop(*own)
+    filled = result.filter("_asks").withColumns({name: F.coalesce(name, f"_all_{name}") for name in outcomes})
+    return filled.select(*rows.columns, *(name for history in histories for name in (history.count, *history.means)))
+
+
+def _amounts(history: History, pools: Sequence[Pool], condition: str) -> dict[str, str]:
+    """SQL for what a row that meets the condition adds to each total of each pool."""
+    amounts = {}
+    for index, pool in enumerate(pools):
+        counts = f"({pool.members}) AND {condition} AND {history.key} IS NOT NULL"
+        amounts[_total(index, history.count)] = f"if({counts}, 1L, 0L)"
+        amounts.update({_total(index, name): _share(counts, sql) for name, sql in history.means.items()})
+    return amounts
 
 
 def _figures(history: History, pools: Sequence[Pool], fallbacks: Sequence[PoolMeans]) -> dict[str, Column]:

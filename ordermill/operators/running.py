@@ -1,8 +1,8 @@
 """Running aggregates per key that never put a whole key into one task.
 
-A key's rows are cut into blocks that follow the order. One window runs inside
-each block, a second over the key's block totals, and the two are combined. The
-rows themselves are shuffled once.
+A heavy key's rows are cut into blocks that follow the order. One window runs inside
+each block, a second over the key's block totals, and the two are combined. Any other
+key is a single block. The rows themselves are shuffled once.
 """
 
 from __future__ import annotations
@@ -12,11 +12,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.literals import doubles_sql, integers_sql
+from ordermill.functions.literals import integers_sql
 from ordermill.session import shuffle_width
 
 BLOCK = "_block"
@@ -30,15 +31,23 @@ MAX_BLOCKS = 4096
 PROBES_PER_BLOCK = 100
 
 
-def with_time_blocks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+def with_time_blocks(rows: DataFrame, identity: Sequence[str], groups: Sequence[Sequence[str]] = ()) -> DataFrame:
     """Add ``_block`` and ``_salt`` to rows with a whole-number ``_tick``, so that no pair of them holds many rows.
 
     Blocks are cut at estimated quantiles of the ticks, and each tick that is a cut
     forms a block by itself. A tick with a large share of the rows is a cut several
     times over. Its rows never see each other, so they are salted that many ways by
-    their ``identity``. The estimates decide only the balance, never a result.
+    their ``identity``. For each of the ``groups`` that will be aggregated, a flag marks the
+    keys with half a block's worth of rows. The estimates decide only the balance, never a result.
     """
-    cuts = Counter(_estimate_cuts(rows.select(TICK)))
+    blocks = min(2 * shuffle_width(rows.sparkSession), MAX_BLOCKS)
+    hashes = {heavy_flag(group): f"hash({', '.join(group)})" for group in groups}
+    ticks, *keys = _probes(rows.selectExpr(TICK, *hashes.values()), blocks * PROBES_PER_BLOCK)
+    for (flag, key_hash), probed in zip(hashes.items(), keys):
+        values, counts = np.unique(probed, return_counts=True)
+        heavy = values[2 * blocks * counts >= len(probed)].tolist() or [0]
+        rows = rows.withColumn(flag, F.expr(f"{key_hash} IN ({', '.join(map(str, heavy))})"))
+    cuts = Counter(np.sort(ticks)[np.arange(1, blocks) * len(ticks) // blocks].tolist() if len(ticks) else [0])
     starts = sorted({-inf, *cuts, *(tick + 1 for tick in cuts)})
     salts = integers_sql(max(cuts[start], 1) for start in starts)
     placed = Bucketizer(splits=[*starts, inf], inputCol=TICK, outputCol=BLOCK).transform(rows)
@@ -46,6 +55,11 @@ def with_time_blocks(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     return placed.withColumns({BLOCK: F.expr(f"int({BLOCK})"), SALT: F.expr(salt)})
 
 
+def heavy_flag(group: Sequence[str]) -> str:
+    """The column in which ``with_time_blocks`` marks the heavy keys of a group."""
+    return f"_heavy_{'_'.join(group)}"
+
+
 @dataclass(frozen=True)
 class Running:
     """Named SQL expressions to sum, and to take the maximum of, over the earlier rows of a non-null group."""
@@ -59,7 +73,10 @@ class Running:
 
         ``source`` may give the same rows at a point where they are cheaper to read again.
         """
-        return self._add(rows, rows if source is None else source, [BLOCK, SALT], f"{TICK} RANGE")
+        heavy = heavy_flag(self.group)
+        cell = {f"_own{name}": F.expr(f"if({heavy}, {name}, 0)") for name in (BLOCK, SALT)}
+        source = (rows if source is None else source).filter(heavy)
+        return self._add(rows.withColumns(cell), source.withColumns(cell), [*cell], f"{TICK} RANGE").drop(*cell)
 
     def over_smaller_values(self, rows: DataFrame, value: str) -> DataFrame:
         """Add the aggregates along a column that is unique per group, to rows whose ``_block`` rises with it."""
@@ -68,7 +85,7 @@ class Running:
     def _add(self, rows: DataFrame, source: DataFrame, block: Sequence[str], order: str) -> DataFrame:
         cell = [*self.group, *block]
         totals = source.groupBy(*cell).agg(*map(F.expr, self._aggregates()))
-        earlier_blocks = _before(self.group, f"{BLOCK} RANGE")
+        earlier_blocks = _before(self.group, f"{block[0]} RANGE")
         carried = totals.selectExpr(
             *cell,
             *(f"sum({name}) {earlier_blocks} AS _{name}" for name in self.sums),
@@ -88,12 +105,10 @@ class Running:
         ]
 
 
-def _estimate_cuts(ticks: DataFrame) -> list[int]:
-    """Like Spark's own range partitioning, this looks at a bounded number of probes, however many tasks there are."""
-    blocks = min(2 * shuffle_width(ticks.sparkSession), MAX_BLOCKS)
-    probes = ticks.sample(min(1.0, blocks * PROBES_PER_BLOCK / max(ticks.count(), 1)), seed=0)
-    shares = doubles_sql(index / blocks for index in range(1, blocks))
-    return probes.selectExpr(f"percentile_approx({TICK}, {shares}, {8 * blocks})").first()[0] or [0]
+def _probes(rows: DataFrame, count: int) -> list[np.ndarray]:
+    """Like Spark's own range partitioning, this looks at a bounded number of rows, however many tasks there are."""
+    sample = rows.sample(min(1.0, count / max(rows.count(), 1)), seed=0)
+    return [column.to_numpy() for column in sample.toArrow().columns]
 
 
 def _before(partition: Sequence[str], order: str) -> str:
