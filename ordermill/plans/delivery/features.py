@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.numbers import hundredths_sql
 from ordermill.operators.asof import asof_join
-from ordermill.operators.history import POOLS_BY_SPLIT, History, Pool, with_history
+from ordermill.operators.history import (
+    POOLS_BY_SPLIT,
+    TRAIN_POOL,
+    History,
+    Pool,
+    PoolMeans,
+    pool_means,
+    with_history,
+    with_known_history,
+)
 from ordermill.operators.order_statistics import column_quantiles
 from ordermill.operators.reshape import union_all
 from ordermill.operators.time_split import DEFAULT_FRACTIONS, IS_TEST, IS_TRAIN, SplitFractions, with_time_split
@@ -54,6 +63,7 @@ SELLER_HISTORY = History(
     means={"seller_hist_avg_delivery_days": TARGET, "seller_hist_late_rate": IS_SLOW},
 )
 HISTORY_FEATURES = (SELLER_HISTORY.count, *SELLER_HISTORY.means)
+HAS_SELLER = f"{SELLER_HISTORY.key} IS NOT NULL"
 
 
 def delivery_rows(
@@ -92,10 +102,24 @@ def with_bulk(rows: DataFrame, volume_threshold: float | None) -> DataFrame:
     return flagged.withColumn("inter_state_x_bulky_flag", bulky_across_states())
 
 
-def with_seller_history(rows: DataFrame, pools: Sequence[Pool] = POOLS_BY_SPLIT) -> DataFrame:
+def with_seller_history(
+    rows: DataFrame, pools: Sequence[Pool] = POOLS_BY_SPLIT, first_pool_prefix: str | None = None
+) -> DataFrame:
     """Add the seller's volume, mean duration and slow share over strictly earlier orders."""
-    has_seller = f"{SELLER_HISTORY.key} IS NOT NULL"
-    return with_history(rows, "purchase_ts", ["order_id"], [SELLER_HISTORY], pools, usable=has_seller)
+    return with_history(
+        rows, "purchase_ts", ["order_id"], [SELLER_HISTORY], pools, HAS_SELLER, first_pool_prefix=first_pool_prefix
+    )
+
+
+def cold_start_history(rows: DataFrame) -> PoolMeans:
+    """The mean duration and slow share that a train row without a past gets."""
+    return pool_means(rows, [SELLER_HISTORY], TRAIN_POOL, HAS_SELLER)[0]
+
+
+def seller_history_at_approval(rows: DataFrame) -> DataFrame:
+    """Add ``as_of_ts``, the approval or else the purchase, and the seller's record over orders delivered by then."""
+    asking = rows.withColumn("as_of_ts", F.coalesce("approved_ts", "purchase_ts"))
+    return with_known_history(asking, "as_of_ts", "delivered_ts", ["order_id"], [SELLER_HISTORY], HAS_SELLER)
 
 
 def feature_rows(market: Marketplace, config: DeliveryConfig, volume_threshold: float | None) -> DataFrame:

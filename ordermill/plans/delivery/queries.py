@@ -8,21 +8,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import doubles_sql
 from ordermill.ml.attribution import background_output, top_features
 from ordermill.ml.forest import FOREST
 from ordermill.ml.model import IMPACTS, OUTPUTS
-from ordermill.ml.store import CONFIG
+from ordermill.ml.store import CONFIG, ModelStore
+from ordermill.operators.history import TRAIN_POOL
 from ordermill.operators.time_split import TRAIN, VAL, split_sizes
 from ordermill.plans.delivery import evaluation, experiments, features, scoring, target, training
-from ordermill.plans.delivery.config import STANDARD_FEATURES, TARGET, DeliveryConfig
+from ordermill.plans.delivery.config import NUMERIC_CANDIDATES, STANDARD_FEATURES, TARGET, DeliveryConfig
 from ordermill.plans.delivery.diagnostics import DeliveryDiagnostics
 from ordermill.plans.delivery.preparation import prepare
-from ordermill.plans.delivery.requests import REQUEST_FIELDS, request_features
+from ordermill.plans.delivery.requests import REQUEST_FIELDS, history_at_request_time, request_features
 from ordermill.plans.delivery.training import RIDGE_LOG, TREE_COUNTS, TREE_DEPTH, DeliveryMatrix, Treatment
 from ordermill.plans.request_log import checked_once, publish_outcomes, validate_log
 from ordermill.session import concurrently
 from ordermill.sources.marketplace import Marketplace
-from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.scratch import checkpoint, scratch_folder
 from ordermill.sources.small_tables import small_table
 
 _LOGGED = Treatment(log=True)
@@ -47,6 +49,12 @@ def seller_delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("order_id", "split", *features.HISTORY_FEATURES)
 
 
+def seller_history_at_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's seller's volume, speed and slow share from only the orders that had arrived by its approval."""
+    rows = _rows(spark, data_dir, "primary_seller_id", "approved_ts", "delivered_ts")
+    return features.seller_history_at_approval(rows).select("order_id", "split", "as_of_ts", *features.HISTORY_FEATURES)
+
+
 def seller_history_lagged_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest snapshot of its seller's delivery record, as of purchase time."""
     return features.lagged_seller_snapshots(_rows(spark, data_dir, "primary_seller_id"))
@@ -136,7 +144,7 @@ def delivery_tree_search(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = (TREE_DEPTH, sizes[TRAIN], sizes[VAL])
     return small_table(
         spark,
-        [(FOREST, trial.forest.n_trees, *shared, trial.target_mae, trial.mae_days, trial is best) for trial in trials],
+        [(FOREST, trial.model.n_trees, *shared, trial.target_mae, trial.mae_days, trial is best) for trial in trials],
         "family string, n_trees int, max_depth int, train_rows bigint, val_rows bigint,"
         " val_log_mae double, val_mae_days double, best boolean",
     )
@@ -168,6 +176,18 @@ def delivery_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, f"model string, split string, n bigint, chosen boolean, {figures}")
 
 
+def delivery_boosted_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the grid of boosted trees, save the winner, and predict every order with the reloaded run."""
+    market, workspace, config = Marketplace(spark, data_dir), scratch_folder(spark, "workspace"), DeliveryConfig()
+    workspace.write_json(CONFIG, config.to_document())
+    run = training.train_boosted(market, workspace, (workspace / CONFIG).path, training.BOOSTING_GRID)
+    rows = features.feature_rows(market, config, run.record["volume_threshold"])
+    predicted = training.Forecaster.of(run).predict(run.encoder.encode(rows), "predicted_days")
+    winner = (f"{run.record['settings'][name]} AS {name}" for name in ("n_trees", "max_depth"))
+    errors = f"{doubles_sql(run.record['val_target_maes'])} AS val_log_maes"
+    return predicted.selectExpr("order_id", "split", TARGET, "predicted_days", *winner, errors)
+
+
 def delivery_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log one ridge run per treatment of the target, and compare them from the runs table."""
     workspace = scratch_folder(spark, "workspace")
@@ -225,6 +245,24 @@ def delivery_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_features(checked.filter("valid")).drop("received_at", "body", "faults", "valid")
 
 
+def delivery_request_history_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seller's delivery record as of each valid request's arrival, so that callers need not send it."""
+    market = Marketplace(spark, data_dir)
+    checked = checked_once(market.table("delivery_requests"), REQUEST_FIELDS)
+    return history_at_request_time(market, checked.filter("valid"))
+
+
+def promoted_delivery_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare, train on all selected features, promote, and answer every logged request with looked-up history."""
+    market, workspace = Marketplace(spark, data_dir), scratch_folder(spark, "workspace")
+    prepare(market, workspace)
+    run = ModelStore(workspace, TARGET).promote(training.train(market, workspace))
+    answers = scoring.answer_requests(market.table("delivery_requests"), run, history_from=market)
+    numeric = F.when(F.col("valid"), F.lit(run.config["numeric"]).cast("array<string>")).alias("numeric_features")
+    outcomes = publish_outcomes(answers, workspace / "answers")
+    return outcomes.select("request_id", "valid", numeric, *features.HISTORY_FEATURES, *scoring.ANSWER_COLUMNS)
+
+
 def delivery_request_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a baseline run and answer every logged delivery request with it."""
     market, workspace = Marketplace(spark, data_dir), scratch_folder(spark, "workspace")
@@ -276,7 +314,9 @@ def _standard_matrix(market: Marketplace) -> DeliveryMatrix:
 
 
 def _diagnostics(spark: SparkSession, data_dir: str) -> DeliveryDiagnostics:
-    return DeliveryDiagnostics(_rows_with_bulk(spark, data_dir, *features.NUMBERS_AT_APPROVAL, "primary_seller_id"))
+    rows = _rows_with_bulk(spark, data_dir, *features.NUMBERS_AT_APPROVAL, "primary_seller_id")
+    candidates = features.with_seller_history(rows, TRAIN_POOL).selectExpr(*NUMERIC_CANDIDATES, TARGET)
+    return DeliveryDiagnostics(checkpoint(candidates))
 
 
 def _promise(spark: SparkSession, data_dir: str) -> DataFrame:

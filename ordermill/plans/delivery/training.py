@@ -10,16 +10,24 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.ml.boosting import BOOSTED, Grid, boost
 from ordermill.ml.encoder import Encoder, FeatureSet
 from ordermill.ml.forest import Forest, grow_forests
 from ordermill.ml.model import OUTPUTS, Examples, Model
 from ordermill.ml.ridge import fit_ridges
 from ordermill.ml.store import CONFIG, PREPARED_ROWS, SUMMARY, Metrics, ModelStore, Run
+from ordermill.operators.history import PoolMeans
 from ordermill.operators.regression import error_metrics
 from ordermill.operators.reshape import as_series
 from ordermill.operators.time_split import IS_TRAIN, IS_VAL, TEST, VAL, split_sizes
 from ordermill.plans.delivery.config import TARGET, DeliveryConfig
-from ordermill.plans.delivery.features import approval_rows, feature_rows, fit_tail_threshold, fit_volume_threshold
+from ordermill.plans.delivery.features import (
+    approval_rows,
+    cold_start_history,
+    feature_rows,
+    fit_tail_threshold,
+    fit_volume_threshold,
+)
 from ordermill.session import concurrently
 from ordermill.sources.folder import Folder
 from ordermill.sources.marketplace import Marketplace
@@ -29,6 +37,8 @@ RIDGE_LOG, RIDGE_RAW, TREES = "ridge_log", "ridge_raw", "trees"
 # The forests that are tried: their tree counts and their depth.
 TREE_COUNTS = (100, 150)
 TREE_DEPTH = 6
+# The boosted settings that are tried: trees and depth.
+BOOSTING_GRID = ((150, 4), (200, 5), (150, 5))
 
 
 @dataclass(frozen=True)
@@ -67,9 +77,9 @@ class Forecaster:
 
 @dataclass(frozen=True)
 class Trial:
-    """A forest with its mean absolute error on the val rows, on the scale that it learned and in days."""
+    """A tree model with its mean absolute error on the val rows, on the scale that it learned and in days."""
 
-    forest: Forest
+    model: Model
     target_mae: float | None
     mae_days: float | None
 
@@ -98,6 +108,15 @@ class DeliveryMatrix:
         """The rows with their slots."""
         return self.encoder.encode(self.rows)
 
+    @cached_property
+    def history_defaults(self) -> PoolMeans:
+        """The seller history that stands in where a request's seller has none."""
+        return cold_start_history(self.rows)
+
+    def examples(self, treatment: Treatment) -> Examples:
+        """The train rows as tree models learn from them."""
+        return Examples.unweighted(self.rows.filter(IS_TRAIN), self.encoder, treatment.target(), "order_id")
+
     def ridges(self, treatments: Mapping[str, Treatment]) -> dict[str, Forecaster]:
         """One ridge regression per treatment, from a single pass over the train rows."""
         targets = {name: treatment.target() for name, treatment in treatments.items()}
@@ -106,8 +125,7 @@ class DeliveryMatrix:
 
     def forests(self, treatment: Treatment, tree_counts: Sequence[int] = TREE_COUNTS) -> list[Forest]:
         """One forest per tree count, fitted on the train rows."""
-        examples = Examples.unweighted(self.rows.filter(IS_TRAIN), self.encoder, treatment.target(), "order_id")
-        return grow_forests(examples, tree_counts, TREE_DEPTH)
+        return grow_forests(self.examples(treatment), tree_counts, TREE_DEPTH)
 
     def measure(self, forecasters: Mapping[str, Forecaster]) -> Metrics:
         """The error metrics of all forecasters on the val and test rows, in one pass. An empty split is left out."""
@@ -129,15 +147,19 @@ def with_residual(forecasts: DataFrame) -> DataFrame:
 
 
 def try_forests(matrix: DeliveryMatrix, treatment: Treatment) -> list[Trial]:
-    """Fit every forest of the grid, and measure them all in one pass over the val rows."""
-    forests = matrix.forests(treatment)
+    """Fit and measure every forest of the grid."""
+    return _trials(matrix, matrix.forests(treatment), treatment)
+
+
+def _trials(matrix: DeliveryMatrix, models: Sequence[Model], treatment: Treatment) -> list[Trial]:
+    """Measure all models in one pass over the val rows."""
     rows, errors = matrix.encoded.filter(IS_VAL), []
-    for index, forest in enumerate(forests):
-        rows = forest.predict(rows).withColumn(f"output_{index}", F.col(OUTPUTS)[0])
+    for index, model in enumerate(models):
+        rows = model.predict(rows).withColumn(f"output_{index}", F.col(OUTPUTS)[0])
         output = F.col(f"output_{index}")
         misses = (output - treatment.target(), treatment.days(output) - F.col(TARGET))
         errors.append(F.array(*(F.avg(F.abs(miss)) for miss in misses)))
-    return [Trial(forest, *found) for forest, found in zip(forests, rows.agg(*errors).first())]
+    return [Trial(model, *found) for model, found in zip(models, rows.agg(*errors).first())]
 
 
 def best_of(trials: Sequence[Trial]) -> Trial:
@@ -147,14 +169,36 @@ def best_of(trials: Sequence[Trial]) -> Trial:
 
 def train(market: Marketplace, workspace: Folder, config_path: str | None = None, with_trees: bool = True) -> Run:
     """Train on the latest prepared features, or on rows rebuilt from the configuration at ``config_path``."""
+    matrix, config, prepared = _training_data(market, workspace, config_path)
+    return train_on(matrix, config, workspace, with_trees, prepared)
+
+
+def train_boosted(
+    market: Marketplace, workspace: Folder, config_path: str | None = None, grid: Grid = BOOSTING_GRID
+) -> Run:
+    """Like ``train``, but search a grid of boosted trees. The record lists each setting's ``val_target_maes``."""
+    matrix, config, prepared = _training_data(market, workspace, config_path)
+    treatment = Treatment(config.log_target, fit_tail_threshold(matrix.rows) if config.cap_target else None)
+    trials = _trials(matrix, boost(matrix.examples(treatment), grid), treatment)
+    winner = Forecaster(best_of(trials).model, treatment)
+    details = {
+        "prepared_version": prepared and prepared.name,
+        "rows": split_sizes(matrix.rows),
+        "val_target_maes": [trial.target_mae for trial in trials],
+    }
+    return save_run(workspace, matrix, config, winner, BOOSTED, matrix.measure({BOOSTED: winner}), details)
+
+
+def _training_data(
+    market: Marketplace, workspace: Folder, config_path: str | None
+) -> tuple[DeliveryMatrix, DeliveryConfig, Folder | None]:
     if config_path:
         config = DeliveryConfig.read(market.spark, config_path)
-        return train_on(DeliveryMatrix.build(market, config), config, workspace, with_trees)
+        return DeliveryMatrix.build(market, config), config, None
     prepared = ModelStore(workspace, TARGET).prepared()
     config = DeliveryConfig.from_document(prepared.read_json(CONFIG))
     volume_threshold = prepared.read_json(SUMMARY)["volume_threshold"]
-    matrix = DeliveryMatrix.fit(prepared.read_table(PREPARED_ROWS), config.features, volume_threshold)
-    return train_on(matrix, config, workspace, with_trees, prepared)
+    return DeliveryMatrix.fit(prepared.read_table(PREPARED_ROWS), config.features, volume_threshold), config, prepared
 
 
 def train_on(
@@ -170,14 +214,15 @@ def train_on(
     """
     cap = fit_tail_threshold(matrix.rows) if config.cap_target else None
     configured = Treatment(config.log_target, cap)
-    forecasters, trials, sizes = concurrently(
+    forecasters, trials, sizes, _ = concurrently(
         matrix.rows.sparkSession,
         lambda: matrix.ridges({RIDGE_LOG: Treatment(True, cap), RIDGE_RAW: Treatment(False, cap)}),
         lambda: try_forests(matrix, configured) if with_trees else [],
         lambda: split_sizes(matrix.rows),
+        lambda: matrix.history_defaults,
     )
     if trials:
-        forecasters = {TREES: Forecaster(best_of(trials).forest, configured), **forecasters}
+        forecasters = {TREES: Forecaster(best_of(trials).model, configured), **forecasters}
     metrics = matrix.measure(forecasters)
     eligible = [name for name, forecaster in forecasters.items() if forecaster.treatment == configured]
     chosen = min(eligible, key=lambda name: metrics[name].get(VAL, {}).get("mae", inf))
@@ -198,7 +243,7 @@ def save_run(
     val, test = (metrics[name].get(split, {}) for split in (VAL, TEST))
     gaps = {key: test[key] - val[key] for key in ("mae", "r2") if None not in (val.get(key), test.get(key))}
     fitted = {"volume_threshold": matrix.volume_threshold, "target_cap": forecaster.treatment.cap}
-    record = {**details, **fitted, "val_to_test_gaps": gaps}
+    record = {**details, **fitted, "history_defaults": matrix.history_defaults, "val_to_test_gaps": gaps}
     return ModelStore(workspace, TARGET).save_run(forecaster.model, name, metrics, config.to_document(), record)
 
 

@@ -38,6 +38,8 @@ def order_facts(market: Marketplace, columns: Sequence[str], where: str = "true"
         orders = _with_party(orders, market.table("market_customers"), "customer", "customer_id")
     if wanted & _FROM_REVIEWS:
         orders = _with_reviews(orders, market)
+    if "review_answered_ts" in wanted:
+        orders = orders.join(summaries.answer_times(market.table("order_reviews")), "order_id", "left")
     if wanted & (_FROM_ITEMS | _FROM_PRODUCTS | _FROM_PAYMENTS | _FROM_PARTIES):
         orders = _with_items(orders, market, with_products=bool(wanted & _FROM_PRODUCTS))
     if wanted & _FROM_PAYMENTS:

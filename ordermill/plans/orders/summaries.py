@@ -7,12 +7,12 @@ all lines sends only one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.geography import padded_zip
 from ordermill.functions.numbers import rounded_quotient
-from ordermill.functions.times import parse_time
+from ordermill.functions.times import EPOCH, parse_time
 
 SCORES = (1, 2, 3, 4, 5)
 HIGHEST_LOW_SCORE = 3
@@ -67,9 +67,8 @@ def summarise_reviews(reviews: DataFrame) -> DataFrame:
 
     An invalid creation time counts as oldest. Ties go to the greatest review id, then the greatest score.
     """
-    review = F.struct(parse_time("review_creation_date").alias("created"), "review_id", "review_score")
     per_order = (
-        reviews.select("order_id", "review_score", review.alias("review"))
+        reviews.select("order_id", "review_score", _recency().alias("review"))
         .groupBy("order_id")
         .agg(
             F.expr("count(*) AS review_count"),
@@ -88,6 +87,18 @@ def summarise_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
+def answer_times(reviews: DataFrame) -> DataFrame:
+    """Per order: when its latest review was answered; of reviews that tie as latest, the earliest valid time."""
+    # Counted backwards, the earliest answer is the greatest and an invalid one still the least.
+    answers = reviews.withColumn("until_epoch", F.expr(EPOCH) - parse_time("review_answer_timestamp"))
+    latest = F.max(F.struct(_recency(), "until_epoch"))
+    return answers.groupBy("order_id").agg((F.expr(EPOCH) - latest["until_epoch"]).alias("review_answered_ts"))
+
+
+def _recency() -> Column:
+    return F.struct(parse_time("review_creation_date").alias("created"), "review_id", "review_score")
+
+
 def summarise_locations(geolocation: DataFrame) -> DataFrame:
     """Per padded zip prefix: the number of points and their mean position, skipping nulls and NaNs."""
     return geolocation.groupBy(padded_zip("geolocation_zip_code_prefix").alias("zip_code_prefix")).agg(

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.buckets import bucket_label
 from ordermill.functions.numbers import rounded_product
-from ordermill.operators.history import POOLS_BY_SPLIT, TRAIN_POOL, History, PoolMeans, pool_means, with_history
+from ordermill.operators.history import (
+    POOLS_BY_SPLIT,
+    TRAIN_POOL,
+    History,
+    PoolMeans,
+    pool_means,
+    with_history,
+    with_known_history,
+)
 from ordermill.operators.order_statistics import quantiles
 from ordermill.operators.reshape import as_series
 from ordermill.operators.time_split import DEFAULT_FRACTIONS, IS_TRAIN, SplitFractions, with_time_split
@@ -147,6 +155,12 @@ def with_review_history(rows: DataFrame, histories: Sequence[History] = HISTORIE
     return with_history(rows, "purchase_ts", ["order_id"], histories, POOLS_BY_SPLIT, usable=IS_COMPLETE)
 
 
+def review_history_at_delivery(rows: DataFrame) -> DataFrame:
+    """Add ``as_of_ts``, the delivery or else the purchase, and the record of the reviews answered by then."""
+    asking = rows.withColumn("as_of_ts", F.coalesce("delivered_ts", "purchase_ts"))
+    return with_known_history(asking, "as_of_ts", "review_answered_ts", ["order_id"], HISTORIES, IS_COMPLETE)
+
+
 def history_defaults(rows: DataFrame) -> PoolMeans:
     """The history that a train row without a past gets. Requests that send none get the same."""
     return pool_means(rows, HISTORIES, TRAIN_POOL, IS_COMPLETE)[0]

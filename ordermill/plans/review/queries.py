@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.literals import doubles_sql
 from ordermill.ml.attribution import occlusion_impacts
+from ordermill.ml.boosting import BOOSTED
 from ordermill.ml.encoder import Encoder, FrequencyCodes
 from ordermill.ml.forest import FOREST, grow_forests
 from ordermill.ml.linear import fit_logistic
@@ -68,6 +70,13 @@ def category_review_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _history(Marketplace(spark, data_dir), features.CATEGORY_HISTORY)
 
 
+def review_history_at_answer_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's seller's and category's record from only the reviews that had been answered by its delivery."""
+    facts = (*features.HISTORY_KEYS, "delivered_ts", "review_answered_ts")
+    rows = features.review_rows(Marketplace(spark, data_dir), facts)
+    return features.review_history_at_delivery(rows).drop("purchase_ts", TARGET, *facts)
+
+
 def seller_frequency_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sellers of train rows, numbered from 0 by falling number of orders."""
     train = features.review_rows(Marketplace(spark, data_dir), ["primary_seller_id"]).filter(IS_TRAIN)
@@ -79,8 +88,7 @@ def review_encoder_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slots of the encoder fitted on train rows, after saving and reloading it."""
     folder = scratch_folder(spark, "encoder")
     _standard_matrix(Marketplace(spark, data_dir)).encoder.save(folder)
-    rows = [(index, *slot) for index, slot in enumerate(Encoder.load(folder).slots)]
-    return small_table(spark, rows, "feature_index int, feature string, kind string, centre double, spread double")
+    return Encoder.load(folder).slot_table(spark)
 
 
 def review_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,6 +180,18 @@ def review_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, rows, schema + ", ".join(f"{split}_{metric} double" for split, metric in figures))
 
 
+def review_boosted_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the grid of class-balanced boosted trees, save the winner, and predict every order after reloading it."""
+    market, workspace = Marketplace(spark, data_dir), scratch_folder(spark, "workspace")
+    config = features.standard_config(market)
+    workspace.write_json(CONFIG, config.to_document())
+    run = training.train_boosted(market, workspace, (workspace / CONFIG).path)
+    predicted = training.predict_scores(run.model, run.encoder.encode(features.feature_rows(market, config)))
+    winner = (f"{run.record['settings'][name]} AS {name}" for name in ("n_trees", "max_depth"))
+    figures = f"{doubles_sql(run.record['val_macro_f1s'][BOOSTED])} AS val_macro_f1s"
+    return predicted.selectExpr("order_id", "split", TARGET, "predicted_score", "probabilities", *winner, figures)
+
+
 def review_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a baseline run, evaluate it on the test rows, and return its figures per score."""
     market, workspace = Marketplace(spark, data_dir), scratch_folder(spark, "workspace")

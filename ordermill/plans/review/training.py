@@ -9,6 +9,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.ml.boosting import BOOSTED, boost
 from ordermill.ml.encoder import Encoder, FeatureSet
 from ordermill.ml.forest import grow_forests
 from ordermill.ml.linear import fit_logistic
@@ -29,6 +30,8 @@ CANDIDATES = (LOGISTIC, TREES)
 # The forests that are tried: their tree counts and their depth.
 TREE_COUNTS = (150, 200)
 TREE_DEPTH = 12
+# The boosted settings that are tried: trees per score, and depth.
+BOOSTING_GRID = ((150, 6), (200, 8), (250, 6))
 
 SCORE_METRICS = Classification(truth=TARGET, predicted="predicted_score", classes=SCORES)
 OVERALL_METRICS = ("accuracy", "macro_f1", "weighted_f1")
@@ -86,9 +89,17 @@ def try_logistic(matrix: ReviewMatrix) -> list[Trial]:
 
 def try_forests(matrix: ReviewMatrix) -> list[Trial]:
     """Fit and measure every forest of the grid."""
-    forests = grow_forests(matrix.examples, TREE_COUNTS, TREE_DEPTH)
-    figures = concurrently(matrix.rows.sparkSession, *(partial(matrix.measure, forest, VAL) for forest in forests))
-    return list(map(Trial, forests, figures))
+    return _trials(matrix, grow_forests(matrix.examples, TREE_COUNTS, TREE_DEPTH))
+
+
+def try_boosting(matrix: ReviewMatrix) -> list[Trial]:
+    """Fit and measure every setting of the boosted grid."""
+    return _trials(matrix, boost(matrix.examples, BOOSTING_GRID))
+
+
+def _trials(matrix: ReviewMatrix, models: Sequence[Model]) -> list[Trial]:
+    figures = concurrently(matrix.rows.sparkSession, *(partial(matrix.measure, model, VAL) for model in models))
+    return list(map(Trial, models, figures))
 
 
 def best_of(trials: Sequence[Trial]) -> Trial:
@@ -106,6 +117,11 @@ def train(
     return train_on(rows, config, workspace, candidates, prepared)
 
 
+def train_boosted(market: Marketplace, workspace: Folder, config_path: str | None = None) -> Run:
+    """Like ``train``, but search the grid of boosted trees."""
+    return train(market, workspace, config_path, [BOOSTED])
+
+
 def train_on(
     rows: DataFrame,
     config: ReviewConfig,
@@ -121,8 +137,9 @@ def train_on(
         "classes": matrix.examples.classes,
         "history_defaults": history_defaults(rows),
     }
-    searches = {LOGISTIC: try_logistic, TREES: try_forests}
+    searches = {LOGISTIC: try_logistic, TREES: try_forests, BOOSTED: try_boosting}
     trials = concurrently(rows.sparkSession, *(partial(searches[name], matrix) for name in candidates))
+    details["val_macro_f1s"] = {name: [one.val["macro_f1"] for one in grid] for name, grid in zip(candidates, trials)}
     winners = dict(zip(candidates, map(best_of, trials)))
     chosen = max(winners, key=lambda name: (winners[name].val["macro_f1"], name == TREES))
     metrics = {name: {VAL: trial.val} for name, trial in winners.items()}
