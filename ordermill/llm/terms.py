@@ -1,4 +1,7 @@
-"""The terms of a text: its words, and their stems. The stem 'fool+' stands for all longer words that begin so."""
+"""The terms of a text: its words and their stems.
+
+A text has the term 'fool+' if a longer word in it begins so, and 'fool++' if several different words do.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import as_lists, distinct, owners_of
+from ordermill.llm.arrays import as_lists, distinct, owners_of, run_starts
 from ordermill.llm.documents import map_texts, slices
 from ordermill.llm.words import Words
 
@@ -19,23 +22,40 @@ STEM_LENGTHS = range(3, 10)
 
 
 def find_terms(texts: pa.StringArray, wanted: Sequence[str] | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The ``wanted`` terms, or all that occur, and each distinct pair of a text's number and a term's, in order."""
+    """The ``wanted`` terms, or all that could occur, and each pair of a text's number and a term's in it, by text."""
     words = Words.of(texts)
     coded = words.strings().dictionary_encode()
-    forms, word_lengths = [coded.dictionary], pc.utf8_length(coded.dictionary)
-    for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(coded.dictionary, 0, length), STEM_MARK, "")
-        forms.append(pc.if_else(pc.greater(word_lengths, length), stems, None))
-    all_forms = pa.concat_arrays(forms)
-    terms = all_forms.drop_null().unique() if wanted is None else pa.array(wanted, pa.string())
-    term_of_form = pc.index_in(all_forms, terms).fill_null(-1).to_numpy().reshape(len(forms), len(coded.dictionary))
+    forms = _forms(coded.dictionary)
+    terms = None if wanted is None else pa.array(wanted, pa.string())
+    single = (forms.drop_null() if terms is None else pc.replace_substring(terms, 2 * STEM_MARK, STEM_MARK)).unique()
+    term_of_form = pc.index_in(forms, single).fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
 
     codes = coded.indices.to_numpy()
     relevant = (term_of_form >= 0).any(axis=0)[codes]
     text_and_word = distinct(owners_of(words.counts)[relevant] << 32 | codes[relevant])
     found = term_of_form[:, text_and_word & 0xFFFFFFFF]
-    pairs = distinct((text_and_word >> 32 << 32 | found)[found >= 0])
-    return terms, pairs >> 32, pairs & 0xFFFFFFFF
+    pairs = np.sort((text_and_word >> 32 << 32 | found)[found >= 0])
+    pairs = distinct(np.where(run_starts(pairs), pairs, pairs + len(single)))
+    names = pa.concat_arrays([single, pc.binary_join_element_wise(single, STEM_MARK, "")])
+    if terms is None:
+        return names, pairs >> 32, pairs & 0xFFFFFFFF
+    numbers = pc.index_in(names, terms).fill_null(-1).to_numpy()[pairs & 0xFFFFFFFF]
+    return terms, pairs[numbers >= 0] >> 32, numbers[numbers >= 0]
+
+
+def _forms(words: pa.StringArray) -> pa.StringArray:
+    """The words, then their stems of each length, which are null where a word is not longer."""
+    forms, word_lengths = [words], pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        longer = pc.if_else(pc.greater(word_lengths, length), words, None)
+        forms.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), STEM_MARK, ""))
+    return pa.concat_arrays(forms)
+
+
+def example_of(term: str) -> str:
+    """A shortest text that has the term."""
+    stem = term.rstrip(STEM_MARK)
+    return " ".join(f"{stem}{ending}" for ending in range(term.count(STEM_MARK))) or term
 
 
 def telling_terms(sample: DataFrame, limit: int) -> list[str]:
@@ -47,13 +67,15 @@ def telling_terms(sample: DataFrame, limit: int) -> list[str]:
             # Whole thousandths add up to the same total in any order.
             weights = np.rint(1000 * batch["target"].to_numpy())[texts]
             marked = np.bincount(found, weights, len(terms)).astype(np.int64)
-            yield pa.record_batch({"term": terms, "rows": np.bincount(found, minlength=len(terms)), "marked": marked})
+            rows = np.bincount(found, minlength=len(terms))
+            yield pa.record_batch({"term": terms, "rows": rows, "marked": marked}).filter(pa.array(rows > 0))
 
     base = min(max(sample.agg(F.round(F.avg("target"), 6)).first()[0] or 0, 1e-6), 1 - 1e-6)
     counts = sample.select("target", "text").mapInArrow(count, "term string, rows long, marked long")
     shares = counts.groupBy("term").agg(F.expr("sum(rows) AS n"), F.expr("sum(marked) / 1000D / sum(rows) AS share"))
     surprise = f"n * (share * ln(share / {base}D) + nvl((1 - share) * ln((1 - share) / {1 - base}D), 0))"
-    ranked = shares.filter(f"n * share >= 1.5 AND share >= {(1 + base) / 2}D").orderBy(F.expr(surprise).desc(), "term")
+    marked = shares.filter(f"n * share >= 2.5 AND share >= {(1 + 2 * base) / 3}D")
+    ranked = marked.orderBy(F.expr(surprise).desc(), F.length("term").desc(), "term")
     return [row.term for row in ranked.select("term").limit(limit).collect()]
 
 

@@ -21,16 +21,18 @@ from ordermill.llm.arrays import as_lists, combine, owners_of
 from ordermill.llm.documents import draw, known_labels, map_texts, materialise, whole_text
 from ordermill.llm.label_model import LabelModel
 from ordermill.llm.optimise import minimise, sigmoid
-from ordermill.llm.terms import STEM_MARK, find_terms, telling_terms, term_matrix
+from ordermill.llm.terms import STEM_MARK, example_of, find_terms, telling_terms, term_matrix
 from ordermill.llm.voters import BUILT_IN_VOTERS, Voter, cast_votes, lexicon
 from ordermill.llm.words import Words
 
 # Each pattern of votes is one row on the driver, so the number of voters bounds what is collected.
 MAX_VOTERS = 18
-_MIN_NEW_DOCUMENTS = 2
-_FALSE_ALARM_COST = 3
+_MIN_GAIN = 3
+# A term this frequent and this pure is no accident, even among a million.
+_SURE_DOCUMENTS, _SURE_PRECISION = 7, 0.9
+_FALSE_ALARM_COST = 2
 _SPARSITY = 0.25
-_SKETCH_VALUES = 3
+_SKETCH_VALUES = 8
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     voters: Sequence[Voter] = BUILT_IN_VOTERS,
-    max_docs: int = 8000,
+    max_docs: int = 12_000,
     max_terms: int = 2000,
 ) -> ToxicityModel:
     """Fit on a corpus; ``labels`` has ``doc_id`` and ``label`` (1 for toxic) for some documents or none.
@@ -69,7 +71,12 @@ def fit_toxicity_model(
     weak = map_texts(sample, posterior, "posterior double", ["order", "label", "text"])
     weak = materialise(weak.selectExpr("order", "text", "coalesce(label, posterior) AS target"))
     terms = telling_terms(weak, max_terms)
-    *weights, bias = _fit_classifier(*term_matrix(weak, terms), len(terms)).tolist()
+    targets, rows, found = term_matrix(weak, terms)
+    # Each term is also shown on its own. Words that only ever occur together would otherwise share one weight.
+    alone = pa.array(map(example_of, terms), pa.string())
+    _, more_rows, more_found = find_terms(alone, terms)
+    rows, found = np.append(rows, len(targets) + more_rows), np.append(found, more_found)
+    *weights, bias = _fit_classifier(np.append(targets, posterior(alone)), rows, found, len(terms)).tolist()
     return ToxicityModel(dict(zip(terms, weights)), bias, voters, label_model)
 
 
@@ -100,7 +107,7 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
     sketched = materialise(map_texts(rows, _sketches, "sketch array<long>", carried))
     values = draw(sketched.drop("text").distinct(), "order", 2 * max_docs).selectExpr("*", "explode(sketch) AS value")
     ranked = values.selectExpr("order", "rank() OVER (PARTITION BY value ORDER BY isnull(label), order) AS rank")
-    originals = ranked.groupBy("order").agg(F.max("rank").alias("rank")).filter("rank = 1")
+    originals = ranked.groupBy("order").agg(F.expr("avg(int(rank > 1)) AS copied")).filter("copied < 0.5")
     return materialise(sketched.join(F.broadcast(originals), "order", "semi").drop("sketch").dropDuplicates(["order"]))
 
 
@@ -113,17 +120,21 @@ def _sketches(texts: pa.StringArray) -> list[pa.Array]:
 
 
 def _mined_voters(labelled: DataFrame, max_terms: int) -> list[Voter]:
-    """A lexicon of words and one of stems, each a greedy cover of the toxic rows that spares the clean ones."""
+    """One lexicon per kind of term, with the sure terms and a greedy cover of the other toxic rows."""
     terms = np.array(telling_terms(labelled, max_terms), dtype=object)
     targets, rows, found = term_matrix(labelled, terms.tolist())
-    is_stem = np.array([term.endswith(STEM_MARK) for term in terms], bool)
+    kinds = np.array([term.count(STEM_MARK) for term in terms])
     false_alarms = np.bincount(found, 1 - targets[rows], len(terms))
+    hits = np.bincount(found, targets[rows], len(terms))
+    sure = (hits >= _SURE_DOCUMENTS) & (hits >= _SURE_PRECISION * (hits + false_alarms))
     voters = []
-    for name, eligible in (("mined words", ~is_stem), ("mined stems", is_stem)):
-        uncovered, chosen = targets.copy(), []
+    for kind, name in enumerate(("mined words", "mined stems", "mined repeated stems")):
+        eligible, uncovered = kinds == kind, targets.copy()
+        chosen = np.flatnonzero(eligible & sure).tolist()
+        uncovered[rows[np.isin(found, chosen)]] = 0
         while eligible.any():
             gains = eligible * (np.bincount(found, uncovered[rows], len(terms)) - _FALSE_ALARM_COST * false_alarms)
-            if gains.max() < _MIN_NEW_DOCUMENTS:
+            if gains.max() < _MIN_GAIN:
                 break
             chosen.append(gains.argmax())
             uncovered[rows[found == chosen[-1]]] = 0

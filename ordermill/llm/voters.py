@@ -23,12 +23,17 @@ class Voter:
 
 
 def lexicon(name: str, entries: Iterable[str]) -> Voter:
-    """A voter for lower-case words and phrases. A closing '+' stands for any ending, and '*' for any or none."""
+    """A voter for lower-case words and phrases.
+
+    A closing '*' stands for any ending or none, '+' for any ending, and '++' for two words with endings.
+    """
     return Voter(name, f"(?:^| ){_any_of(entries)} ")
 
 
 def _any_of(entries: Iterable[str]) -> str:
     def pattern(entry: str) -> str:
+        if entry.endswith("++"):
+            return f"{pattern(entry[:-1])} (?:.* )?{pattern(entry[:-1])}"
         stem = entry.rstrip("+*")
         return " +".join(map(re.escape, stem.split())) + ("" if stem == entry else f"[^ ]{entry[-1]}")
 

@@ -29,14 +29,15 @@ def test_accuracies_and_an_echo_are_recovered_without_any_label():
 
 
 def test_voters_match_whole_words_stems_and_phrases():
-    voters = (*BUILT_IN_VOTERS, lexicon("own", ["zor+"]))
+    voters = (*BUILT_IN_VOTERS, lexicon("own", ["zor+", "qua++"]))
     cases = {
         "You, sir, are IDIOTS": {"insults", "name calling"},
         "Shut... up": {"dismissals"},
         "We will hurt them, f*ck": {"threats", "masked profanity"},
         "GET OUT!!": {"shouting"},
-        "a scrap of foolproof zor": set(),
+        "a scrap of foolproof zor quack": set(),
         "Zorba": {"own"},
+        "quack and\nquail": {"own"},
         "": set(),
     }
     for fired, expected in zip(cast_votes(voters, pa.array(list(cases))), cases.values()):
