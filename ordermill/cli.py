@@ -16,9 +16,10 @@ from ordermill.plans.delivery import experiments
 from ordermill.plans.delivery.config import DeliveryConfig
 from ordermill.plans.delivery.target import publish_drift_report
 from ordermill.plans.exploration.report import publish_report
-from ordermill.plans.models import MODELS
+from ordermill.plans.models import DELIVERY, MODELS
 from ordermill.plans.orders.incremental import IncrementalOrderTable
 from ordermill.plans.orders.tables import publish_base_table
+from ordermill.plans.request_drift import publish_request_drift
 from ordermill.plans.request_log import OUTCOME, publish_outcomes
 from ordermill.session import build_session
 from ordermill.sources import versions
@@ -26,9 +27,11 @@ from ordermill.sources.csv_folder import ingest_csv_folder
 from ordermill.sources.folder import Folder
 from ordermill.sources.marketplace import Marketplace
 from ordermill.sources.schemas import REQUEST_LOG, ddl
+from ordermill.sources.scratch import CHECKPOINT_SETTING
 from ordermill.streaming.drift import start_monthly_drift
 from ordermill.streaming.inbox import Inbox
 from ordermill.streaming.latest_reviews import start_latest_reviews
+from ordermill.streaming.monitoring import start_review_monitoring, store_predictions
 from ordermill.streaming.scoring import start_scoring
 
 Job = Callable[[Namespace, Folder], DataFrame | Folder]
@@ -42,7 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
-        result = options.job(options, Folder(build_session(options.master), options.workspace))
+        workspace = Folder(build_session(options.master), options.workspace)
+        if not workspace.spark.conf.get(CHECKPOINT_SETTING, None):
+            workspace.spark.sparkContext.setCheckpointDir((workspace / "checkpoints").path)
+        result = options.job(options, workspace)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"ordermill: {error}\n")
     if isinstance(result, Folder):
@@ -81,6 +87,12 @@ def _drift(options: Namespace, workspace: Folder) -> Folder:
     return versions.latest(workspace / "drift")
 
 
+def _request_drift(options: Namespace, workspace: Folder) -> Folder:
+    """Write the report on how far the logged requests lie from the train rows."""
+    publish_request_drift(_market(options, workspace), workspace / "request_drift")
+    return versions.latest(workspace / "request_drift")
+
+
 def _prepare(options: Namespace, workspace: Folder) -> Folder:
     """Build, examine and store a model's features."""
     fractions = SplitFractions(options.train_fraction, options.val_fraction)
@@ -89,7 +101,8 @@ def _prepare(options: Namespace, workspace: Folder) -> Folder:
 
 def _train(options: Namespace, workspace: Folder) -> Folder:
     """Train a model's candidates and save the best as a new run."""
-    return MODELS[options.model].train(_market(options, workspace), workspace, options.config).folder
+    train = MODELS[options.model].train_boosted if options.boosted else MODELS[options.model].train
+    return train(_market(options, workspace), workspace, options.config).folder
 
 
 def _evaluate(options: Namespace, workspace: Folder) -> DataFrame:
@@ -116,7 +129,10 @@ def _compare_treatments(options: Namespace, workspace: Folder) -> DataFrame:
 def _score_requests(options: Namespace, workspace: Folder) -> DataFrame:
     """Answer a log of requests and quarantine the invalid ones."""
     log = workspace.spark.read.schema(ddl(REQUEST_LOG)).parquet(options.log)
-    outcomes = MODELS[options.model].answer_requests(log, _serving_run(options, workspace))
+    if options.look_up_history and MODELS[options.model] is not DELIVERY:
+        raise ValueError("--look-up-history is for delivery requests")
+    history = {"history_from": _market(options, workspace)} if options.look_up_history else {}
+    outcomes = MODELS[options.model].answer_requests(log, _serving_run(options, workspace), **history)
     return publish_outcomes(outcomes, workspace / "answers" / options.model).groupBy(OUTCOME).count()
 
 
@@ -141,6 +157,14 @@ def _stream_table(options: Namespace, workspace: Folder) -> Folder:
     return output
 
 
+def _monitor_reviews(options: Namespace, workspace: Folder) -> Folder:
+    """Match the review model's predictions with reviews as their files arrive, and keep its monthly figures current."""
+    output = workspace / "streams" / (options.name or "review-monitoring")
+    store_predictions(_market(options, workspace), _serving_run(options, workspace), output)
+    start_review_monitoring(_inbox(options, workspace), output).awaitTermination()
+    return output
+
+
 def _market(options: Namespace, workspace: Folder) -> Marketplace:
     ingested = versions.latest(workspace / "tables")
     if not options.data and ingested is None:
@@ -182,24 +206,32 @@ def _parser() -> ArgumentParser:
     command(_merge_load).add_argument("load_id", help="a name that tells this load from all others")
     command(_explore).add_argument("--strict", action="store_true", help="stop at review scores outside 1 to 5")
     command(_drift)
+    command(_request_drift)
 
     prepare = command(_prepare, for_model=True)
     prepare.add_argument("--train-fraction", type=float, default=DEFAULT_FRACTIONS.train)
     prepare.add_argument("--val-fraction", type=float, default=DEFAULT_FRACTIONS.val)
     prepare.add_argument("--exclude", nargs="+", default=[], metavar="FEATURE", help="features never to train on")
-    command(_train, for_model=True).add_argument("--config", help="a JSON configuration instead of the prepared one")
+    train = command(_train, for_model=True)
+    train.add_argument("--config", help="a JSON configuration instead of the prepared one")
+    train.add_argument("--boosted", action="store_true", help="search the grid of boosted trees instead")
     for job in (_evaluate, _promote):
         command(job, for_model=True).add_argument("--run", help="a run id; by default the latest")
     command(_run_all).add_argument("--through", choices=lifecycle.STAGES, default=lifecycle.STAGES[-1])
     command(_compare_treatments)
 
     scorers = {job: command(job, for_model=True) for job in (_score_requests, _score_orders, _stream_requests)}
+    scorers[_monitor_reviews] = command(_monitor_reviews)
+    scorers[_monitor_reviews].set_defaults(model="review")
     for scorer in scorers.values():
         scorer.add_argument("--run-folder", help="a saved run; by default the promoted one, or else the latest")
     scorers[_score_requests].add_argument("log", help="Parquet with request_id, received_at and body")
+    scorers[_score_requests].add_argument(
+        "--look-up-history", action="store_true", help="give delivery requests their seller's history from the tables"
+    )
     table_stream = command(_stream_table)
     table_stream.add_argument("table", choices=_TABLE_STREAMS)
-    for stream in (scorers[_stream_requests], table_stream):
+    for stream in (scorers[_stream_requests], scorers[_monitor_reviews], table_stream):
         stream.add_argument("inbox", help="the folder that Parquet files arrive in")
         stream.add_argument("--every", help="keep watching at this interval, such as '1 minute'")
         stream.add_argument("--name", help="the stream's folder under streams/")
