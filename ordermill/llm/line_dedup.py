@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,12 +12,13 @@ from ordermill.llm.documents import materialise, text_version
 from ordermill.llm.linking import Likeness, class_leaders, fingerprinted, first_copies, with_leaders
 
 # Lines are shingled in an encoding of fixed width, where a substring is found in constant time.
-_ENCODED = "encode(make_valid_utf8({content}), 'UTF-32')"
+_ENCODED = "encode({content}, 'UTF-32')"
 _CHARACTER_BYTES = 4
 # One generated row carries this many shingles, which shares the aggregate's cost per row between them.
 _SHINGLES_PER_ROW = 8
-_VALUE_BITS = 52
-_EMPTY_BIN = f"{1 << _VALUE_BITS}L"
+# The top four bits of a hash choose its bin.
+_BINS, _BIN_WIDTH, _LOWEST = 16, 1 << 60, -(1 << 63)
+_EMPTY_BIN = f"{_LOWEST + _BIN_WIDTH}L"
 
 
 @dataclass(frozen=True)
@@ -88,30 +90,33 @@ def _likeness(similarity: LineSimilarity) -> Likeness:
 def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Replace ``text`` by ``bands``. This runs as generated code, and needs no shuffle after ``first_copies``.
 
-    Each row of the bands has its own hash of the shingles, whose range is cut into one bin per
-    band. A bin keeps its smallest hash, and an empty bin takes that of the next one that is
-    filled (one-permutation MinHash with densification; Shrivastava and Li, 2014).
+    The range of each of a few hash functions is cut into bins. A bin keeps the smallest hash that
+    falls into it, and an empty bin takes that of the next one that is filled (one-permutation
+    MinHash with densification; Shrivastava and Li, 2014). The bins are dealt out to the bands in turn.
     """
     key = [name for name in lines.columns if name != "text"]
-    slots, rows, bands = range(_SHINGLES_PER_ROW), range(similarity.rows), similarity.bands
-
-    def binned(row: int, slot: int) -> str:
-        value = f"shiftrightunsigned(xxhash64(shingle_{slot} ^ {row}), {64 - _VALUE_BITS})"
-        return f"shiftleft(pmod({value}, {bands}), {_VALUE_BITS}) | {value} AS hash_{row}_{slot}"
-
-    def minimum(row: int, band: int) -> str:
-        # Clearing the bin's number leaves its own hashes, and no others, below the mark of an empty bin.
-        own = (f"hash_{row}_{slot} ^ {band << _VALUE_BITS}L" for slot in slots)
-        return f"min(least({_EMPTY_BIN}, {', '.join(own)}))"
-
-    def filled(row: int) -> str:
-        following = f"array_remove(slice(concat(bins_{row}, bins_{row}), band + 1, {bands}), {_EMPTY_BIN})"
-        return f"if(bins_{row}[band] = {_EMPTY_BIN}, {following}[0], bins_{row}[band])"
-
-    hashed = _shingle_rows(lines, similarity).selectExpr(*key, *(binned(row, slot) for row in rows for slot in slots))
-    bins = (F.expr(f"array({', '.join(minimum(row, band) for band in range(bands))}) AS bins_{row}") for row in rows)
-    band_hashes = f"transform(sequence(0, {bands - 1}), band -> xxhash64(band, {', '.join(map(filled, rows))}))"
-    return hashed.groupBy(*key).agg(*bins).selectExpr(*key, f"{band_hashes} AS bands")
+    length = similarity.bands * similarity.rows
+    slots, functions = range(_SHINGLES_PER_ROW), range(math.ceil(length / _BINS))
+
+    def minima(function: int) -> Column:
+        # Flipping the top bits moves one bin's hashes, and no others, below the mark of an empty bin.
+        flips = range(_LOWEST, -_LOWEST, _BIN_WIDTH)
+        moved = (", ".join(f"hash_{function}_{slot} ^ {flip}L" for slot in slots) for flip in flips)
+        return F.array(*(F.expr(f"min(least({_EMPTY_BIN}, {hashes}))") for hashes in moved)).alias(f"bins_{function}")
+
+    def filled(bins: str) -> Column:
+        following = f"array_remove(slice(concat({bins}, {bins}), place + 1, {_BINS}), {_EMPTY_BIN})[0]"
+        repaired = f"transform({bins}, (bin, place) -> if(bin = {_EMPTY_BIN}, {following}, bin))"
+        return F.expr(f"if(array_contains({bins}, {_EMPTY_BIN}), {repaired}, {bins})")
+
+    hashed = _shingle_rows(lines, similarity)
+    for function in functions[1:]:
+        hashed = hashed.selectExpr("*", *(f"xxhash64(hash_{function - 1}_{at}) AS hash_{function}_{at}" for at in slots))
+    binned = hashed.groupBy(*key).agg(*map(minima, functions))
+    signed = binned.select(*key, F.concat(*(filled(f"bins_{function}") for function in functions)).alias("signature"))
+    rows = (range(band, length, similarity.bands) for band in range(similarity.bands))
+    bands = (f"xxhash64({own[0]}, {', '.join(f'signature[{place}]' for place in own)})" for own in rows)
+    return signed.selectExpr(*key, f"array({', '.join(bands)}) AS bands")
 
 
 def _shingle_rows(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -121,5 +126,5 @@ def _shingle_rows(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     encoded = encoded.withColumn("last", F.expr(f"greatest(length(encoded) - {width - 1}, 1)"))
     blocks = encoded.withColumn("start", F.expr(f"explode(sequence(1, last, {_CHARACTER_BYTES * _SHINGLES_PER_ROW}))"))
     starts = {slot: f"least(start | {_CHARACTER_BYTES * slot}, last)" for slot in range(_SHINGLES_PER_ROW)}
-    shingles = (f"xxhash64(substring(encoded, {start}, {width})) AS shingle_{slot}" for slot, start in starts.items())
+    shingles = (f"xxhash64(substring(encoded, {start}, {width})) AS hash_0_{slot}" for slot, start in starts.items())
     return blocks.selectExpr("*", *shingles)
