@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,8 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     rows = docs.select("doc_id", "text").filter("doc_id IS NOT NULL").withColumn("version", text_version())
     lines = rows.select("doc_id", "version", F.posexplode(_lines(rows.text)).alias("line", "text"))
-    lines = lines.filter(F.col("text").rlike(r"\S")).selectExpr("struct(doc_id, version, line) AS place", "text")
-    items = fingerprinted(lines)
+    filled = lines.filter(F.ltrim("text", F.lit(string.whitespace)) != "")
+    items = fingerprinted(filled.selectExpr("struct(doc_id, version, line) AS place", "text"))
     leaders = class_leaders(items, _signed(first_copies(items, "text"), similarity), _likeness(similarity))
     repeats = with_leaders(items, leaders).filter("place != leader")
     return repeats.selectExpr("place.*", "leader.doc_id AS kept_doc_id", "leader.line AS kept_line")
