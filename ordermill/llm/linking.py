@@ -138,8 +138,8 @@ class _Candidates:
             "min(root) != max(root) AS divided",
             f"int(ceil(count(*) / {TILE_MEMBERS})) AS member_tiles",
             f"int(ceil(count_if(outside) / {TILE_MEMBERS})) AS outsider_tiles",
-            # Two to four bits per shingle keep the sketch's bound tight near the threshold.
-            "int(pow(2, ceil(log2(greatest(avg(size) / 32, 1))))) AS width",
+            # At least two bits per shingle keep the sketch's bound tight near the threshold.
+            "int(pow(2, ceil(log2(greatest(avg(size) / 32, 16))))) AS width",
         ]
         members = skew.with_totals(placed, ["bucket"], ["id"], totals, self.buckets)
         return members.filter("divided").drop("divided", "size")
@@ -172,15 +172,16 @@ def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likenes
 def _parity_sketches(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """``width`` words in which each distinct shingle flips one bit: sets differ in no fewer shingles than bits."""
     wanted = members.select("id", "width").distinct().join(contents, "id")
-    shingles = f"array_distinct({likeness.shingles.format(content='content')})"
-    flips = wanted.selectExpr("id", "width", f"explode({shingles}) AS shingle")
-    words = flips.groupBy("id", "width", F.expr("pmod(shiftright(shingle, 6), width) AS word")).agg(
-        F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("*").alias("size")
-    )
-    # Words that no shingle fell into are filled in as zeros.
-    sparse = words.groupBy("id", "width").agg(
-        F.sum("size").alias("size"), F.expr("collect_list(struct(word, bits)) AS words")
-    )
-    unused = "array_except(sequence(0L, width - 1), words.word)"
-    zeros = f"transform({unused}, word -> named_struct('word', word, 'bits', 0L))"
-    return sparse.selectExpr("id", "width", "size", f"sort_array(concat(words, {zeros})).bits AS sketch")
+    shingles = f"sort_array(array_distinct({likeness.shingles.format(content='content')})) AS shingles"
+    # A shingle's top bits choose its word, so the sorted shingles of one word form a run.
+    rows = wanted.selectExpr("id", "width", shingles, "64 - bit_count(width - 1) AS shift")
+    borders = """filter(sequence(0, size(shingles)), place -> NOT
+        shiftright(get(shingles, place - 1), shift) <=> shiftright(get(shingles, place), shift)) AS borders"""
+    words = """zip_with(slice(borders, 1, size(borders) - 1), slice(borders, 2, size(borders)), (first, past) -> struct(
+        shiftright(shingles[first], shift) AS word,
+        aggregate(slice(shingles, first + 1, past - first), 0L, (bits, one) -> bits ^ shiftleft(1L, int(one & 63))) AS bits
+    )) AS words"""
+    unused = "array_except(sequence(-width div 2, width div 2 - 1), words.word)"
+    sketch = f"sort_array(concat(words, transform({unused}, empty -> struct(empty AS word, 0L AS bits)))).bits"
+    sparse = rows.selectExpr("*", borders).selectExpr("id", "width", "size(shingles) AS size", words)
+    return sparse.selectExpr("id", "width", "size", f"{sketch} AS sketch")
