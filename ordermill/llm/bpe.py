@@ -48,7 +48,7 @@ def encode(docs: DataFrame, merges: MergeList, chunk_bytes: int = CHUNK_BYTES) -
 
 
 def decode(encoded: DataFrame, merges: MergeList, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """The rows with the ``text`` of their packed ``token_ids``, special tokens included. Null ids give an empty text."""
+    """The rows with the ``text`` of their packed ``token_ids``, special tokens included; empty for null ids."""
     rows = encoded.drop("text")
     schema = rows.withColumn("text", F.lit(None).cast("string")).schema
     column, step = rows.columns.index("token_ids"), max(chunk_bytes // ID_TYPE.itemsize, 1)

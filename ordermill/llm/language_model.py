@@ -72,9 +72,8 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Count the words of all documents and train on all of them. A corpus without words gives a uniform model."""
-    texts = docs.select(whole_text())
-    word_counts = texts.mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    word_counts = materialise(word_counts)
+    partial_counts = docs.select(whole_text()).mapInArrow(_count_words, "word long, count long")
+    word_counts = materialise(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(word_counts, training.max_common_words)
 
     passes = [f"pass_{number}" for number in range(training.passes)]
@@ -100,8 +99,9 @@ def score_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = materialise(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = scored.selectExpr("row", "explode(rare_words) AS word").join(model.word_counts.filter("count > 1"), "word")
     rest = rare.groupBy("row").agg((F.sum(F.floor(F.log("count") * _FIXED_POINT + 0.5)) / _FIXED_POINT).alias("rest"))
-    totals = scored.join(rest, "row", "left").selectExpr("doc_id", "n_words", "partial + nvl(rest, 0) AS log_likelihood")
-    return totals.withColumn("perplexity", F.expr("exp(try_divide(-log_likelihood, n_words))"))
+    totals = scored.join(rest, "row", "left").withColumn("log_likelihood", F.expr("partial + nvl(rest, 0)"))
+    perplexity = "exp(try_divide(-log_likelihood, n_words)) AS perplexity"
+    return totals.selectExpr("doc_id", "n_words", "log_likelihood", perplexity)
 
 
 def _keys(words: Words) -> np.ndarray:

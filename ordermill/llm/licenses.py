@@ -46,7 +46,7 @@ class Matching:
         return math.ceil(self.containment * shingles - 1e-9)
 
     def bands(self, shingles: int, window: int) -> int:
-        """How many bands retrieve a template from a window that barely matches it and holds only other words besides."""
+        """How many bands retrieve a template from a window that barely matches it and is otherwise unlike it."""
         needed = self.needed(shingles)
         similarity = needed / (window + shingles - needed)
         return math.ceil(math.log(self.miss) / math.log1p(-(similarity**self.rows)))
@@ -125,7 +125,7 @@ class _TemplateIndex:
         self._memberships = pd.Index(distinct(combine(shingles, enumerate_lists(sizes)[0])))
         strides = [1 << (stretch - 1).bit_length() for stretch in self._stretches.tolist()]
         self._shelves = [
-            _Shelf(stride, {number: own for number, own in enumerate(self._sets) if strides[number] == stride}, matching)
+            _Shelf(stride, {at: own for at, own in enumerate(self._sets) if strides[at] == stride}, matching)
             for stride in sorted(set(strides))
         ]
 

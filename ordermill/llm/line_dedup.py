@@ -112,7 +112,8 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     hashed = _shingle_rows(lines, similarity)
     for function in functions[1:]:
-        hashed = hashed.selectExpr("*", *(f"xxhash64(hash_{function - 1}_{at}) AS hash_{function}_{at}" for at in slots))
+        rehashed = (f"xxhash64(hash_{function - 1}_{slot}) AS hash_{function}_{slot}" for slot in slots)
+        hashed = hashed.selectExpr("*", *rehashed)
     binned = hashed.groupBy(*key).agg(*map(minima, functions))
     signed = binned.select(*key, F.concat(*(filled(f"bins_{function}") for function in functions)).alias("signature"))
     rows = (range(band, length, similarity.bands) for band in range(similarity.bands))

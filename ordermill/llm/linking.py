@@ -177,10 +177,9 @@ def _parity_sketches(members: DataFrame, contents: DataFrame, likeness: Likeness
     rows = wanted.selectExpr("id", "width", shingles, "64 - bit_count(width - 1) AS shift")
     borders = """filter(sequence(0, size(shingles)), place -> NOT
         shiftright(get(shingles, place - 1), shift) <=> shiftright(get(shingles, place), shift)) AS borders"""
-    words = """zip_with(slice(borders, 1, size(borders) - 1), slice(borders, 2, size(borders)), (first, past) -> struct(
-        shiftright(shingles[first], shift) AS word,
-        aggregate(slice(shingles, first + 1, past - first), 0L, (bits, one) -> bits ^ shiftleft(1L, int(one & 63))) AS bits
-    )) AS words"""
+    flips = "aggregate(slice(shingles, first + 1, past - first), 0L, (bits, x) -> bits ^ shiftleft(1L, int(x & 63)))"
+    words = f"""zip_with(slice(borders, 1, size(borders) - 1), slice(borders, 2, size(borders)),
+        (first, past) -> struct(shiftright(shingles[first], shift) AS word, {flips} AS bits)) AS words"""
     unused = "array_except(sequence(-width div 2, width div 2 - 1), words.word)"
     sketch = f"sort_array(concat(words, transform({unused}, empty -> struct(empty AS word, 0L AS bits)))).bits"
     sparse = rows.selectExpr("*", borders).selectExpr("id", "width", "size(shingles) AS size", words)

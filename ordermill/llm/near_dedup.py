@@ -59,7 +59,8 @@ def _classes(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
 
     distinct_texts = first_copies(signed.filter("place IS NOT NULL"), "bands")
     leaders = class_leaders(items, distinct_texts, Likeness(contents, "{content}", similarity.threshold))
-    return with_leaders(signed, leaders).selectExpr("place AS doc_id", "version", "nvl2(place, leader, NULL) AS class_id")
+    classed = with_leaders(signed, leaders)
+    return classed.selectExpr("place AS doc_id", "version", "nvl2(place, leader, NULL) AS class_id")
 
 
 def _weighted_sets(texts: pa.StringArray, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

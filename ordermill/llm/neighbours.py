@@ -72,7 +72,7 @@ def build_index(vectors: DataFrame, max_sample: int = 32_768) -> MultiIndex:
 
 
 def calibrate(index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.97, max_probes: int = 200) -> int:
-    """How many entries a query must visit for this recall, measured on at most ``max_probes`` queries by brute force."""
+    """How many entries a query must visit for this recall, by brute force for up to ``max_probes`` queries."""
     dimension = index.dimension
     probes = draw(_one_per_id(usable_vectors(queries), dimension), "vec_id", max_probes).toArrow()
     probe_ids, probe_vectors = probes["vec_id"].to_numpy(), _matrix(probes["embedding"], dimension)
@@ -116,7 +116,8 @@ def search(
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("block", pa.array(blocks.of(batch["cell"].to_numpy(), batch["vec_id"].to_numpy())))
+            numbers = blocks.of(batch["cell"].to_numpy(), batch["vec_id"].to_numpy())
+            yield batch.append_column("block", pa.array(numbers))
 
     placed = index.entries.mapInArrow(place, index.entries.selectExpr("*", "bigint(NULL) AS block").schema)
     placed = placed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))

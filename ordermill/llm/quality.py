@@ -129,5 +129,5 @@ def _score(model: ChainModel, texts: pa.StringArray) -> tuple[np.ndarray, pa.Arr
     lines = _Lines.of(texts)
     chains = Chains(lines.sizes)
     good = model.marginals(_features(lines.measures), chains)
-    good_chars, all_chars = (np.bincount(chains.owners, chars, len(texts)) for chars in (good * lines.chars, lines.chars))
-    return good_chars / np.maximum(all_chars, 1), as_lists(good, lines.sizes)
+    per_text = partial(np.bincount, chains.owners, minlength=len(texts))
+    return per_text(good * lines.chars) / np.maximum(per_text(lines.chars), 1), as_lists(good, lines.sizes)

@@ -37,7 +37,8 @@ def test_any_roles_and_texts_are_read_back(spark):
     said = {key: [(random.choice(["user", "assistant", text()]), text()) for _ in range(6)] for key in range(300)}
     rows = [(key, number, *turn) for key, turns in said.items() for number, turn in enumerate(turns)]
     samples = format_conversations(turns_of(spark, random.sample(rows, len(rows))))
-    read = samples.select("conv_id", read_turns(samples.formatted), read_loss_texts(samples.formatted, samples.loss_spans))
+    formatted = samples.formatted
+    read = samples.select("conv_id", read_turns(formatted), read_loss_texts(formatted, samples.loss_spans))
     assert {key: (list(map(tuple, turns)), loss) for key, turns, loss in read.collect()} == {
         key: (turns, [text for role, text in turns if role == "assistant"]) for key, turns in said.items()
     }

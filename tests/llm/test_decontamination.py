@@ -42,7 +42,8 @@ def test_texts_of_few_words_full_of_ties_and_short_items(spark, folder):
 
     items = [text(words) for words in (0, 7, 8, 9, 12, 13, 14, 40, 60)] + [None, "É é É", "a " * 30]
     docs = [text(random.randrange(80)) for _ in range(300)] + [None, "", "a " * 3000]
-    folder.write_tables({"benchmark": items_of(spark, enumerate(items)), "documents": documents(spark, enumerate(docs))})
+    folder.write_table("benchmark", items_of(spark, enumerate(items)))
+    folder.write_table("documents", documents(spark, enumerate(docs)))
     assert_equals_sql(spark, folder.path)
 
 

@@ -18,7 +18,8 @@ from tests.llm.support import edited, jaccard, prose, smallest_linked
 
 def test_components_of_a_long_path_a_star_and_odd_links(spark):
     path = Random(9).sample(range(-20, 20), 40)
-    links = [*pairwise(path), *((300, leaf) for leaf in range(100, 500)), (600, 600), (None, 601), (603, 602), (602, 603)]
+    links = [*pairwise(path), *((300, leaf) for leaf in range(100, 500))]
+    links += [(600, 600), (None, 601), (603, 602), (602, 603)]
     found = connected_components(Counted(small_table(spark, links, "a long, b long"), len(links))).rows.collect()
     expected = [*((node, -20) for node in range(-19, 20)), *((node, 100) for node in range(101, 500)), (603, 602)]
     assert sorted(map(tuple, found)) == expected

@@ -54,5 +54,6 @@ def test_documents_keep_their_columns_until_they_become_tokens(spark, tiny_dir,
 
 
 def test_an_empty_folder_runs_through(spark, tiny_dir, folder):
-    folder.write_tables({name: read_table(spark, tiny_dir, name).limit(0) for name in ("documents", "labels", "benchmark")})
+    for name in ("documents", "labels", "benchmark"):
+        folder.write_table(name, read_table(spark, tiny_dir, name).limit(0))
     assert corpus_pipeline.run(spark, folder.path).count() == 0
