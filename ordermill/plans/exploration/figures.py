@@ -29,7 +29,7 @@ class InvalidReviewScores(ValueError):
     """The raw reviews hold scores other than the whole numbers 1 to 5; ``table`` is where all of them are listed."""
 
     def __init__(self, table: str, commonest: str) -> None:
-        super().__init__(f"review scores must be whole numbers from 1 to 5; {table} lists all others; found {commonest}")
+        super().__init__(f"review scores must be whole numbers from 1 to 5; {table} lists the rest; found {commonest}")
         self.table = table
 
 

@@ -27,7 +27,8 @@ REVIEW_LIMITS = {
     "primary_category": 128,
     "primary_seller_id": 64,
     **dict.fromkeys(["seller_state", "customer_state"], 8),
-    **dict.fromkeys(["payment_type_primary", "order_value_bucket", "freight_ratio_bucket", "delivery_delay_bucket"], 32),
+    "payment_type_primary": 32,
+    **dict.fromkeys(["order_value_bucket", "freight_ratio_bucket", "delivery_delay_bucket"], 32),
 }
 DELIVERY_LIMITS = {
     **dict.fromkeys(["intra_state", "bulky_flag"], (0, 1)),
@@ -41,7 +42,9 @@ DELIVERY_LIMITS = {
 }
 
 
-@pytest.mark.parametrize(("service", "limits"), [(review_requests, REVIEW_LIMITS), (delivery_requests, DELIVERY_LIMITS)])
+@pytest.mark.parametrize(
+    ("service", "limits"), [(review_requests, REVIEW_LIMITS), (delivery_requests, DELIVERY_LIMITS)]
+)
 def test_values_on_their_limits_pass_and_those_just_beyond_are_named(spark, service, limits):
     def body(side, beyond):
         sign, values = (-1, 1)[side], {}

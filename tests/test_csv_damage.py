@@ -1,4 +1,4 @@
-"""Every record of a damaged export is loaded, quarantined or in a reported file. All files are made up for the tests."""
+"""Every record of a damaged export is loaded, quarantined or in a reported file. All files here are made up."""
 
 import gzip
 
@@ -54,7 +54,7 @@ def test_each_part_is_read_by_its_own_header_and_corrupt_parts_are_skipped_whole
             "sellers/headless.csv": f"s3,Rio,RJ\n{HEADER}",
         }
     )
-    assert sorted(map(tuple, market.table("sellers").collect())) == [("s1", None, "Rio", "RJ"), ("s2", None, None, "SP")]
+    assert sorted(market.table("sellers").collect()) == [("s1", None, "Rio", "RJ"), ("s2", None, None, "SP")]
     skipped = {path.rpartition("/")[2] for path in report["skipped_files"]}
     assert skipped == {"no archive.csv.gz", "cut.csv.gz", "headless.csv"}
 
@@ -73,7 +73,8 @@ def test_one_large_file_is_read_by_several_tasks(spark, ingest):
 def test_scores_are_checked_as_written_and_stop_a_strict_report(spark, ingest, folder):
     valid, invalid = ["4", "4.0"], ["4.5", "6", "4 stars", "4." + "0" * 40 + "1"]
     records = "".join(f'r,o,{score},"two\nlines"\n' for score in [*valid, *invalid, "4.5", ""])
-    market, report, _ = ingest({"order_reviews.csv": f"review_id,order_id,review_score,review_comment_title\n{records}"})
+    header = "review_id,order_id,review_score,review_comment_title\n"
+    market, report, _ = ingest({"order_reviews.csv": header + records})
     checked = {text: (n, is_valid) for text, n, is_valid in check_written_scores(market).collect()}
     assert checked == {text: (1 + (text == "4.5"), text in valid) for text in valid + invalid}
     assert [row.review_score for row in market.table("order_reviews").collect()] == [4, 4, 6, None]

@@ -63,9 +63,9 @@ def test_late_and_early_rows_survive_repeated_and_interrupted_merges(spark, fold
 
 def test_a_one_order_load_reads_only_its_part_of_the_stored_loads(spark, folder, monkeypatch):
     keys = [f"o{number}" for number in range(60)]
-    rows = {"market_orders": [order(key, "shipped") for key in keys], "order_items": [item(key, "toys") for key in keys]}
+    orders, items = [order(key, "shipped") for key in keys], [item(key, "toys") for key in keys]
     table = IncrementalOrderTable(folder, rows_per_part=20)
-    table.merge(market_of(spark, products=PRODUCTS, **rows), "large")
+    table.merge(market_of(spark, products=PRODUCTS, market_orders=orders, order_items=items), "large")
     read, upsert = [], KeyedTable.upsert
     monkeypatch.setattr(KeyedTable, "upsert", lambda *call: read.extend(call[1].inputFiles()) or upsert(*call))
     table.merge(market_of(spark, products=PRODUCTS, order_items=[item("o7", "toys")]), "small")

@@ -77,8 +77,9 @@ def test_the_reloaded_boosted_classifier_repeats_the_best_macro_f1(spark, tiny_d
     monkeypatch.setattr(review_training, "BOOSTING_GRID", SHORT_GRID)
     rows = review.review_boosted_training(spark, tiny_dir).toPandas()
     val, probabilities = rows[rows["split"] == "val"], np.stack(rows.probabilities)
-    assert macro_f1(val.review_score.tolist(), val.predicted_score.tolist()) == pytest.approx(max(rows.val_macro_f1s[0]))
-    assert probabilities.sum(axis=1) == pytest.approx(1) and all(probabilities.argmax(axis=1) + 1 == rows.predicted_score)
+    assert macro_f1(list(val.review_score), list(val.predicted_score)) == pytest.approx(max(rows.val_macro_f1s[0]))
+    assert probabilities.sum(axis=1) == pytest.approx(1)
+    assert all(probabilities.argmax(axis=1) + 1 == rows.predicted_score)
 
 
 def test_request_drift_equals_comparing_the_samples_directly(spark, tiny_dir):

@@ -46,14 +46,15 @@ def test_a_stream_spreads_a_hot_or_absent_seller_and_encodes_like_a_batch(spark,
     encoder, inbox = Encoder.fit(rows, FeatureSet((), ordinal=("key",))), Inbox(folder / "inbox")
     inbox.folder.write_table("rows", rows)
     encoded = encoder.encode(inbox.read(dict(rows.dtypes))).withColumn("task", F.spark_partition_id())
-    inbox.start(encoded.writeStream.format("parquet").option("path", folder.table_path("out")), folder).awaitTermination()
+    writer = encoded.writeStream.format("parquet").option("path", folder.table_path("out"))
+    inbox.start(writer, folder).awaitTermination()
     assert_hot_keys_are_spread(folder.read_table("out").collect())
     assert keyed(folder.read_table("out").drop("task"), "id") == keyed(encoder.encode(rows), "id")
 
 
 def test_ranking_more_columns_takes_no_more_shuffles(spark):
     def shuffles(count):
-        table = spark.range(50, numPartitions=1).selectExpr(*(f"id % {number + 2} AS c{number}" for number in range(count)))
+        table = spark.range(50, numPartitions=1).selectExpr(*(f"id % {at + 2} AS c{at}" for at in range(count)))
         return physical_plan(mean_rank_columns(table, table.columns, {"all_rows": "true"})).count(") Exchange")
 
     assert 0 < shuffles(2) == shuffles(14)
