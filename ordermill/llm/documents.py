@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import Iterator, NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +81,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(listed, docs.doc_id.eqNullSafe(listed.doc_id) & (text_version() == listed.version), "anti")
 
 
-def draw(rows: DataFrame, key: str, limit: int) -> DataFrame:
-    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same on every cluster."""
+def draw(rows: DataFrame, key: str, limit: int, among: int = 0) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of ``key`` and so the same on every cluster.
+
+    Given the number of keys as ``among``, hashes too large to be chosen never reach the task that chooses.
+    """
+    contenders = 2 * limit + 1000
+    if among > contenders:
+        rows = rows.filter(F.xxhash64(key) < (contenders << 64) // among - (1 << 63))
     return rows.orderBy(F.xxhash64(key), key).limit(limit)
 
 

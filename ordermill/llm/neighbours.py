@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.arrays import as_lists, bounds_of, enumerate_lists, mix, owners_of, run_starts
-from ordermill.llm.documents import draw, materialise
+from ordermill.llm.documents import draw, materialise, materialise_counted
 from ordermill.llm.multi_index import Codebooks
 from ordermill.sources.small_tables import small_table
 
@@ -54,9 +54,9 @@ def build_index(vectors: DataFrame, max_sample: int = 32_768) -> MultiIndex:
     """
     usable = usable_vectors(vectors)
     commonest = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    dimension, count = commonest or (1, 0)
-    rows = _one_per_id(usable, dimension)
-    sample = _matrix(draw(rows, "vec_id", max_sample).toArrow()["embedding"], dimension)
+    dimension = commonest["size"] if commonest else 1
+    rows, count = materialise_counted(_one_per_id(usable, dimension))
+    sample = _matrix(draw(rows, "vec_id", max_sample, count).toArrow()["embedding"], dimension)
     centroids = min(math.isqrt(count // _ENTRIES_PER_CELL) + 1, MAX_CENTROIDS)
     codebooks = Codebooks.fit(sample if count else np.zeros((1, dimension)), centroids)
 
@@ -74,7 +74,8 @@ def build_index(vectors: DataFrame, max_sample: int = 32_768) -> MultiIndex:
 def calibrate(index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.97, max_probes: int = 200) -> int:
     """How many entries a query must visit for this recall, by brute force for up to ``max_probes`` queries."""
     dimension = index.dimension
-    probes = draw(_one_per_id(usable_vectors(queries), dimension), "vec_id", max_probes).toArrow()
+    queries = _one_per_id(usable_vectors(queries), dimension)
+    probes = draw(queries, "vec_id", max_probes, among=queries.count()).toArrow()
     probe_ids, probe_vectors = probes["vec_id"].to_numpy(), _matrix(probes["embedding"], dimension)
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +155,7 @@ class _Entries:
         self.ids, self.cells, self.vectors = ids[kept], cells[kept], vectors[kept]
 
     def best(self, query_ids: np.ndarray, queries: np.ndarray, products: np.ndarray, k: int) -> pa.RecordBatch:
-        """Each query's k best by ``products``, which is -inf where it did not look, and all that rounding could tie."""
+        """Each query's k best by exact score. ``products`` shortlists them, and is -inf where it did not look."""
         products[query_ids[:, None] == self.ids] = -np.inf
         last = max(len(self.ids) - k, 0)
         rounding = 1e-12 * np.abs(queries).sum(axis=1) * np.abs(self.vectors).max()
@@ -164,7 +165,8 @@ class _Entries:
         for query_axis, entry_axis in zip(queries.T, self.vectors.T):
             scores += query_axis[asking] * entry_axis[found]
         columns = {"query_id": query_ids[asking], "vec_id": self.ids[found], "score": scores, "cell": self.cells[found]}
-        return pa.record_batch(columns)
+        _, ranks = enumerate_lists(np.bincount(asking))
+        return pa.record_batch(columns).take(np.lexsort([self.ids[found], -scores, asking])[ranks < k])
 
 
 def _route(

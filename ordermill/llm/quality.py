@@ -47,7 +47,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = 4000,
     order and cut into chains anywhere, so the model also sees quality change within a chain.
     Without any usable label, every line is good with probability one half.
     """
-    chosen = draw(known_labels(labels).join(docs.select("doc_id"), "doc_id", "semi"), "doc_id", max_docs)
+    usable = known_labels(labels).join(docs.select("doc_id"), "doc_id", "semi")
+    chosen = draw(usable, "doc_id", max_docs, among=usable.count())
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     order = F.xxhash64("doc_id", text_version()).alias("order")
     measured = map_texts(labelled, _measure, "measures array<float>", [order, "label"])
@@ -116,8 +117,10 @@ def _word_measures(lines: pa.StringArray, chars: np.ndarray, owners: np.ndarray)
 
 def _features(measures: np.ndarray) -> np.ndarray:
     lower = np.append(0, _KNOTS[:-1])
-    ramps = np.clip((measures[:, :, None] - lower) / (_KNOTS - lower), 0, 1)
-    return np.column_stack([ramps.reshape(-1, _MEASURES * len(_KNOTS)), np.ones(len(measures))])
+    features = np.ones((len(measures), _MEASURES * len(_KNOTS) + 1))
+    for knot, (start, end) in enumerate(zip(lower, _KNOTS)):
+        features[:, knot : -1 : len(_KNOTS)] = np.clip((measures - start) / (end - start), 0, 1)
+    return features
 
 
 def _measure(texts: pa.StringArray) -> list[pa.Array]:

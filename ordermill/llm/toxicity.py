@@ -100,8 +100,9 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
 
     The rare words of one much-copied toxic text would otherwise all look like abuse.
     """
-    ids = docs.select("doc_id").distinct().join(labels, "doc_id", "left")
-    labelled, others = (draw(ids.filter(known), "doc_id", max_docs) for known in ("isnotnull(label)", "isnull(label)"))
+    ids = materialise(docs.select("doc_id").distinct().join(labels, "doc_id", "left"))
+    kinds = (ids.filter("label IS NOT NULL"), ids.filter("label IS NULL"))
+    labelled, others = (draw(kind, "doc_id", max_docs, among=kind.count()) for kind in kinds)
     rows = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(labelled.union(others)), "doc_id")
     carried = [F.xxhash64("doc_id", "text").alias("order"), "label", "text"]
     sketched = materialise(map_texts(rows, _sketches, "sketch array<long>", carried))
