@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.arrays import as_lists, combine, enumerate_lists, run_starts
 from ordermill.llm.documents import map_texts, materialise, text_version, without
 from ordermill.llm.words import Words, gram_hashes
+from ordermill.operators.skew import lookup
 
 MAX_SIEVE_WORDS = 1 << 22
 _SIEVE_WORDS_PER_FINGERPRINT = 64
@@ -67,8 +68,8 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     document = F.struct("doc_id", text_version().alias("version")).alias("document")
     scanned = materialise(map_texts(docs, scan, f"n_words long, {_PRINTS}", [document]))
 
-    found = scanned.join(_hits(scanned.selectExpr("document", "inline(prints)"), items), "document", "left")
-    found = found.selectExpr(
+    hits = _hits(scanned.selectExpr("document", "inline(prints)"), items, sum(prints_by_span.values()) * overlap.span)
+    found = scanned.join(hits, "document", "left").selectExpr(
         "document.*", "n_words", "coalesce(words, array()) AS words", "coalesce(item_ids, array()) AS item_ids"
     )
     successors = "transform(words, word -> word + 1)"
@@ -84,7 +85,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     )
 
 
-def _hits(prints: DataFrame, items: DataFrame) -> DataFrame:
+def _hits(prints: DataFrame, items: DataFrame, item_words: int) -> DataFrame:
     """Per document, the positions of its hit ``words`` and the ``item_ids`` that hit them, both sorted."""
 
     def equal_words(side: str) -> str:
@@ -92,7 +93,7 @@ def _hits(prints: DataFrame, items: DataFrame) -> DataFrame:
         return f"(array_position(array_append({same}, false), false) - 1)"
 
     renamed = items.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    extended = prints.join(renamed, ["fingerprint", "span"]).selectExpr(
+    extended = lookup(prints, renamed, ["fingerprint", "span"], ["document"], at_most=item_words).selectExpr(
         "document",
         "item_id",
         "span",
