@@ -62,7 +62,7 @@ def with_totals(
 def lookup(
     rows: DataFrame, table: DataFrame, key: Sequence[str], spread: Sequence[str], at_most: float = inf
 ) -> DataFrame:
-    """Left join of batch or streaming rows with a table that has one row per key.
+    """Left join of batch or streaming rows with a table that has few rows per key.
 
     A stream cannot be read twice to see which salts it uses, so it gets the whole table once for each of 16.
     """

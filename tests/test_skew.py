@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ordermill.ml.encoder import Encoder, FeatureSet
 from ordermill.operators.correlation import mean_rank_columns
 from ordermill.operators.skew import lookup, sifted, with_totals
+from ordermill.plans.orders.summaries import summarise_items
 from ordermill.streaming.inbox import Inbox
-from tests.support import keyed, physical_plan
+from tests.support import keyed, physical_plan, table_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts", "many_partitions")
 
@@ -58,3 +59,20 @@ def test_ranking_more_columns_takes_no_more_shuffles(spark):
         return physical_plan(mean_rank_columns(table, table.columns, {"all_rows": "true"})).count(") Exchange")
 
     assert 0 < shuffles(2) == shuffles(14)
+
+
+def test_adaptive_execution_splits_the_join_on_a_hot_product(spark):
+    columns = ("1 AS order_item_id", "'s' AS seller_id", "1.0 AS price", "1.0 AS freight_value")
+    product = "if(id % 3 = 0, 'hot', string(id)) AS product_id"
+    items = spark.range(12_000, numPartitions=6).selectExpr("md5(string(id)) AS order_id", product, *columns)
+    sizes = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    settings = {f"spark.sql.adaptive.{name}": value for name, value in sizes.items()}
+    settings["spark.sql.adaptive.skewJoin.skewedPartitionFactor"] = "2"
+    for setting in settings.items():
+        spark.conf.set(*setting)
+    try:
+        summary = summarise_items(items, table_of(spark, "products", [{"product_id": "hot"}]))
+        assert len(summary.collect()) == 12_000 and "skew=true" in physical_plan(summary)
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
