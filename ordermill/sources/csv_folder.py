@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.numbers import whole_number_sql
 from ordermill.session import concurrently
 from ordermill.sources import versions
-from ordermill.sources.csv_survey import OPENS_QUOTE, Layout, literal_paths, survey
+from ordermill.sources.csv_layouts import OPENS_QUOTE, Layout, file_layouts, literal_paths
 from ordermill.sources.folder import Folder
 from ordermill.sources.schemas import SCORES_AS_WRITTEN, SOURCE_TABLES, ddl
 
@@ -78,7 +78,7 @@ def _load(export: Folder, table: str, version: Folder) -> ExportOutcome:
         return ExportOutcome(export.name, skipped_because="no source table has this name")
     declared = SOURCE_TABLES[table]
     files, skipped = defaultdict(list), {}
-    for path, layout in survey(export.spark, export.files(), declared).items():
+    for path, layout in file_layouts(export.spark, export.files(), declared).items():
         if isinstance(layout, Layout):
             files[layout].append(path)
         else:

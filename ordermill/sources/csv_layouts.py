@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BYTE_ORDER_MARK = "\ufeff"
-FILES_PER_SURVEY = 1000
+FILES_PER_PASS = 1000
 
 _QUOTED = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED}"|[^",][^,]*+|)'
@@ -41,11 +41,11 @@ class Layout:
         return next(csv.reader([self.header_line.removeprefix(BYTE_ORDER_MARK)]))
 
 
-def survey(spark: SparkSession, paths: Sequence[str], columns: Iterable[str]) -> dict[str, Layout | str]:
+def file_layouts(spark: SparkSession, paths: Sequence[str], columns: Iterable[str]) -> dict[str, Layout | str]:
     """Each file's layout, or why it cannot be loaded as a table with some of these columns."""
     found: dict[str, Layout | str] = dict.fromkeys(paths, "it has no header that names a column of the table")
-    for start in range(0, len(paths), FILES_PER_SURVEY):
-        readable = list(paths[start : start + FILES_PER_SURVEY])
+    for start in range(0, len(paths), FILES_PER_PASS):
+        readable = list(paths[start : start + FILES_PER_PASS])
         while readable:
             try:
                 layouts = _layouts(spark.read.text(literal_paths(readable)), columns).collect()
