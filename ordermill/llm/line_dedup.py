@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 from ordermill.llm.documents import materialise, text_version
 from ordermill.llm.linking import Likeness, class_leaders, fingerprinted, first_copies, with_leaders
 
-# Lines are shingled in an encoding of fixed width, where a substring is found in constant time.
-_ENCODED = "encode({content}, 'UTF-32')"
-_CHARACTER_BYTES = 4
 # One generated row carries this many shingles, which shares the aggregate's cost per row between them.
 _SHINGLES_PER_ROW = 8
 # The top four bits of a hash choose its bin.
@@ -77,13 +74,14 @@ def _lines(text: Column) -> Column:
 
 
 def _likeness(similarity: LineSimilarity) -> Likeness:
-    width = _CHARACTER_BYTES * similarity.shingle_chars
-    starts = f"sequence(1, greatest(length(encoded) - {width - 1}, 1), {_CHARACTER_BYTES})"
+    """Lines are shingled in an encoding of fixed width, where a substring is found in constant time."""
+    width = 4 * similarity.shingle_chars
+    starts = f"sequence(1, greatest(length(encoded) - {width - 1}, 1), 4)"
     # As a lambda's argument, the line is encoded once and not once per shingle.
     hashes = f"transform({starts}, start -> xxhash64(substring(encoded, start, {width})))"
     return Likeness(
         contents=lambda lines: lines.selectExpr("id", "text AS content", "length(text) AS size"),
-        shingles=f"transform(array({_ENCODED}), encoded -> {hashes})[0]",
+        shingles=f"transform(array(encode({{content}}, 'UTF-32')), encoded -> {hashes})[0]",
         threshold=similarity.threshold,
     )
 
@@ -122,11 +120,14 @@ def _signed(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _shingle_rows(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line as rows of a few hashed shingles; the last shingle is repeated to fill the last row."""
-    width = _CHARACTER_BYTES * similarity.shingle_chars
-    encoded = lines.withColumn("encoded", F.expr(f"coalesce({_ENCODED.format(content='text')}, X'')"))
+    """Each line as rows of a few hashed shingles; the last shingle is repeated to fill the last row.
+
+    These shingles only find candidates, so they use the cheaper UTF-16, where a character beyond U+FFFF counts twice.
+    """
+    width = 2 * similarity.shingle_chars
+    encoded = lines.withColumn("encoded", F.expr("coalesce(encode(text, 'UTF-16BE'), X'')"))
     encoded = encoded.withColumn("last", F.expr(f"greatest(length(encoded) - {width - 1}, 1)"))
-    blocks = encoded.withColumn("start", F.expr(f"explode(sequence(1, last, {_CHARACTER_BYTES * _SHINGLES_PER_ROW}))"))
-    starts = {slot: f"least(start | {_CHARACTER_BYTES * slot}, last)" for slot in range(_SHINGLES_PER_ROW)}
+    blocks = encoded.withColumn("start", F.expr(f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW}))"))
+    starts = {slot: f"least(start | {2 * slot}, last)" for slot in range(_SHINGLES_PER_ROW)}
     shingles = (f"xxhash64(substring(encoded, {start}, {width})) AS hash_0_{slot}" for slot, start in starts.items())
     return blocks.selectExpr("*", *shingles)
