@@ -13,7 +13,7 @@ from ordermill.llm.documents import materialise, text_version
 from ordermill.llm.linking import Likeness, class_leaders, fingerprinted, first_copies, with_leaders
 
 # One generated row carries this many shingles, which shares the aggregate's cost per row between them.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 # The top four bits of a hash choose its bin.
 _BINS, _BIN_WIDTH, _LOWEST = 16, 1 << 60, -(1 << 63)
 _EMPTY_BIN = f"{_LOWEST + _BIN_WIDTH}L"
