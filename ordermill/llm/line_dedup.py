@@ -60,7 +60,8 @@ def dedup_lines(
     removed = repeated_lines(docs, similarity).groupBy("doc_id", "version").agg(F.collect_set("line").alias("lines"))
     removed = materialise(removed)
     rows = docs.select(F.struct("*").alias("document"), "doc_id", text_version().alias("version"))
-    rows = rows.join(removed, ["doc_id", "version"], "left").withColumn("old", _lines(F.col("document.text")))
+    rows = rows.join(removed, ["doc_id", "version"], "left")
+    rows = rows.withColumn("old", F.when(F.col("lines").isNotNull(), _lines(F.col("document.text"))))
     kept = F.expr("transform(array_except(sequence(0, size(old) - 1), lines), line -> old[line])")
     text = F.when(F.col("lines").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
     document = F.col("document").withField("text", text)
