@@ -17,7 +17,11 @@ from ordermill.operators.skew import broadcast_if_few
 from ordermill.sources.scratch import stage
 
 SLICE_BYTES = 2 << 20
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_MATERIALISING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Hashes and texts rarely repeat, so building dictionaries for them is wasted work.
+    "parquet.enable.dictionary": "false",
+}
 
 Kernel = Callable[[pa.StringArray], Sequence[pa.Array | np.ndarray]]
 
@@ -105,12 +109,14 @@ def materialise(rows: DataFrame) -> DataFrame:
     shuffled copies of a corpus could pile up on the executors' disks.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    unset = [name for name in _WHILE_MATERIALISING if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, _WHILE_MATERIALISING[name])
     try:
         return stage(rows)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            settings.unset(name)
 
 
 def materialise_counted(rows: DataFrame, counting: str = "true") -> Counted:

@@ -1,4 +1,4 @@
-"""Finding and hashing words without Python objects gives what a regular expression gives."""
+"""What the operators share: finding and hashing words, slicing batches, and materialising."""
 
 import re
 
@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ordermill.llm.documents import slices
+from ordermill.llm import documents
 from ordermill.llm.words import Words
 
 TEXTS = st.lists(st.text("abAB1 _\n\x00é\U0001f381", max_size=40), max_size=6)
@@ -32,4 +32,10 @@ def test_shingles_ignore_case_and_punctuation_and_never_span_two_texts():
 
 def test_slices_are_bounded_and_lose_no_row():
     batch = pa.record_batch({"text": ["aaaa", None, "b" * 30, "", "cccc", "dddd", "eeee"]})
-    assert [len(part) for part in slices([batch, batch.slice(0, 0)], size=10)] == [3, 3, 1]
+    assert [len(part) for part in documents.slices([batch, batch.slice(0, 0)], size=10)] == [3, 3, 1]
+
+
+def test_materialising_frees_shuffle_files_but_leaves_the_session_as_it_was(spark, monkeypatch):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    monkeypatch.setattr(documents, "stage", lambda _: spark.conf.get(cleanup))
+    assert (documents.materialise(spark.range(1)), spark.conf.get(cleanup)) == ("true", "false")
