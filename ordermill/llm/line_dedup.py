@@ -23,7 +23,8 @@ _EMPTY_BIN = f"{_LOWEST + _BIN_WIDTH}L"
 class LineSimilarity:
     """Lines are near copies if the Jaccard similarity of their sets of character shingles reaches ``threshold``.
 
-    The default bands find a pair at the threshold with probability 0.998, and one at 0.9 with 0.999997.
+    The default bands find a pair at the threshold with probability 0.998. For very short lines, whose
+    bins share values, that falls: to 0.997 at twenty shingles, 0.986 at ten and 0.95 at five.
     """
 
     shingle_chars: int = 8

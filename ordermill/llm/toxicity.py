@@ -25,7 +25,7 @@ from ordermill.llm.terms import STEM_MARK, example_of, find_terms, telling_terms
 from ordermill.llm.voters import BUILT_IN_VOTERS, Voter, cast_votes, lexicon
 from ordermill.llm.words import Words
 
-# Each pattern of votes is one row on the driver, so the number of voters bounds what is collected.
+# One row is collected per pattern of votes, so the number of voters bounds their number.
 MAX_VOTERS = 18
 _MIN_GAIN = 3
 # A term this frequent and this pure is no accident, even among a million.
