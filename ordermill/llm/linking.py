@@ -121,8 +121,11 @@ class _Candidates:
         both = skew.lookup(pairs, self.contents.selectExpr("id AS b", "content AS second"), ["b"], ["a"])
         both = both.join(self.contents.selectExpr("id AS a", "content AS first"), "a")
         sets = (f"{self.likeness.shingles.format(content=side)} AS {side}" for side in ("first", "second"))
-        similarity = "size(array_intersect(first, second)) / size(array_union(first, second))"
-        judged = both.selectExpr("a", "b", *sets).withColumn("linked", F.expr(similarity) >= self.likeness.threshold)
+        shingled = both.selectExpr("a", "b", *sets).withColumn("shared", F.size(F.array_intersect("first", "second")))
+        # Counting repeated shingles can only overstate the union, so a pair that passes like that needs no exact one.
+        unions = ("size(first) + size(second) - shared", "size(array_union(first, second))")
+        passes = " OR ".join(f"shared / ({union}) >= {self.likeness.threshold}D" for union in unions)
+        judged = shingled.withColumn("linked", F.expr(passes))
         # Filtering before the write would be pushed into the join, which would then shingle each text twice.
         verdicts, links = materialise_counted(judged.select("a", "b", "linked"), counting="linked")
         return Counted(verdicts.filter("linked").drop("linked"), links)
