@@ -26,6 +26,7 @@ from ordermill.operators import skew
 
 FINGERPRINT = ("high", "low")
 TILE_MEMBERS = 256
+_MIN_SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,7 @@ class _Candidates:
             f"int(ceil(count(*) / {TILE_MEMBERS})) AS member_tiles",
             f"int(ceil(count_if(outside) / {TILE_MEMBERS})) AS outsider_tiles",
             # At least two bits per shingle keep the sketch's bound tight near the threshold.
-            "int(pow(2, ceil(log2(greatest(avg(size) / 32, 16))))) AS width",
+            f"int(pow(2, ceil(log2(greatest(avg(size) / 32, {_MIN_SKETCH_WORDS}))))) AS width",
         ]
         members = skew.with_totals(placed, ["bucket"], ["id"], totals, self.buckets)
         return members.filter("divided").drop("divided", "size")
@@ -161,8 +162,16 @@ def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likenes
         )
 
     outsiders = tiled(sketched.filter("outside"), "outsider", "member")
-    differing_bits = """aggregate(
-        zip_with(outsider.sketch, member.sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)"""
+    # Lambdas are interpreted, so the words of narrow sketches are compared one by one, in generated code.
+    first_words, next_words = (
+        " + ".join(f"bit_count(outsider.sketch[{word}] ^ member.sketch[{word}])" for word in words)
+        for words in (range(_MIN_SKETCH_WORDS), range(_MIN_SKETCH_WORDS, 2 * _MIN_SKETCH_WORDS))
+    )
+    differing_bits = f"""CASE WHEN size(member.sketch) <= {2 * _MIN_SKETCH_WORDS}
+        THEN {first_words} + if(size(member.sketch) > {_MIN_SKETCH_WORDS}, {next_words}, 0)
+        ELSE aggregate(
+            zip_with(outsider.sketch, member.sketch, (x, y) -> bit_count(x ^ y)), 0, (total, bits) -> total + bits)
+        END"""
     # Sets of at least this similarity differ in at most so many shingles; the half absorbs rounding.
     allowed = f"(outsider.size + member.size) * {(1 - likeness.threshold) / (1 + likeness.threshold)}D + 0.5D"
     near = f"""CASE WHEN member.outside AND member.root <= outsider.root THEN false
