@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.documents import materialise, text_version
-from ordermill.llm.linking import Likeness, class_leaders, fingerprinted, first_copies, with_leaders
+from ordermill.llm.linking import Likeness, fingerprinted, first_copies, followers
 
 # One generated row carries this many shingles, which shares the aggregate's cost per row between them.
 _SHINGLES_PER_ROW = 16
@@ -46,8 +46,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     lines = rows.select("doc_id", "version", F.posexplode(_lines(rows.text)).alias("line", "text"))
     filled = lines.filter(F.ltrim("text", F.lit(string.whitespace)) != "")
     items = fingerprinted(filled.selectExpr("struct(doc_id, version, line) AS place", "text"))
-    leaders = class_leaders(items, _signed(first_copies(items, "text"), similarity), _likeness(similarity))
-    repeats = with_leaders(items, leaders).filter("place != leader")
+    repeats = followers(items, _signed(first_copies(items, "text"), similarity), _likeness(similarity))
     return repeats.selectExpr("place.*", "leader.doc_id AS kept_doc_id", "leader.line AS kept_line")
 
 

@@ -65,25 +65,21 @@ def class_leaders(items: DataFrame, signed: DataFrame, likeness: Likeness) -> Co
 
     ``signed`` is ``first_copies`` of the items with an array of band hashes as ``bands``.
     """
-    signed = materialise(signed.withColumn("id", F.monotonically_increasing_id()))
-    bands = skew.salted(signed.withColumn("bucket", F.explode("bands")), ["id"])
-    crowds = bands.groupBy("bucket").agg(F.count("*").alias("crowd"), skew.salts_in_use())
-    crowded, buckets = materialise_counted(crowds.filter("crowd > 1"))
-    members = skew.join_groups(skew.sifted(bands, crowded, "bucket", buckets), crowded, ["bucket"], at_most=buckets)
-    # A text close to the consensus of its group sits in the most crowded bucket of most bands.
-    memberships = (F.collect_list("bucket").alias("buckets"), F.sum("crowd").alias("centrality"))
-    nodes, size = materialise_counted(members.groupBy("id", *FINGERPRINT, "place").agg(*memberships))
-
-    wanted = skew.broadcast_if_few(nodes.select("id", *FINGERPRINT, "place"), size)
-    texts = skew.sifted(items, nodes, FINGERPRINT[0], size).join(wanted, [*FINGERPRINT, "place"])
-    contents = materialise(likeness.contents(texts.select("id", "text").dropDuplicates(["id"])))
-    roots = _Candidates(nodes, contents, likeness, size, buckets).components()
-
-    rooted = nodes.join(skew.broadcast_if_few(*roots), "id", "left").selectExpr("id", "place", "nvl(root, id) AS root")
-    leaders = skew.with_totals(rooted, ["root"], ["id"], ["min(place) AS leader"], size).filter("leader != place")
-    grouped = signed.join(skew.broadcast_if_few(leaders.select("id", "leader"), size), "id", "left")
-    grouped = grouped.filter("copies > 1 OR leader IS NOT NULL")
-    return materialise_counted(grouped.selectExpr(*FINGERPRINT, skew.SALTS, "nvl(leader, place) AS leader"))
+    banded = _Banded.of(signed)
+    return banded.leaders(banded.with_ids(skew.sifted(items, banded.nodes, FINGERPRINT[0], banded.size)), likeness)
+
+
+def followers(items: DataFrame, signed: DataFrame, likeness: Likeness) -> DataFrame:
+    """The ``place`` and ``leader`` of the items that do not lead their class.
+
+    For items that are costly to derive: one pass sets aside both the copies and the texts to verify.
+    """
+    banded = _Banded.of(signed)
+    hashes = banded.signed.filter("copies > 1").select(FINGERPRINT[0]).union(banded.nodes.select(FINGERPRINT[0]))
+    involved = banded.with_ids(skew.sifted(items, hashes, FINGERPRINT[0], skew.MAX_SIEVE_WORDS), "left")
+    involved = materialise(involved.withColumn("text", F.expr("nvl2(id, text, NULL)")))
+    leaders = banded.leaders(involved.filter("id IS NOT NULL"), likeness)
+    return with_leaders(involved, leaders).filter("place != leader").select("place", "leader")
 
 
 def with_leaders(items: DataFrame, leaders: Counted) -> DataFrame:
@@ -92,6 +88,47 @@ def with_leaders(items: DataFrame, leaders: Counted) -> DataFrame:
     return joined.withColumn("leader", F.coalesce("leader", "place"))
 
 
+@dataclass(frozen=True)
+class _Banded:
+    """The ``signed`` distinct texts, each with an ``id``; ``size`` of them, the ``nodes``, share some ``buckets``."""
+
+    signed: DataFrame
+    nodes: DataFrame
+    size: int
+    buckets: int
+
+    @classmethod
+    def of(cls, signed: DataFrame) -> _Banded:
+        signed = materialise(signed.withColumn("id", F.monotonically_increasing_id()))
+        bands = skew.salted(signed.withColumn("bucket", F.explode("bands")), ["id"])
+        crowds = bands.groupBy("bucket").agg(F.count("*").alias("crowd"), skew.salts_in_use())
+        crowded, buckets = materialise_counted(crowds.filter("crowd > 1"))
+        likely = skew.sifted(bands, crowded, "bucket", buckets)
+        members = skew.join_groups(likely, crowded, ["bucket"], at_most=buckets)
+        # A text close to the consensus of its group sits in the most crowded bucket of most bands.
+        memberships = (F.collect_list("bucket").alias("buckets"), F.sum("crowd").alias("centrality"))
+        nodes, size = materialise_counted(members.groupBy("id", *FINGERPRINT, "place").agg(*memberships))
+        return cls(signed, nodes, size, buckets)
+
+    def with_ids(self, items: DataFrame, how: str = "inner") -> DataFrame:
+        """Give the first copy of each node its ``id``."""
+        wanted = skew.broadcast_if_few(self.nodes.select("id", *FINGERPRINT, "place"), self.size)
+        return items.join(wanted, [*FINGERPRINT, "place"], how)
+
+    def leaders(self, texts: DataFrame, likeness: Likeness) -> Counted:
+        """The result of ``class_leaders``, from the ``id`` and ``text`` of each node."""
+        contents = materialise(likeness.contents(texts.select("id", "text").dropDuplicates(["id"])))
+        roots = _Candidates(self.nodes, contents, likeness, self.size, self.buckets).components()
+
+        rooted = self.nodes.join(skew.broadcast_if_few(*roots), "id", "left")
+        rooted = rooted.selectExpr("id", "place", "nvl(root, id) AS root")
+        leaders = skew.with_totals(rooted, ["root"], ["id"], ["min(place) AS leader"], self.size)
+        leaders = leaders.filter("leader != place").select("id", "leader")
+        grouped = self.signed.join(skew.broadcast_if_few(leaders, self.size), "id", "left")
+        grouped = grouped.filter("copies > 1 OR leader IS NOT NULL")
+        return materialise_counted(grouped.selectExpr(*FINGERPRINT, skew.SALTS, "nvl(leader, place) AS leader"))
+
+
 @dataclass(frozen=True)
 class _Candidates:
     """The ``size`` distinct texts that share one of the ``buckets`` with another."""
