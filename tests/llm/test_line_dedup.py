@@ -3,6 +3,8 @@
 import re
 from random import Random
 
+import pytest
+
 from ordermill.llm import documents as shared
 from ordermill.llm.line_dedup import dedup_lines
 from ordermill.sources.scratch import stage
@@ -32,6 +34,7 @@ def test_each_component_keeps_its_first_line_without_any_python_in_the_plans(spa
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join([*plans, physical_plan(result)]))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
 def test_odd_rows(spark):
     long = prose(Random(12), 30_000)
     cases = [
@@ -45,6 +48,8 @@ def test_odd_rows(spark):
         (5, long, long, 0),
         (6, f"{long} more", "", 1),
         (7, "\n".join(["again"] * 30_000), "again", 29_999),
+        (8, "tick tock " * 20, "tick tock " * 20, 0),
+        (9, "tick tock " * 50, "", 1),
     ]
     result = dedup_lines(documents(spark, [case[:2] for case in cases]), count_column="removed")
     expected = records(documents(spark, [(key, text) for key, _, text, _ in cases]))
