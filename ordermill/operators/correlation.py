@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
-from math import isnan, sqrt
+from math import ceil, isnan, sqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from ordermill.operators.ranking import with_counts_below
 from ordermill.operators.reshape import as_series
 from ordermill.operators.skew import SALT, SALTS, join_groups, salted, salts_in_use
+from ordermill.session import shuffle_width
 from ordermill.sources.scratch import checkpoint
 
 HIGH_CORRELATION = 0.8
+# Stacked values compress so well that tasks sized by shuffled bytes would each have to sort many millions.
+MAX_VALUES_PER_TASK = 500_000
 
 Pair = tuple[str, str]
 
@@ -88,11 +91,16 @@ def mean_rank_columns(rows: DataFrame, columns: Sequence[str], subsets: dict[str
     ranks = with_counts_below(counts, ["series"], "value", list(subsets)).selectExpr(
         "series", "value", SALTS, *(f"{subset}_below + ({subset} + 1) / 2 AS {subset}" for subset in subsets)
     )
-    ranked = join_groups(values.drop(*subsets), ranks, ["series", "value"])
-    ranked = ranked.withColumn("column", F.array_position(F.lit(list(columns)), F.col("series")))
+    tasks = max(ceil(numbered.count() * len(columns) / MAX_VALUES_PER_TASK), shuffle_width(rows.sparkSession))
+    # A join on doubles ignores their partitioning. XXH64 maps 64 bits one to one, so it is an exact key.
+    values, ranks = (side.withColumn("value", F.xxhash64("value")) for side in (values.drop(*subsets), ranks))
+    ranked = join_groups(values.repartition(tasks, "series", "value", SALT), ranks, ["series", "value"])
+    ranked = ranked.select("_row", F.array_position(F.lit(list(columns)), F.col("series")).alias("column"), *subsets)
+    by_column = f"map_from_entries(collect_list(struct(column, struct({', '.join(subsets)}))))"
     spread_out = (
-        F.expr(f"max(if(column = {number}, {subset}, null)) AS {name}_{subset}")
+        F.expr(f"{by_column}[{number}].{subset} AS {name}_{subset}")
         for number, name in enumerate(columns, start=1)
         for subset in subsets
     )
-    return ranked.groupBy("_row").agg(*spread_out).drop("_row")
+    # A row's values lie in different tasks, so combining them before the shuffle would only widen each of them.
+    return ranked.repartition(tasks, "_row").groupBy("_row").agg(*spread_out).drop("_row")

@@ -76,3 +76,11 @@ def test_adaptive_execution_splits_the_join_on_a_hot_product(spark):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def test_ranking_more_values_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("ordermill.operators.correlation.MAX_VALUES_PER_TASK", 200)
+    table = spark.range(4000, numPartitions=2).selectExpr("id AS rising", "id % 2 AS flag")
+    ranked = mean_rank_columns(table, table.columns, {"all_rows": "true"}).select("*", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in ranked) == [(number + 1, 1000.5 + 2000 * (number % 2)) for number in range(4000)]
+    assert max(Counter(row[2] for row in ranked).values()) < 150
