@@ -31,6 +31,9 @@ TREES_PER_INSTALMENT = 50
 # But each caches its own dense copy of the rows, four bytes a slot, and copies that overflow to disk are slow.
 MAX_CACHED_SLOTS = 500_000_000
 
+# Up to this depth, walking from the root is cheaper than a second read of all rows per level to note their nodes.
+MAX_WALKED_DEPTH = 8
+
 Instalment = RandomForestClassificationModel | RandomForestRegressionModel
 
 
@@ -120,8 +123,8 @@ def grow_forests(examples: Examples, tree_counts: Sequence[int], max_depth: int)
         else:
             estimator = RandomForestRegressor(featureSubsetStrategy="onethird")
         estimator.setParams(numTrees=end - start, maxDepth=max_depth, minInstancesPerNode=MIN_ROWS_PER_LEAF)
-        # Rows remember their node from level to level; that lineage is as short as the trees are deep.
-        estimator.setParams(cacheNodeIds=True, checkpointInterval=-1)
+        # In deep trees rows remember their node from level to level; that lineage is as short as the trees are deep.
+        estimator.setParams(cacheNodeIds=max_depth > MAX_WALKED_DEPTH, checkpointInterval=-1)
         # Spark seeds each partition with the seed plus its number, so instalments keep far apart.
         fitted = estimator.setSeed(SEED + (start << 32)).fit(examples.rows)
         # A copy has no training summary, which can hold the session and then cannot be sent to tasks.

@@ -28,3 +28,11 @@ def test_instalments_take_turns_when_their_copies_of_the_rows_are_large(examples
     monkeypatch.setattr(forest, "MAX_CACHED_SLOTS", 1000)
     assert nodes(forest.grow_forests(examples, [2, 4, 6], 3)[-1]) == nodes(expected)
     assert len(threads) == 1
+
+
+def test_shallow_trees_keep_no_table_of_nodes_per_row(examples, monkeypatch):
+    (walked,) = forest.grow_forests(examples, [4], 6)
+    assert not walked.instalments[0].getCacheNodeIds()
+    monkeypatch.setattr(forest, "MAX_WALKED_DEPTH", 0)
+    (noted,) = forest.grow_forests(examples, [4], 6)
+    assert noted.instalments[0].getCacheNodeIds() and nodes(noted) == nodes(walked)
