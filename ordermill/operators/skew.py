@@ -81,9 +81,22 @@ def sifted(rows: DataFrame, table: DataFrame, hashed: str, at_most: int) -> Data
 
     The table's hashes are broadcast as a bit set of bounded size, which never rejects a row that has a partner.
     """
+    return rows if at_most <= MAX_BROADCAST_ROWS else _through_sieve(rows, table, hashed, at_most, "semi")
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, at_most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with and those without a partner in a one-column table. Only rows that pass the sieve are shuffled."""
+    (key,) = keys.columns
     if at_most <= MAX_BROADCAST_ROWS:
-        return rows
+        return tuple(rows.join(F.broadcast(keys), key, how).select(*rows.columns) for how in ("semi", "anti"))
+    hashed = [side.withColumn("_hash", F.xxhash64(key)) for side in (rows, keys)]
+    likely, others = (_through_sieve(*hashed, "_hash", at_most, how).drop("_hash") for how in ("semi", "anti"))
+    matched, mistaken = (likely.join(keys, key, how).select(*rows.columns) for how in ("semi", "anti"))
+    return matched, others.union(mistaken)
+
+
+def _through_sieve(rows: DataFrame, table: DataFrame, hashed: str, at_most: int, how: str) -> DataFrame:
     word = F.expr(f"pmod(shiftright({hashed}, 6), {min(at_most, MAX_SIEVE_WORDS)})")
     bit = f"shiftleft(1L, int({hashed} & 63))"
     sieve = table.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0"), "semi")
+    return rows.join(F.broadcast(sieve), (word == F.col("_word")) & F.expr(f"_bits & {bit} != 0"), how)

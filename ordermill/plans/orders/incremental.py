@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.reshape import union_all
+from ordermill.operators.skew import split_by_keys
 from ordermill.plans.orders.tables import exploration_table
 from ordermill.session import concurrently
 from ordermill.sources import versions
 from ordermill.sources.folder import Folder
-from ordermill.sources.keyed_table import KeyedTable
+from ordermill.sources.keyed_table import COMPRESSION, KeyedTable
 from ordermill.sources.marketplace import Marketplace
 from ordermill.sources.schemas import SOURCE_TABLES, ddl
 from ordermill.sources.scratch import stage
@@ -87,7 +88,7 @@ class IncrementalOrderTable:
 
             def keep(name: str) -> None:
                 rows = tables[name].withColumns({_LOAD: F.lit(len(loads)), _PART: _part_of_order(parts)})
-                version.write_table(name, rows.hint("rebalance", _PART) if parts > 1 else rows, [_PART])
+                version.write_table(name, rows.hint("rebalance", _PART) if parts > 1 else rows, [_PART], COMPRESSION)
 
             concurrently(load.spark, *(partial(keep, name) for name in tables))
             version.write_json(_NOTE, [asdict(entry) for entry in loads])
@@ -98,17 +99,21 @@ class IncrementalOrderTable:
         number = len(loads)
         rows = {name: self._read(loads[-1:], name, range(loads[-1].parts)) for name in LOADED_TABLES}
         if number > 1:
-            # Once stored, its size is known, and a small load filters the earlier ones without shuffling them.
+            # Once stored, its size is known, and the load filters the earlier ones before they are shuffled.
             touched = stage(union_all(table.select("order_id") for table in rows.values()).distinct())
             finest = max(load.parts for load in loads)
             wanted = [part for (part,) in touched.select(_part_of_order(finest)).distinct().collect()]
-            rows = {name: self._read(loads, name, wanted).join(touched, "order_id", "left_semi") for name in rows}
+            size = touched.count()
+            for name in LOADED_TABLES:
+                earlier, _ = split_by_keys(self._read(loads[:-1], name, wanted), touched, size)
+                rows[name] = earlier.union(rows[name].filter("order_id IS NOT NULL"))
         details = [name for name in SOURCE_TABLES["market_orders"] if name != "order_id"]
-        per_order = rows["market_orders"].groupBy("order_id")
-        orders = per_order.agg(F.max_by(F.struct(*details), _LOAD).alias("row")).select("order_id", "row.*")
-        kinds = per_order.agg(F.expr(f"if(min({_LOAD}) = {number}, 'inserted', 'updated') AS change_kind"))
+        latest = F.max_by(F.struct(*details), _LOAD).alias("row")
+        kind = F.expr(f"if(min({_LOAD}) = {number}, 'inserted', 'updated') AS change_kind")
+        per_order = rows["market_orders"].filter("order_id IS NOT NULL").groupBy("order_id")
+        orders = per_order.agg(latest, kind).select("order_id", "row.*", "change_kind")
         market = Marketplace(self.folder.spark, tables={**rows, "market_orders": orders, "products": products})
-        self._table.upsert(exploration_table(market).join(kinds, "order_id").withColumn(_LOAD, F.lit(number)), number)
+        self._table.upsert(exploration_table(market, "change_kind").withColumn(_LOAD, F.lit(number)), number)
 
     def _read(self, loads: list[_Load], name: str, wanted: Sequence[int]) -> DataFrame:
         """One table's rows in those parts of the loads that overlap the ``wanted`` parts of the finest among them."""

@@ -43,10 +43,14 @@ def base_table(market: Marketplace) -> DataFrame:
     return order_facts(market, columns).withColumnRenamed("mean_review_score", "review_score")
 
 
-def exploration_table(market: Marketplace) -> DataFrame:
-    """One row per order with its latest review, so that scores stay whole numbers that can be counted."""
+def exploration_table(market: Marketplace, *carried: str) -> DataFrame:
+    """One row per order with its latest review, so that scores stay whole numbers that can be counted.
+
+    ``carried`` names further columns of the orders, which follow the others.
+    """
     reviews = ("review_score", "review_id", "review_count")
-    return order_facts(market, (*_IDENTITY, "purchase_ts", "purchase_ym", *_BASKET, *reviews, *_PRIMARY, *_DELAYS))
+    columns = (*_IDENTITY, "purchase_ts", "purchase_ym", *_BASKET, *reviews, *_PRIMARY, *_DELAYS)
+    return order_facts(market, (*columns, *carried))
 
 
 def publish_base_table(market: Marketplace, output: Folder) -> DataFrame:

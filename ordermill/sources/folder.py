@@ -105,9 +105,11 @@ class Folder:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.table_path(name))
 
-    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a new table and return it as read back."""
-        rows.write.partitionBy(*partition_by).parquet(self.table_path(name))
+    def write_table(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None
+    ) -> DataFrame:
+        """Write a new table, by default with the session's compression, and return it as read back."""
+        rows.write.partitionBy(*partition_by).parquet(self.table_path(name), compression=compression)
         return self.spark.read.schema(rows.schema).parquet(self.table_path(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from ordermill.sources import versions
 from ordermill.sources.folder import Folder
 
+# Stored rows are largely ids, which Snappy cannot shorten.
+COMPRESSION = "zstd"
 _ROWS = "rows"
 _NOTE = "change.json"
 
@@ -64,13 +66,14 @@ class KeyedTable:
             return oldest
         aged = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)))
         newest = aged.groupBy(self.key).agg(F.min_by(F.struct(*oldest.columns), "_age").alias("row")).select("row.*")
-        return newest.unionByName(oldest.join(aged.select(self.key), self.key, "left_anti"))
+        unchanged = oldest.join(aged.select(self.key), self.key, "left_anti")
+        return (newest if len(changes) > 1 else changes[0]).unionByName(unchanged)
 
     def _publish(self, rows: DataFrame, position: int, older: Sequence[str]) -> list[str]:
         """Put the rows on top of the older layers, and return all layers from the newest."""
         with versions.publish(self.folder) as version:
             layers = [version.name, *older]
-            version.write_table(_ROWS, rows)
+            version.write_table(_ROWS, rows, compression=COMPRESSION)
             version.write_json(_NOTE, {"layers": layers, "position": position, "schema": rows.schema.jsonValue()})
         self._written.add(version.name)
         return layers

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.operators import skew
 from ordermill.plans.orders.incremental import IncrementalOrderTable
 from ordermill.plans.orders.tables import exploration_table
 from ordermill.sources.keyed_table import KeyedTable
-from tests.support import keyed, market_of, money
+from tests.support import keyed, market_of, money, physical_plan
 
 PRODUCTS = [{"product_id": name, "product_category_name": name} for name in ("toys", "tools")]
 
@@ -72,3 +73,28 @@ def test_a_one_order_load_reads_only_its_part_of_the_stored_loads(spark, folder,
     stored = list(Path(folder.path).glob("loads/*1-*/*/*/*.parquet"))
     assert len(stored) == 16 and len([file for file in read if "/loads/00000001-" in file]) == 2
     assert dict(table.read().select("order_id", "item_count").collect()) == {**dict.fromkeys(keys, 1), "o7": 2}
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_load_too_large_to_broadcast_sifts_the_stored_rows_before_joining_them(spark, folder, monkeypatch):
+    table = IncrementalOrderTable(folder)
+    table.merge(market_of(spark, products=PRODUCTS, **FIRST), "first")
+    plans, upsert = [], KeyedTable.upsert
+    monkeypatch.setattr(KeyedTable, "upsert", lambda *call: plans.append(physical_plan(call[1])) or upsert(*call))
+    table.merge(market_of(spark, products=PRODUCTS, **SECOND), "second")
+    assert plans[0].count("BroadcastHashJoin LeftSemi") == 4
+    assert sorted(table.read().select("order_id", "change_kind", "item_count").collect()) == [
+        ("announced", "inserted", 1),
+        ("growing", "updated", 3),
+        ("moving", "updated", 0),
+        ("quiet", "unchanged", 1),
+    ]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_splitting_by_keys_is_exact_even_where_the_sieve_errs(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_SIEVE_WORDS", 1)
+    rows = spark.range(300, numPartitions=2).selectExpr("id", "string(nullif(id % 100, 0)) AS key")
+    matched, others = skew.split_by_keys(rows, rows.filter("id < 30").select("key"), 30)
+    assert sorted(row.id for row in matched.collect()) == [number for number in range(300) if 0 < number % 100 < 30]
+    assert sorted(row.id for row in others.collect()) == [number for number in range(300) if not 0 < number % 100 < 30]
