@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,17 @@ from pyspark.sql import functions as F
 from ordermill.llm.components import connected_components
 from ordermill.llm.documents import Counted, materialise, materialise_counted
 from ordermill.operators import skew
+from ordermill.session import shuffle_width
 
 FINGERPRINT = ("high", "low")
 TILE_MEMBERS = 256
+TEXTS_PER_PILE = 4096
+TEXTS_PER_PROBE = 1024
 _MIN_SKETCH_WORDS = 16
+_WORDS_PER_SUM = 8
+# The low bits of a bucket are left free for a salt and, above it, the mark of a large bucket.
+_LARGE = 64
+_BUCKET_BITS = -2 * _LARGE
 
 
 @dataclass(frozen=True)
@@ -99,9 +107,10 @@ class _Banded:
 
     @classmethod
     def of(cls, signed: DataFrame) -> _Banded:
-        signed = materialise(signed.withColumn("id", F.monotonically_increasing_id()))
-        bands = skew.salted(signed.withColumn("bucket", F.explode("bands")), ["id"])
-        crowds = bands.groupBy("bucket").agg(F.count("*").alias("crowd"), skew.salts_in_use())
+        signed, texts = materialise_counted(signed.withColumn("id", F.monotonically_increasing_id()))
+        bands = skew.salted(signed, ["id"]).withColumn("band", F.explode("bands"))
+        bands = bands.withColumn("bucket", F.xxhash64("band").bitwiseAND(_BUCKET_BITS))
+        crowds = _accompanied(bands, texts).groupBy("bucket").agg(F.count("*").alias("crowd"), skew.salts_in_use())
         crowded, buckets = materialise_counted(crowds.filter("crowd > 1"))
         likely = skew.sifted(bands, crowded, "bucket", buckets)
         members = skew.join_groups(likely, crowded, ["bucket"], at_most=buckets)
@@ -186,6 +195,27 @@ class _Candidates:
         return members.filter("divided").drop("divided", "size")
 
 
+def _accompanied(bands: DataFrame, texts: int) -> DataFrame:
+    """The ``bucket`` and salt of each band that is not alone in its bucket.
+
+    Most bands are alone, so they are not shuffled as rows but as numbers in piles, where sorting brings
+    a bucket together. Buckets that a sample shows to be large are dealt over all piles and kept in any
+    case. The sample thus decides only the size of the piles, never a result.
+    """
+    probes = bands.filter(f"pmod(xxhash64(id), {TEXTS_PER_PROBE}) = 0").groupBy("bucket").count()
+    large = materialise_counted(probes.filter("count > 1").selectExpr("bucket", f"{_LARGE} AS mark"))
+    marked = skew.lookup(bands, large.rows, ["bucket"], ["id"], large.size)
+    count = max(ceil(texts / TEXTS_PER_PILE), 8 * shuffle_width(bands.sparkSession))
+    entries = skew.salted(marked, ["id"]).selectExpr(
+        f"pmod(hash(nvl2(mark, id, bucket)), {count}) AS pile", f"bucket | nvl(mark, 0) | {skew.SALT} AS entry"
+    )
+    piles = entries.groupBy("pile").agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    rows = piles.selectExpr("entries", "posexplode(entries) AS (place, entry)")
+    beside = (f"(get(entries, place + {step}) ^ entry) & {_BUCKET_BITS} = 0" for step in (-1, 1))
+    kept = rows.filter(f"entry & {_LARGE} != 0 OR {' OR '.join(beside)}")
+    return kept.selectExpr(f"entry & {_BUCKET_BITS} AS bucket", f"int(entry & {_LARGE - 1}) AS {skew.SALT}")
+
+
 def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """Pairs from two components within a bucket, except those that are provably too far apart."""
     sketched = members.join(materialise(_parity_sketches(members, contents, likeness)), ["id", "width"])
@@ -221,15 +251,16 @@ def _possible_bridges(members: DataFrame, contents: DataFrame, likeness: Likenes
 def _parity_sketches(members: DataFrame, contents: DataFrame, likeness: Likeness) -> DataFrame:
     """``width`` words in which each distinct shingle flips one bit: sets differ in no fewer shingles than bits."""
     wanted = members.select("id", "width").distinct().join(contents, "id")
-    shingles = f"sort_array(array_distinct({likeness.shingles.format(content='content')})) AS shingles"
-    # A shingle's top bits choose its word, so the sorted shingles of one word form a run.
-    rows = wanted.selectExpr("id", "width", shingles, "64 - bit_count(width - 1) AS shift")
-    borders = """filter(sequence(0, size(shingles)), place -> NOT
-        shiftright(get(shingles, place - 1), shift) <=> shiftright(get(shingles, place), shift)) AS borders"""
-    flips = "aggregate(slice(shingles, first + 1, past - first), 0L, (bits, x) -> bits ^ shiftleft(1L, int(x & 63)))"
-    words = f"""zip_with(slice(borders, 1, size(borders) - 1), slice(borders, 2, size(borders)),
-        (first, past) -> struct(shiftright(shingles[first], shift) AS word, {flips} AS bits)) AS words"""
+    shingles = f"array_distinct({likeness.shingles.format(content='content')}) AS shingles"
+    # A plain explode would add a filter for empty arrays, which would shingle each text again.
+    rows = wanted.selectExpr("id", "width", shingles).withColumn("shingle", F.explode_outer("shingles"))
+    # A shingle's top bits choose its word, and its lowest the bit.
+    words = rows.groupBy("id", "width", F.expr("shiftright(shingle, 64 - bit_count(width - 1)) AS word")).agg(
+        F.expr("bit_xor(shiftleft(1L, int(shingle & 63))) AS bits"), F.count("shingle").alias("size")
+    )
+    sparse = words.groupBy("id", "width").agg(
+        F.expr("int(sum(size)) AS size"), F.expr("collect_list(nvl2(word, struct(word, bits), NULL)) AS words")
+    )
     unused = "array_except(sequence(-width div 2, width div 2 - 1), words.word)"
     sketch = f"sort_array(concat(words, transform({unused}, empty -> struct(empty AS word, 0L AS bits)))).bits"
-    sparse = rows.selectExpr("*", borders).selectExpr("id", "width", "size(shingles) AS size", words)
     return sparse.selectExpr("id", "width", "size", f"{sketch} AS sketch")

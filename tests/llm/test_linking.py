@@ -12,6 +12,7 @@ from ordermill.llm.components import connected_components
 from ordermill.llm.documents import Counted
 from ordermill.llm.line_dedup import LineSimilarity
 from ordermill.llm.near_dedup import DocumentSimilarity
+from ordermill.operators import skew
 from ordermill.sources.small_tables import small_table
 from tests.llm.support import edited, jaccard, prose, smallest_linked
 
@@ -44,6 +45,28 @@ def test_no_link_is_lost_when_all_texts_share_one_bucket(spark, monkeypatch):
     assert dict(found.collect()) == smallest_linked(sets, lambda first, second: jaccard(first, second) >= 0.8)
 
 
+@pytest.mark.parametrize("texts_per_probe", [1, 50, 10**9])
+def test_only_bands_with_company_are_counted_whatever_the_sample_shows(spark, monkeypatch, texts_per_probe):
+    monkeypatch.setattr(linking, "TEXTS_PER_PROBE", texts_per_probe)
+    band = "CASE WHEN id < 1000 THEN 0 WHEN id < 1600 THEN id div 2 ELSE id END"
+    bands = skew.salted(spark.range(5000).selectExpr("id", f"shiftleft(xxhash64({band}), 7) AS bucket"), ["id"])
+    expected = bands.filter("id < 1600").select("bucket", skew.SALT)
+    assert sorted(linking._accompanied(bands, 5000).collect()) == sorted(expected.collect())
+
+
+def test_each_distinct_shingle_flips_one_bit_of_a_sketch(spark):
+    random = Random(13)
+    shingles = [random.randrange(-(1 << 63), 1 << 63) for _ in range(900)]
+    cases = [(0, 16, []), (1, 16, shingles[:5] * 2), (2, 32, shingles)]
+    rows = small_table(spark, cases, "id long, width int, content array<long>")
+    found = linking._parity_sketches(rows, rows.drop("width"), linking.Likeness(lambda same: same, "{content}", 0.8))
+    for (key, width, content), row in zip(cases, sorted(found.collect()), strict=True):
+        words = [0] * width
+        for shingle in set(content):
+            words[(shingle + (1 << 63)) * width >> 64] ^= 1 << shingle % 64
+        assert (row.id, row.size, [word % (1 << 64) for word in row.sketch]) == (key, len(set(content)), words)
+
+
 def test_the_default_bands_rarely_miss_a_pair_at_the_threshold():
     for settings, most in ((LineSimilarity(), 0.002), (DocumentSimilarity(), 0.0004)):
         assert linking.miss_probability(settings.threshold, settings.bands, settings.rows) < most
