@@ -6,7 +6,7 @@ value and 0 part ways. A leaf reached with ``p`` slots required present and ``a`
 required absent credits each present slot with (p-1)! a! / (p+a)! of its value
 and debits each absent slot p! (a-1)! / (p+a)! of it (Lundberg et al. 2020,
 "From local explanations to global understanding with explainable AI for trees").
-Occlusion is the same walk with at most one slot absent.
+Occlusion needs only the row's own path, and one detour for each slot that would leave it as a 0.
 """
 
 from __future__ import annotations
@@ -41,9 +41,11 @@ class TreeExplainer:
         children: np.ndarray,
         values: np.ndarray,
     ) -> None:
-        self.roots, self.features, self.thresholds, self.children = roots, features, thresholds, children
+        self.roots, self.features, self.thresholds = roots, features, thresholds
+        # A leaf is its own child, so that short paths can take as many steps as long ones.
+        self.children = np.where(features[:, np.newaxis] < 0, np.arange(len(features))[:, np.newaxis], children)
         self.values = values / len(roots)
-        self.zero_child = np.where(thresholds >= 0, children[:, 0], children[:, 1])
+        self.zero_child = np.where(thresholds >= 0, self.children[:, 0], self.children[:, 1])
         levels, nodes = [], roots
         while (inner := nodes[features[nodes] >= 0]).size:
             levels.append(inner)
@@ -60,35 +62,55 @@ class TreeExplainer:
 
     def shapley_values(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """The exact Shapley value of every slot of every dense row, for the row's own output."""
-
-        def shares(present: np.ndarray, absent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            return self.shares[present, absent], self.shares[absent, present]
-
-        return self._impacts(rows, outputs, self.tested.shape[1], shares)
+        return self._impacts(rows, outputs, self._shapley_totals)
 
     def occlusion_impacts(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
         """By how much each dense row's own output falls when one slot alone is set to 0."""
-        return self._impacts(rows, outputs, 1, lambda _, absent: (absent == 0, absent == 1))
+        return self._impacts(rows, outputs, self._occlusion_totals)
 
-    def _impacts(self, rows: np.ndarray, outputs: np.ndarray, max_absent: int, shares: Callable) -> np.ndarray:
-        """Credit present and debit absent slots with the ``shares`` of each leaf that their numbers give them."""
+    def _impacts(self, rows: np.ndarray, outputs: np.ndarray, totals: Callable[..., np.ndarray]) -> np.ndarray:
+        """Take the ``totals`` per cell of a few rows at a time."""
         impacts = np.zeros(rows.shape)
         step = max(1, WALKS_AT_ONCE // len(self.roots))
         for start in range(0, len(rows), step):
             part = slice(start, start + step)
-            row, leaf, present, absent = self._walk(rows[part], max_absent)
-            value = self.values[leaf, outputs[part][row]]
-            credit, debit = shares(np.bitwise_count(present), np.bitwise_count(absent))
-            totals = impacts[part].reshape(-1)
-            for members, amount in ((present, value * credit), (absent, -value * debit)):
-                for level in range(self.tested.shape[1]):
-                    chosen = np.flatnonzero(members & (1 << level))
-                    cells = row[chosen] * rows.shape[1] + self.tested[leaf[chosen], level]
-                    totals += np.bincount(cells, amount[chosen], len(totals))
+            impacts[part] = totals(rows[part], outputs[part]).reshape(-1, rows.shape[1])
         # Credits and debits that cancel leave noise, which would break ties between equal impacts.
         return impacts.round(IMPACT_PLACES)
 
-    def _walk(self, rows: np.ndarray, max_absent: int) -> Arrivals:
+    def _shapley_totals(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """Credit present and debit absent slots with the shares of each leaf that their numbers give them."""
+        row, leaf, present, absent = self._walk(rows)
+        value, totals = self.values[leaf, outputs[row]], np.zeros(rows.size)
+        n_present, n_absent = np.bitwise_count(present), np.bitwise_count(absent)
+        credit, debit = self.shares[n_present, n_absent], self.shares[n_absent, n_present]
+        for members, amount in ((present, value * credit), (absent, -value * debit)):
+            for level in range(self.tested.shape[1]):
+                chosen = np.flatnonzero(members & (1 << level))
+                cells = row[chosen] * rows.shape[1] + self.tested[leaf[chosen], level]
+                totals += np.bincount(cells, amount[chosen], len(totals))
+        return totals
+
+    def _occlusion_totals(self, rows: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """Credit the zeroed cell of each detour with the difference between the row's own leaf and the detour's."""
+        row, node = np.repeat(np.arange(len(rows)), len(self.roots)), np.tile(self.roots, len(rows))
+        first_cell, forked = row * rows.shape[1], np.zeros(len(row), dtype=np.int32)
+        origin = zeroed = detour = np.zeros(0, dtype=np.intp)
+        for _ in range(self.tested.shape[1]):
+            cell = first_cell.take(origin) + self.features.take(detour)
+            detour = self._child(detour, np.where(cell == zeroed, 0, rows.take(cell)))
+            cell, zero, bit = first_cell + self.features.take(node), self.zero_child.take(node), self.bits.take(node)
+            node = self._child(node, rows.take(cell))
+            forks = np.flatnonzero((node != zero) & (forked & bit == 0))
+            forked[forks] |= bit[forks]
+            origin, zeroed, detour = map(np.append, (origin, zeroed, detour), (forks, cell[forks], zero[forks]))
+        output = outputs[row]
+        return np.bincount(zeroed, self.values[node, output][origin] - self.values[detour, output[origin]], rows.size)
+
+    def _child(self, node: np.ndarray, value: np.ndarray) -> np.ndarray:
+        return self.children.take(2 * node + (value > self.thresholds.take(node)))
+
+    def _walk(self, rows: np.ndarray) -> Arrivals:
         """Send all rows down all trees, level by level, forking wherever a slot is not yet present or absent."""
         row = np.repeat(np.arange(len(rows), dtype=np.int32), len(self.roots))
         node = np.tile(self.roots, len(rows))
@@ -101,7 +123,7 @@ class TreeExplainer:
                 row, node, present, absent = (part[~at_leaf] for part in (row, node, present, absent))
             own = self.children[node, (rows[row, self.features[node]] > self.thresholds[node]).view(np.int8)]
             zero, bit = self.zero_child[node], self.bits[node]
-            forks = (own != zero) & ((present | absent) & bit == 0) & (np.bitwise_count(absent) < max_absent)
+            forks = (own != zero) & ((present | absent) & bit == 0)
             row = np.concatenate([row, row[forks]])
             node = np.concatenate([np.where(absent & bit, zero, own), zero[forks]])
             present = np.concatenate([present | bit * forks, present[forks]])
